@@ -50,13 +50,23 @@ def _row_key(*extra: str | Column) -> list[str | Column]:
 # Minimum end-to-end job
 
 
-def measurement_slice(current: DataFrame, vocabulary: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Clean the standardized measurement of current activities.
+SLICE_COLUMNS = (
+    "activity_id",
+    "assay_chembl_id",
+    "molecule_chembl_id",
+    "standard_type",
+    "standard_relation",
+    "standard_value",
+    "standard_units",
+    "id_hash",
+)
 
-    Returns ``(kept, rejects)``: kept rows have a valid assay and molecule id and carry the cleaned
-    type, relation, value and units and a hash of the id; rejects hold the dropped activity ids.
-    """
-    ids = current.select(
+
+def clean_slice(rows: DataFrame, vocabulary: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The cleaned standardized measurement of every row, with ``complete``: both the assay and the
+    molecule id are valid. ``carry`` names extra input columns to keep (such as version columns)."""
+    ids = rows.select(
+        *carry,
         "activity_id",
         normalize_id("assay_chembl_id").alias("assay_chembl_id"),
         normalize_id("molecule_chembl_id").alias("molecule_chembl_id"),
@@ -65,14 +75,23 @@ def measurement_slice(current: DataFrame, vocabulary: DataFrame) -> tuple[DataFr
         "standard_value",
         "standard_units",
     )
+    out = restrict_to_ids(ids, "standard_type", ids_with_status(vocabulary, STANDARD_TYPE_DICTIONARY))
+    out = normalize_relations(out, ["standard_relation"])
+    out = parse_measurements(out, ["standard_value"])
+    out = normalize_units(out, ["standard_units"])
     complete = F.col("assay_chembl_id").isNotNull() & F.col("molecule_chembl_id").isNotNull()
-    rejects = ids.filter(~complete).select("activity_id")
-    kept = ids.filter(complete)
-    kept = restrict_to_ids(kept, "standard_type", ids_with_status(vocabulary, STANDARD_TYPE_DICTIONARY))
-    kept = normalize_relations(kept, ["standard_relation"])
-    kept = parse_measurements(kept, ["standard_value"])
-    kept = normalize_units(kept, ["standard_units"])
-    kept = kept.withColumn("id_hash", sha256_text("activity_id"))
+    return out.withColumn("id_hash", sha256_text("activity_id")).withColumn("complete", complete)
+
+
+def measurement_slice(current: DataFrame, vocabulary: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Clean the standardized measurement of current activities.
+
+    Returns ``(kept, rejects)``: kept rows have a valid assay and molecule id and carry the cleaned
+    type, relation, value and units and a hash of the id; rejects hold the dropped activity ids.
+    """
+    cleaned = clean_slice(current, vocabulary)
+    kept = cleaned.filter("complete").select(*SLICE_COLUMNS)
+    rejects = cleaned.filter(~F.col("complete")).select("activity_id")
     return kept, rejects
 
 

@@ -1,0 +1,65 @@
+"""A keyed table kept as committed snapshots, for streams that upsert by key.
+
+Each micro-batch writes a complete new snapshot folder and then appends one row to the commit log;
+readers see the snapshot of the latest committed batch only. A batch replayed after a restart is
+skipped when it was already committed, and redone in full when it was not, so replays neither lose
+nor double-count rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from assaylake.operators.versions import first_per_key
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.commits = f"{self.path}/_commits"
+
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+    def latest_version(self) -> int | None:
+        if not self._exists(self.commits):
+            return None
+        return self.spark.read.parquet(self.commits).agg(F.max("version")).first()[0]
+
+    def read(self) -> DataFrame:
+        version = self.latest_version()
+        if version is None:
+            raise FileNotFoundError(f"no committed snapshot under {self.path}")
+        return self.spark.read.parquet(f"{self.path}/v={version}")
+
+    def replace(self, snapshot: DataFrame, version: int) -> None:
+        """Write ``snapshot`` as ``version`` and commit it."""
+        snapshot.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+        self.spark.createDataFrame([(version,)], "version BIGINT").write.mode("append").parquet(self.commits)
+
+    def merge(self, rows: DataFrame, batch_id: int, key: str, order: Sequence[str]) -> None:
+        """Upsert ``rows``: per key, the row greatest by ``order`` wins (ties: the incoming row)."""
+        latest = self.latest_version()
+        if latest is not None and latest >= batch_id:
+            return
+        incoming = rows.withColumn("_incoming", F.lit(1))
+        if latest is not None:
+            incoming = self.read().withColumn("_incoming", F.lit(0)).unionByName(incoming)
+        ranked = [F.col(c).desc() for c in order] + [F.col("_incoming").desc()]
+        self.replace(first_per_key(incoming, [key], ranked).drop("_incoming"), batch_id)
+
+    def upsert_rows(self, rows: DataFrame, batch_id: int, key: str) -> None:
+        """Replace stored rows by the incoming rows of the same key, and add new keys."""
+        latest = self.latest_version()
+        if latest is not None and latest >= batch_id:
+            return
+        snapshot = rows
+        if latest is not None:
+            snapshot = self.read().join(rows.select(key), key, "left_anti").unionByName(rows)
+        self.replace(snapshot, batch_id)
