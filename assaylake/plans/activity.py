@@ -283,7 +283,7 @@ BACKFILL_BY_TYPE = (
 )
 
 
-def backfill_measurements(df: DataFrame) -> DataFrame:
+def backfill_measurements(df: DataFrame, items: str | None = None) -> DataFrame:
     """Fill missing top-level measurement fields from typed property items; existing values win.
 
     Items with ``result_flag`` true are considered first, then the rest, each in item order.
@@ -291,33 +291,40 @@ def backfill_measurements(df: DataFrame) -> DataFrame:
     supplied one of those; ``units`` the first non-NULL. Upper, lower, standard upper, standard text
     and validity comment take the value (or text value) of the first item whose upper-cased type
     contains the field's marker.
+
+    ``items`` names a column that already holds the deduplicated items; without it they are parsed
+    from ``activity_properties``. The ordered items are projected once and referenced by name, so
+    the JSON is parsed once per row however many fields are filled.
     """
-    items = dedupe_items(property_items("activity_properties"))
-    measured_first = F.concat(
-        F.filter(items, lambda x: F.coalesce(x.result_flag, F.lit(False))),
-        F.filter(items, lambda x: ~F.coalesce(x.result_flag, F.lit(False))),
+    staged = df if items else df.withColumn("_items", dedupe_items(property_items("activity_properties")))
+    source = F.col(items or "_items")
+    staged = staged.withColumn(
+        "_ordered",
+        F.concat(
+            F.filter(source, lambda x: F.coalesce(x.result_flag, F.lit(False))),
+            F.filter(source, lambda x: ~F.coalesce(x.result_flag, F.lit(False))),
+        ),
     )
+    ordered = F.col("_ordered")
 
     def first_of(arr: Column, field: str) -> Column:
         return F.try_element_at(F.filter(F.transform(arr, lambda x: x[field]), lambda v: v.isNotNull()), F.lit(1))
 
-    with_values = F.filter(measured_first, lambda x: x.value.isNotNull() | x.text_value.isNotNull())
+    with_values = F.filter(ordered, lambda x: x.value.isNotNull() | x.text_value.isNotNull())
     fills: dict[str, Column] = {
-        "value": first_of(measured_first, "value"),
-        "text_value": first_of(measured_first, "text_value"),
+        "value": first_of(ordered, "value"),
+        "text_value": first_of(ordered, "text_value"),
         "relation": first_of(with_values, "relation"),
-        "units": first_of(measured_first, "units"),
+        "units": first_of(ordered, "units"),
     }
     for field, marker in BACKFILL_BY_TYPE:
-        typed = F.filter(measured_first, lambda x, m=marker: F.upper(x.type).contains(m))
+        typed = F.filter(ordered, lambda x, m=marker: F.upper(x.type).contains(m))
         fills[field] = F.try_element_at(
             F.filter(F.transform(typed, lambda x: F.coalesce(x.value, x.text_value)), lambda v: v.isNotNull()),
             F.lit(1),
         )
-    staged = df.withColumn("_fills", F.struct(*[v.alias(k) for k, v in fills.items()]))
-    return staged.withColumns(
-        {k: F.when(is_blank(k), F.col(f"_fills.{k}")).otherwise(F.col(k)) for k in fills}
-    ).drop("_fills")
+    out = staged.withColumns({k: F.when(is_blank(k), v).otherwise(F.col(k)) for k, v in fills.items()})
+    return out.drop("_ordered") if items else out.drop("_ordered", "_items")
 
 
 def backfill_from_properties(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -78,14 +78,19 @@ def ro3_flag(c: str | Column) -> Column:
     )
 
 
-def numeric_domains(df: DataFrame) -> DataFrame:
-    """Integer phase, approval, flag and count fields, NULL outside their domains."""
+def numeric_domain_columns() -> dict[str, Column]:
+    """Integer phase, approval, flag and count fields, NULL outside their domains, by output name."""
     cols = {c: integer_value(c) for c in ANY_INTEGER}
     cols.update({c: at_least(integer_value(c), 0) for c in NON_NEGATIVE})
     cols.update({c: zero_one(integer_value(c)) for c in ZERO_ONE})
     cols.update({p: at_least(integer_value(F.col(f"molecule_properties.{p}")), 0) for p in NON_NEGATIVE_PROPERTIES})
     cols["ro3_pass"] = ro3_flag(F.col("molecule_properties.ro3_pass"))
-    return df.select(*MOLECULE_KEY, *[v.alias(k) for k, v in cols.items()])
+    return cols
+
+
+def numeric_domains(df: DataFrame) -> DataFrame:
+    """The molecule key and its integer fields, NULL outside their domains."""
+    return df.select(*MOLECULE_KEY, *[v.alias(k) for k, v in numeric_domain_columns().items()])
 
 
 def molecule_numeric_domains(spark: SparkSession, base_dir: str) -> DataFrame:
