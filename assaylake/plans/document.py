@@ -99,7 +99,7 @@ def aggregate_terms(terms: DataFrame) -> DataFrame:
 
 
 def document_terms(spark: SparkSession, base_dir: str) -> DataFrame:
-    return with_stored_order(read_table(spark, base_dir, "document_term"))
+    return with_stored_order(read_table(spark, base_dir, "document_term", spread=False))
 
 
 def aggregate_document_terms(spark: SparkSession, base_dir: str) -> DataFrame:

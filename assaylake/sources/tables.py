@@ -241,6 +241,30 @@ def table_path(base_dir: str, table: str) -> str:
     return f"{base_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
-    """Read one landed table from ``base_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(base_dir, table))
+# Tables smaller than this are never spread: their per-row work is cheap in any number of tasks.
+SPREAD_MIN_BYTES = 4 << 20
+
+
+def _size_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(jpath).getLength() if fs.exists(jpath) else 0
+
+
+def read_table(spark: SparkSession, base_dir: str, table: str, spread: bool = True) -> DataFrame:
+    """Read one landed table from ``base_dir`` with its declared schema.
+
+    A large table stored in fewer splits than the cluster has cores (one big file with one row
+    group) would run all of its per-row parsing in those few tasks; with ``spread`` its rows are
+    dealt round-robin over the cores first. A table landed as many files already has enough splits
+    and is read as is, so at scale this adds no shuffle.
+    """
+    path = table_path(base_dir, table)
+    df = spark.read.schema(SCHEMAS[table]).parquet(path)
+    if not spread:
+        return df
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores and _size_bytes(spark, path) >= SPREAD_MIN_BYTES:
+        return df.repartition(cores)
+    return df
