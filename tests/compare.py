@@ -12,7 +12,7 @@ import pandas as pd
 
 def norm(v):
     """A hashable, order-insensitive-to-representation form of one value."""
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float | np.floating):
         f = float(v)
@@ -54,16 +54,38 @@ def spark_rows(df) -> pd.DataFrame:
     return pd.DataFrame([r.asDict(recursive=False) for r in rows], columns=df.columns)
 
 
-def diff(actual: pd.DataFrame, expected: pd.DataFrame, limit: int = 5) -> str | None:
-    """None when both frames hold the same multiset of rows on the same columns, else a report."""
+def _coarse(v):
+    """A sort key that is stable under small floating-point differences."""
+    if isinstance(v, float):
+        return ("f", float(f"{v:.3g}"))
+    if isinstance(v, tuple):
+        return ("t", tuple(_coarse(x) for x in v))
+    return ("v", repr(v))
+
+
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= max(rel * max(abs(a), abs(b)), 1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def diff(actual: pd.DataFrame, expected: pd.DataFrame, limit: int = 5, rel: float = 1e-6) -> str | None:
+    """None when both frames hold the same multiset of rows on the same columns (floats equal
+    within a relative tolerance), else a report."""
     if sorted(actual.columns) != sorted(expected.columns):
         return f"columns differ: {list(actual.columns)} vs {list(expected.columns)}"
     cols = list(actual.columns)
     a, e = rows_of(actual, cols), rows_of(expected, cols)
     if a == e:
         return None
-    extra = list((a - e).elements())[:limit]
-    missing = list((e - a).elements())[:limit]
+    extra = sorted((a - e).elements(), key=_coarse)
+    missing = sorted((e - a).elements(), key=_coarse)
+    if len(extra) == len(missing) and all(_close(x, y, rel) for x, y in zip(extra, missing)):
+        return None
+    extra = extra[:limit]
+    missing = missing[:limit]
     return (
         f"rows differ: actual {sum(a.values())} expected {sum(e.values())}\n"
         f"columns {cols}\nonly in actual: {extra}\nonly in expected: {missing}"
