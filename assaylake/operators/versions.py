@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Order that makes a fetched record newer than another: fetch time, then load, page and position.
 VERSION_ORDER = ("fetched_at", "load_meta_id", "page_no", "item_pos")
@@ -22,14 +23,39 @@ def first_per_key(df: DataFrame, keys: Sequence[str | Column], order: Sequence[C
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
+def tie_break_columns(df: DataFrame, key: str, order: Sequence[str]) -> list[str]:
+    """The columns that decide between rows equal on key and version: every other orderable column,
+    scalars first in table order, then nested ones."""
+    skip = {key, *order}
+    fields = [f for f in df.schema.fields if f.name not in skip and not isinstance(f.dataType, T.MapType)]
+    nested = (T.StructType, T.ArrayType)
+    return [f.name for f in fields if not isinstance(f.dataType, nested)] + [
+        f.name for f in fields if isinstance(f.dataType, nested)
+    ]
+
+
+def newest_first(df: DataFrame, key: str = "activity_id", order: Sequence[str] = VERSION_ORDER) -> list[Column]:
+    """Sort order that puts a key's current version first: the version columns descending, then the
+    remaining columns descending (NULLs last), so rows equal on the version still rank the same way
+    every run."""
+    return [F.col(c).desc_nulls_last() for c in [*order, *tie_break_columns(df, key, order)]]
+
+
+def version_rank(df: DataFrame, key: str = "activity_id", order: Sequence[str] = VERSION_ORDER) -> Column:
+    """A struct whose maximum is the current version (for ``max_by``) and minimum the earliest
+    (for ``min_by``), with the same tie-break as ``newest_first``."""
+    return F.struct(*[F.col(c) for c in [*order, *tie_break_columns(df, key, order)]])
+
+
 def current_versions(df: DataFrame, key: str = "activity_id", order: Sequence[str] = VERSION_ORDER) -> DataFrame:
     """Each key's latest version: greatest fetch time, then load id, page and position."""
-    return first_per_key(df, [key], [F.col(c).desc_nulls_last() for c in order])
+    return first_per_key(df, [key], newest_first(df, key, order))
 
 
 def earliest_versions(df: DataFrame, key: str = "activity_id", order: Sequence[str] = VERSION_ORDER) -> DataFrame:
     """Each key's earliest version; ties broken the opposite way to ``current_versions``."""
-    return first_per_key(df, [key], [F.col(c).asc_nulls_last() for c in order])
+    oldest = [F.col(c).asc_nulls_first() for c in [*order, *tie_break_columns(df, key, order)]]
+    return first_per_key(df, [key], oldest)
 
 
 def version_counts(df: DataFrame, key: str = "activity_id", load: str = "load_meta_id") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from assaylake.functions.hashing import hash_fields, uuid5, uuid_namespace
 from assaylake.functions.text import is_blank, strip, stripped_or_null
 from assaylake.operators.indexing import dense_index
-from assaylake.operators.versions import VERSION_ORDER, current_versions, first_per_key
+from assaylake.operators.versions import VERSION_ORDER, current_versions, first_per_key, newest_first, version_rank
 from assaylake.plans.activity import activities
 from assaylake.session import work_path
 from assaylake.sources.tables import column_names, read_table
@@ -28,10 +28,6 @@ PIPELINE_VERSION = "1.7.0"
 # Current versions
 
 
-def version_tuple(order: Sequence[str] = VERSION_ORDER) -> Column:
-    return F.struct(*[F.col(c) for c in order])
-
-
 def current_with_versions(df: DataFrame, columns: Sequence[str], key: str = KEY) -> DataFrame:
     """Each key's current version (selected columns) and the number of distinct loads holding it.
 
@@ -40,7 +36,7 @@ def current_with_versions(df: DataFrame, columns: Sequence[str], key: str = KEY)
     """
     payload = F.struct(*[F.col(c) for c in columns])
     return df.groupBy(key).agg(
-        F.max_by(payload, version_tuple()).alias("_cur"),
+        F.max_by(payload, version_rank(df, key)).alias("_cur"),
         F.count_distinct("load_meta_id").alias("versions"),
     ).select(key, *[F.col(f"_cur.{c}").alias(c) for c in columns if c != key], "versions")
 
@@ -236,7 +232,7 @@ def upsert_loads(
     spark: SparkSession,
     incoming: DataFrame,
     table_path: str,
-    columns: Sequence[str],
+    columns: Sequence[str] | None = None,
     loads_per_merge: int | None = None,
 ) -> int:
     """Merge ``incoming`` into the keyed table at ``table_path`` load by load; returns the version.
@@ -245,9 +241,11 @@ def upsert_loads(
     is greater or equal. Each merge writes a new snapshot and then records the loads it applied;
     that record is the commit, so a run stopped before it is redone in full by the next run, and
     loads already recorded are skipped. Because the newest version wins whatever the order, a
-    merge may apply several loads at once (``loads_per_merge``, default all pending).
+    merge may apply several loads at once (``loads_per_merge``, default all pending). The table keeps
+    ``columns`` (default: every incoming column); rows equal on the version are decided by the
+    remaining columns, as in ``current_versions``.
     """
-    cols = list(dict.fromkeys([KEY, *VERSION_ORDER, *columns]))
+    cols = list(dict.fromkeys([KEY, *VERSION_ORDER, *(columns if columns is not None else incoming.columns)]))
     log_path = f"{table_path}/_applied"
     done = applied_loads(spark, table_path)
     version = 0
@@ -260,7 +258,7 @@ def upsert_loads(
         rows = incoming.filter(F.col("load_meta_id").isin(batch)).select(*cols)
         if version > 0:
             rows = spark.read.parquet(f"{table_path}/v={version}").select(*cols).unionByName(rows)
-        merged = first_per_key(rows, [KEY], [F.col(c).desc() for c in VERSION_ORDER])
+        merged = first_per_key(rows, [KEY], newest_first(rows, KEY))
         version += 1
         write_keyed(merged, f"{table_path}/v={version}")
         spark.createDataFrame([(version, load) for load in batch], "version INT, load_meta_id STRING").write.mode(
@@ -281,7 +279,7 @@ def upsert_activity_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upsert every load of the landed activities into a keyed table and return the table."""
     path = work_path(spark, "upsert_activity_versions")
     columns = ["load_meta_id", "fetched_at", "standard_value", "standard_units"]
-    upsert_loads(spark, activities(spark, base_dir), path, columns)
+    upsert_loads(spark, activities(spark, base_dir), path)
     return read_upserted(spark, path).select(KEY, *columns)
 
 
@@ -391,7 +389,7 @@ def earliest_and_current(acts: DataFrame, columns: Sequence[str]) -> DataFrame:
     aggregation (ties broken in opposite directions)."""
     payload = F.struct(*[F.col(c) for c in columns])
     return acts.groupBy(KEY).agg(
-        F.min_by(payload, version_tuple()).alias("a"), F.max_by(payload, version_tuple()).alias("b")
+        F.min_by(payload, version_rank(acts)).alias("a"), F.max_by(payload, version_rank(acts)).alias("b")
     )
 
 

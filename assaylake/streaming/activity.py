@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaylake.operators.versions import VERSION_ORDER, first_per_key
+from assaylake.operators.versions import VERSION_ORDER, current_versions
 from assaylake.plans.activity import ROW_KEY, SLICE_COLUMNS, clean_slice, rejection_reason
 from assaylake.functions.text import normalize_id
 from assaylake.session import work_path
@@ -48,7 +48,9 @@ def start_activity_slice(spark: SparkSession, base_dir: str, out_dir: str, vocab
     carry = tuple(c for c in VERSION_ORDER if c != "activity_id")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        cleaned = clean_slice(batch, vocabulary, carry=carry)
+        # Versions are settled within the batch on the raw rows first, with the same tie-break as
+        # the batch job, then across batches by the state merge.
+        cleaned = clean_slice(current_versions(batch), vocabulary, carry=carry)
         state.merge(cleaned, batch_id, key="activity_id", order=VERSION_ORDER)
 
     return (
@@ -109,6 +111,3 @@ def stream_reject_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
         f"{out_dir}/quarantine"
     )
 
-
-def newest(rows: DataFrame, key: str = "activity_id") -> DataFrame:
-    return first_per_key(rows, [key], [F.col(c).desc() for c in VERSION_ORDER])
