@@ -21,9 +21,21 @@ def as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same whitespace set as characters, for trimming without a regular expression.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip(c: str | Column) -> Column:
-    """Remove leading and trailing Unicode whitespace (Spark's ``trim`` only removes spaces)."""
-    return F.regexp_replace(as_col(c), rf"^{WHITESPACE}+|{WHITESPACE}+$", "")
+    """Remove leading and trailing Unicode whitespace.
+
+    Spark's one-argument ``trim`` only removes spaces; given a set of characters it removes any of
+    them from both ends, which is several times cheaper than a regular expression.
+    """
+    return F.trim(as_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def collapse(c: str | Column) -> Column:
