@@ -14,7 +14,7 @@ WHITESPACE = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
 
-CHEMBL_ID_PATTERN = r"^CHEMBL[0-9]+$"
+CHEMBL_ID_PATTERN = r"^CHEMBL[0-9]+\z"
 
 
 def as_col(c: str | Column) -> Column:

@@ -402,7 +402,7 @@ def identifier_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return id_quality(activities(spark, base_dir))
 
 
-def id_format_integrity(df: DataFrame, columns, pattern: str = r"^CHEMBL[0-9]+$") -> DataFrame:
+def id_format_integrity(df: DataFrame, columns, pattern: str = r"^CHEMBL[0-9]+\z") -> DataFrame:
     """Total, valid and invalid non-NULL values of each id column, checked exactly as given."""
     aggs = []
     for c in columns:
