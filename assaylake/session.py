@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,17 @@ RECOMMENDED_CONF = {
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir`` (or set on the context)."""
+    """The shared checkpoint folder named by ``spark.checkpoint.dir`` (or set on the context).
+
+    A cluster must name one. A local session (one machine) without one gets a fresh temporary
+    folder, recorded in the session so later calls use the same folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="assaylake-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
