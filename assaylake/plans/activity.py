@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from assaylake.operators.normalize import (
     restrict_to_ids,
     zero_one_flag,
 )
-from assaylake.operators.versions import current_versions
+from assaylake.operators.versions import VERSION_ORDER, current_versions
 from assaylake.operators.vocabulary import ids_with_status
 from assaylake.sources.tables import read_table
 
@@ -37,9 +39,16 @@ def activities(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "activity_raw")
 
 
-def current_activities(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per activity id: its latest landed version."""
-    return current_versions(activities(spark, base_dir))
+def current_activities(spark: SparkSession, base_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per activity id: its latest landed version.
+
+    With ``columns``, only the id, the version columns and those columns are read (the scan prunes
+    the rest), and rows equal on the version are told apart by those columns alone.
+    """
+    acts = activities(spark, base_dir)
+    if columns is not None:
+        acts = acts.select(*dict.fromkeys(["activity_id", *VERSION_ORDER, *columns]))
+    return current_versions(acts)
 
 
 def _row_key(*extra: str | Column) -> list[str | Column]:
@@ -50,6 +59,8 @@ def _row_key(*extra: str | Column) -> list[str | Column]:
 # Minimum end-to-end job
 
 
+# Landed columns the measurement slice reads.
+SLICE_INPUTS = ("assay_chembl_id", "molecule_chembl_id", "standard_type", "standard_relation", "standard_value", "standard_units")
 SLICE_COLUMNS = (
     "activity_id",
     "assay_chembl_id",
@@ -97,13 +108,15 @@ def measurement_slice(current: DataFrame, vocabulary: DataFrame) -> tuple[DataFr
 
 def activity_measurement_slice(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which standardized measurements survive cleaning, and for which assay and molecule."""
-    kept, _ = measurement_slice(current_activities(spark, base_dir), read_table(spark, base_dir, "vocabulary"))
+    current = current_activities(spark, base_dir, SLICE_INPUTS)
+    kept, _ = measurement_slice(current, read_table(spark, base_dir, "vocabulary"))
     return kept.orderBy("assay_chembl_id", "molecule_chembl_id", "activity_id")
 
 
 def write_measurement_slice(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     """Write the kept slice sorted by assay, molecule and activity id, and the rejected ids."""
-    kept, rejects = measurement_slice(current_activities(spark, base_dir), read_table(spark, base_dir, "vocabulary"))
+    current = current_activities(spark, base_dir, SLICE_INPUTS)
+    kept, rejects = measurement_slice(current, read_table(spark, base_dir, "vocabulary"))
     kept.orderBy("assay_chembl_id", "molecule_chembl_id", "activity_id").write.mode("overwrite").parquet(
         f"{out_dir}/measurements"
     )
@@ -434,7 +447,7 @@ def activity_id_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
         "testitem_chembl_id",
         "parent_molecule_chembl_id",
     )
-    return id_format_integrity(current_activities(spark, base_dir), columns)
+    return id_format_integrity(current_activities(spark, base_dir, columns), columns)
 
 
 def assert_ids_valid(integrity: DataFrame) -> None:

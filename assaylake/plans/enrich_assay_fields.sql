@@ -1,6 +1,6 @@
 WITH cur AS (
   SELECT * EXCLUDE (_rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY activity_id ORDER BY fetched_at DESC, load_meta_id DESC, page_no DESC, item_pos DESC, record_id DESC NULLS LAST, src_id DESC NULLS LAST, assay_chembl_id DESC NULLS LAST, molecule_chembl_id DESC NULLS LAST, testitem_chembl_id DESC NULLS LAST, parent_molecule_chembl_id DESC NULLS LAST, target_chembl_id DESC NULLS LAST, document_chembl_id DESC NULLS LAST, type DESC NULLS LAST, relation DESC NULLS LAST, value DESC NULLS LAST, units DESC NULLS LAST, text_value DESC NULLS LAST, upper_value DESC NULLS LAST, lower_value DESC NULLS LAST, standard_type DESC NULLS LAST, standard_relation DESC NULLS LAST, standard_value DESC NULLS LAST, standard_upper_value DESC NULLS LAST, standard_units DESC NULLS LAST, standard_text_value DESC NULLS LAST, standard_flag DESC NULLS LAST, pchembl_value DESC NULLS LAST, potential_duplicate DESC NULLS LAST, assay_type DESC NULLS LAST, assay_description DESC NULLS LAST, assay_organism DESC NULLS LAST, assay_tax_id DESC NULLS LAST, target_organism DESC NULLS LAST, target_tax_id DESC NULLS LAST, target_pref_name DESC NULLS LAST, molecule_pref_name DESC NULLS LAST, canonical_smiles DESC NULLS LAST, bao_endpoint DESC NULLS LAST, bao_format DESC NULLS LAST, bao_label DESC NULLS LAST, uo_units DESC NULLS LAST, qudt_units DESC NULLS LAST, activity_comment DESC NULLS LAST, data_validity_comment DESC NULLS LAST, curated_by DESC NULLS LAST, ligand_efficiency DESC NULLS LAST, activity_properties DESC NULLS LAST, assay DESC NULLS LAST, molecule DESC NULLS LAST) AS _rn
+    SELECT *, row_number() OVER (PARTITION BY activity_id ORDER BY fetched_at DESC, load_meta_id DESC, page_no DESC, item_pos DESC, assay_chembl_id DESC NULLS LAST, assay_organism DESC NULLS LAST, assay_tax_id DESC NULLS LAST) AS _rn
     FROM activity_raw) WHERE _rn = 1), asy AS (
   SELECT (CASE WHEN regexp_full_match(upper(regexp_replace(assay_chembl_id, '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')), 'CHEMBL[0-9]+') THEN upper(regexp_replace(assay_chembl_id, '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')) END) AS aid, assay_organism, assay_tax_id,
     row_number() OVER (PARTITION BY (CASE WHEN regexp_full_match(upper(regexp_replace(assay_chembl_id, '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')), 'CHEMBL[0-9]+') THEN upper(regexp_replace(assay_chembl_id, '^[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')) END) ORDER BY fetched_at DESC, load_meta_id DESC, target_chembl_id DESC NULLS LAST, document_chembl_id DESC NULLS LAST, cell_chembl_id DESC NULLS LAST, tissue_chembl_id DESC NULLS LAST, description DESC NULLS LAST, assay_type DESC NULLS LAST, assay_type_description DESC NULLS LAST, assay_test_type DESC NULLS LAST, assay_category DESC NULLS LAST, assay_group DESC NULLS LAST, assay_organism DESC NULLS LAST, assay_tax_id DESC NULLS LAST, assay_strain DESC NULLS LAST, assay_tissue DESC NULLS LAST, assay_cell_type DESC NULLS LAST, assay_subcellular_fraction DESC NULLS LAST, src_id DESC NULLS LAST, src_assay_id DESC NULLS LAST, confidence_score DESC NULLS LAST, confidence_description DESC NULLS LAST, variant_sequence DESC NULLS LAST, curation_level DESC NULLS LAST, bao_format DESC NULLS LAST, assay_parameters DESC NULLS LAST, assay_classifications DESC NULLS LAST) AS _rn

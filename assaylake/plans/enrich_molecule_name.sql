@@ -1,6 +1,6 @@
 WITH cur AS (
   SELECT * EXCLUDE (_rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY activity_id ORDER BY fetched_at DESC, load_meta_id DESC, page_no DESC, item_pos DESC, record_id DESC NULLS LAST, src_id DESC NULLS LAST, assay_chembl_id DESC NULLS LAST, molecule_chembl_id DESC NULLS LAST, testitem_chembl_id DESC NULLS LAST, parent_molecule_chembl_id DESC NULLS LAST, target_chembl_id DESC NULLS LAST, document_chembl_id DESC NULLS LAST, type DESC NULLS LAST, relation DESC NULLS LAST, value DESC NULLS LAST, units DESC NULLS LAST, text_value DESC NULLS LAST, upper_value DESC NULLS LAST, lower_value DESC NULLS LAST, standard_type DESC NULLS LAST, standard_relation DESC NULLS LAST, standard_value DESC NULLS LAST, standard_upper_value DESC NULLS LAST, standard_units DESC NULLS LAST, standard_text_value DESC NULLS LAST, standard_flag DESC NULLS LAST, pchembl_value DESC NULLS LAST, potential_duplicate DESC NULLS LAST, assay_type DESC NULLS LAST, assay_description DESC NULLS LAST, assay_organism DESC NULLS LAST, assay_tax_id DESC NULLS LAST, target_organism DESC NULLS LAST, target_tax_id DESC NULLS LAST, target_pref_name DESC NULLS LAST, molecule_pref_name DESC NULLS LAST, canonical_smiles DESC NULLS LAST, bao_endpoint DESC NULLS LAST, bao_format DESC NULLS LAST, bao_label DESC NULLS LAST, uo_units DESC NULLS LAST, qudt_units DESC NULLS LAST, activity_comment DESC NULLS LAST, data_validity_comment DESC NULLS LAST, curated_by DESC NULLS LAST, ligand_efficiency DESC NULLS LAST, activity_properties DESC NULLS LAST, assay DESC NULLS LAST, molecule DESC NULLS LAST) AS _rn
+    SELECT *, row_number() OVER (PARTITION BY activity_id ORDER BY fetched_at DESC, load_meta_id DESC, page_no DESC, item_pos DESC, molecule_chembl_id DESC NULLS LAST, molecule_pref_name DESC NULLS LAST) AS _rn
     FROM activity_raw) WHERE _rn = 1), ml AS (
   SELECT * EXCLUDE (_rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY molecule_chembl_id ORDER BY fetched_at DESC, load_meta_id DESC, pref_name DESC NULLS LAST, molecule_type DESC NULLS LAST, structure_type DESC NULLS LAST, helm_notation DESC NULLS LAST, indication_class DESC NULLS LAST, max_phase DESC NULLS LAST, first_approval DESC NULLS LAST, first_in_class DESC NULLS LAST, availability_type DESC NULLS LAST, black_box_warning DESC NULLS LAST, chirality DESC NULLS LAST, dosed_ingredient DESC NULLS LAST, inorganic_flag DESC NULLS LAST, natural_product DESC NULLS LAST, prodrug DESC NULLS LAST, therapeutic_flag DESC NULLS LAST, molecule_hierarchy DESC NULLS LAST, molecule_structures DESC NULLS LAST, molecule_properties DESC NULLS LAST, atc_classifications DESC NULLS LAST, cross_references DESC NULLS LAST, molecule_synonyms DESC NULLS LAST) AS _rn FROM molecule_raw)

@@ -34,9 +34,10 @@ def current_with_versions(df: DataFrame, columns: Sequence[str], key: str = KEY)
     One aggregation: ``max_by`` over the version tuple is combined map-side, so each task sends at
     most one candidate row per key to the shuffle, however many repeats and versions it holds.
     """
+    narrow = df.select(*dict.fromkeys([key, *VERSION_ORDER, *columns]))
     payload = F.struct(*[F.col(c) for c in columns])
-    return df.groupBy(key).agg(
-        F.max_by(payload, version_rank(df, key)).alias("_cur"),
+    return narrow.groupBy(key).agg(
+        F.max_by(payload, version_rank(narrow, key)).alias("_cur"),
         F.count_distinct("load_meta_id").alias("versions"),
     ).select(key, *[F.col(f"_cur.{c}").alias(c) for c in columns if c != key], "versions")
 
@@ -82,8 +83,9 @@ def extract_by_ids(acts: DataFrame, ids: DataFrame) -> DataFrame:
 
     Only rows of requested ids reach the version shuffle (semi-join first).
     """
-    wanted = acts.join(ids, KEY, "left_semi")
-    current = current_versions(wanted).select(KEY, "assay_chembl_id", "standard_value", "activity_comment")
+    fields = ("assay_chembl_id", "standard_value", "activity_comment")
+    wanted = acts.select(*dict.fromkeys([KEY, *VERSION_ORDER, *fields])).join(ids, KEY, "left_semi")
+    current = current_versions(wanted).select(KEY, *fields)
     joined = ids.join(current.withColumn("_found", F.lit(True)), KEY, "left")
     found = F.coalesce(F.col("_found"), F.lit(False))
     return joined.select(
@@ -107,7 +109,8 @@ def first_n_ids(acts: DataFrame, n: int) -> DataFrame:
 
 def first_n_activities_of(acts: DataFrame, n: int = 1000) -> DataFrame:
     ids = first_n_ids(acts, n)
-    current = current_versions(acts.join(F.broadcast(ids), KEY, "left_semi"))
+    narrow = acts.select(KEY, *VERSION_ORDER, "standard_value")
+    current = current_versions(narrow.join(F.broadcast(ids), KEY, "left_semi"))
     return current.select(KEY, "standard_value")
 
 
@@ -364,7 +367,7 @@ def provenance(current: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def stamp_provenance(spark: SparkSession, base_dir: str) -> DataFrame:
-    current = current_versions(activities(spark, base_dir)).select(KEY, "load_meta_id", "page_no")
+    current = current_versions(activities(spark, base_dir).select(KEY, *VERSION_ORDER)).select(KEY, "load_meta_id", "page_no")
     stamped = provenance(current, read_table(spark, base_dir, "load_page"))
     return stamped.select(KEY, "source", "release", "api_version")
 

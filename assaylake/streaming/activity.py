@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.operators.versions import VERSION_ORDER, current_versions
-from assaylake.plans.activity import ROW_KEY, SLICE_COLUMNS, clean_slice, rejection_reason
+from assaylake.plans.activity import ROW_KEY, SLICE_COLUMNS, SLICE_INPUTS, clean_slice, rejection_reason
 from assaylake.functions.text import normalize_id
 from assaylake.session import work_path
 from assaylake.sources.tables import SCHEMAS, read_table
@@ -50,7 +50,8 @@ def start_activity_slice(spark: SparkSession, base_dir: str, out_dir: str, vocab
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         # Versions are settled within the batch on the raw rows first, with the same tie-break as
         # the batch job, then across batches by the state merge.
-        cleaned = clean_slice(current_versions(batch), vocabulary, carry=carry)
+        narrow = batch.select(*dict.fromkeys(["activity_id", *VERSION_ORDER, *SLICE_INPUTS]))
+        cleaned = clean_slice(current_versions(narrow), vocabulary, carry=carry)
         state.merge(cleaned, batch_id, key="activity_id", order=VERSION_ORDER)
 
     return (
