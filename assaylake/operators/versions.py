@@ -23,22 +23,28 @@ def first_per_key(df: DataFrame, keys: Sequence[str | Column], order: Sequence[C
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
-def tie_break_columns(df: DataFrame, key: str, order: Sequence[str]) -> list[str]:
-    """The columns that decide between rows equal on key and version: every other orderable column,
-    scalars first in table order, then nested ones."""
-    skip = {key, *order}
+def tie_break_columns(df: DataFrame, key: str, order: Sequence[str], prefer: Sequence[str] = ()) -> list[str]:
+    """The columns that decide between rows equal on key and version: the ``prefer`` columns first,
+    then every other orderable column, scalars in table order before nested ones.
+
+    Two plans that select versions from different projections of one table pick rows that agree on
+    the ``prefer`` columns when both list them first.
+    """
+    skip = {key, *order, *prefer}
     fields = [f for f in df.schema.fields if f.name not in skip and not isinstance(f.dataType, T.MapType)]
     nested = (T.StructType, T.ArrayType)
-    return [f.name for f in fields if not isinstance(f.dataType, nested)] + [
+    return [p for p in prefer if p in df.columns] + [f.name for f in fields if not isinstance(f.dataType, nested)] + [
         f.name for f in fields if isinstance(f.dataType, nested)
     ]
 
 
-def newest_first(df: DataFrame, key: str = "activity_id", order: Sequence[str] = VERSION_ORDER) -> list[Column]:
+def newest_first(
+    df: DataFrame, key: str = "activity_id", order: Sequence[str] = VERSION_ORDER, prefer: Sequence[str] = ()
+) -> list[Column]:
     """Sort order that puts a key's current version first: the version columns descending, then the
     remaining columns descending (NULLs last), so rows equal on the version still rank the same way
     every run."""
-    return [F.col(c).desc_nulls_last() for c in [*order, *tie_break_columns(df, key, order)]]
+    return [F.col(c).desc_nulls_last() for c in [*order, *tie_break_columns(df, key, order, prefer)]]
 
 
 def version_rank(df: DataFrame, key: str = "activity_id", order: Sequence[str] = VERSION_ORDER) -> Column:
@@ -47,9 +53,11 @@ def version_rank(df: DataFrame, key: str = "activity_id", order: Sequence[str] =
     return F.struct(*[F.col(c) for c in [*order, *tie_break_columns(df, key, order)]])
 
 
-def current_versions(df: DataFrame, key: str = "activity_id", order: Sequence[str] = VERSION_ORDER) -> DataFrame:
+def current_versions(
+    df: DataFrame, key: str = "activity_id", order: Sequence[str] = VERSION_ORDER, prefer: Sequence[str] = ()
+) -> DataFrame:
     """Each key's latest version: greatest fetch time, then load id, page and position."""
-    return first_per_key(df, [key], newest_first(df, key, order))
+    return first_per_key(df, [key], newest_first(df, key, order, prefer))
 
 
 def earliest_versions(df: DataFrame, key: str = "activity_id", order: Sequence[str] = VERSION_ORDER) -> DataFrame:
