@@ -9,6 +9,7 @@ from assaylake.functions.json import is_json_array, is_json_object
 from assaylake.functions.numbers import at_least, integer_value, number_value
 from assaylake.functions.text import as_col, bao_id, collapse, escape_cell, strip, stripped_or_null, title_case
 from assaylake.operators.versions import first_per_key
+from assaylake.session import checkpointed
 from assaylake.sources.tables import read_table
 
 ASSAY_KEY = ("assay_chembl_id", "fetched_at")
@@ -210,10 +211,14 @@ def class_ids_in_json(df: DataFrame, key: list[str], column: str, max_depth: int
         step = step.filter(F.col("bao_id").isNotNull())
         found = step if found is None else found.unionByName(step)
         children = frontier.select(*key, "path", F.posexplode(_children(F.col("node"))).alias("i", "node"))
-        frontier = children.filter(
-            F.col("node").isNotNull() & (is_json_object("node") | is_json_array("node"))
-        ).select(*key, F.concat("path", F.array(F.col("i").cast("int"))).alias("path"), "node")
-        if frontier.limit(1).count() == 0:
+        # Each level is materialized before the next one is read from it, so the walk parses every
+        # level once instead of re-deriving it from the root at every step.
+        frontier = checkpointed(
+            children.filter(F.col("node").isNotNull() & (is_json_object("node") | is_json_array("node"))).select(
+                *key, F.concat("path", F.array(F.col("i").cast("int"))).alias("path"), "node"
+            )
+        )
+        if frontier.isEmpty():
             break
     ordered = found.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("path", "bao_id"))).alias("hits"))
     ids = F.array_distinct(F.transform("hits", lambda h: h["bao_id"]))
