@@ -3,7 +3,7 @@ WITH cur AS (
     SELECT *, row_number() OVER (PARTITION BY activity_id ORDER BY fetched_at DESC, load_meta_id DESC, page_no DESC, item_pos DESC, molecule_chembl_id DESC NULLS LAST, molecule_pref_name DESC NULLS LAST) AS _rn
     FROM activity_raw) WHERE _rn = 1), ml AS (
   SELECT * EXCLUDE (_rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY molecule_chembl_id ORDER BY fetched_at DESC, load_meta_id DESC, pref_name DESC NULLS LAST, molecule_type DESC NULLS LAST, structure_type DESC NULLS LAST, helm_notation DESC NULLS LAST, indication_class DESC NULLS LAST, max_phase DESC NULLS LAST, first_approval DESC NULLS LAST, first_in_class DESC NULLS LAST, availability_type DESC NULLS LAST, black_box_warning DESC NULLS LAST, chirality DESC NULLS LAST, dosed_ingredient DESC NULLS LAST, inorganic_flag DESC NULLS LAST, natural_product DESC NULLS LAST, prodrug DESC NULLS LAST, therapeutic_flag DESC NULLS LAST, molecule_hierarchy DESC NULLS LAST, molecule_structures DESC NULLS LAST, molecule_properties DESC NULLS LAST, atc_classifications DESC NULLS LAST, cross_references DESC NULLS LAST, molecule_synonyms DESC NULLS LAST) AS _rn FROM molecule_raw)
+    SELECT *, row_number() OVER (PARTITION BY molecule_chembl_id ORDER BY fetched_at DESC, load_meta_id DESC, pref_name DESC NULLS LAST, molecule_synonyms DESC NULLS LAST) AS _rn FROM molecule_raw)
   WHERE _rn = 1),
 names AS (
   SELECT molecule_chembl_id AS mid,
