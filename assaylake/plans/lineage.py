@@ -99,3 +99,114 @@ def canonical_request(page_rows: DataFrame) -> DataFrame:
 
 def canonical_request_params(spark: SparkSession, base_dir: str) -> DataFrame:
     return canonical_request(pages(spark, base_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# The load metadata table
+
+# Columns of the load metadata table, in order.
+LOAD_META_COLUMNS = (
+    "load_meta_id",
+    "source_system",
+    "source_release",
+    "source_api_version",
+    "request_base_url",
+    "request_params_json",
+    "pagination_meta",
+    "request_started_at",
+    "request_finished_at",
+    "ingested_at",
+    "records_fetched",
+    "status",
+    "error_message_opt",
+    "retry_count",
+    "job_id",
+    "operator",
+    "notes",
+    "hash_business_key",
+    "hash_row",
+)
+# Fields that identify a load for its business-key hash.
+LOAD_BUSINESS_KEY = (
+    "source_system",
+    "request_base_url",
+    "request_params_json",
+    "source_release",
+    "source_api_version",
+    "job_id",
+    "operator",
+)
+
+
+def load_meta_rows(page_rows: DataFrame) -> DataFrame:
+    """One metadata row per load: source, release and API version, the request with canonical
+    parameters, the ordered page events as JSON, counts, status, times and two hashes.
+
+    Per-load values come from the lowest page number; the page events are that load's pages in page
+    order (a list bounded by the load's own page count). The business-key hash covers the source,
+    request, release, API version, job and operator; the row hash covers every other column too.
+    """
+    from assaylake.functions.hashing import hash_fields
+
+    status = F.lower(strip("status"))
+    event = F.struct(
+        F.col("page_no"),
+        F.col("page_offset").alias("offset"),
+        F.col("page_limit").alias("limit"),
+        F.col("records_returned").alias("records"),
+        F.col("retry_count").alias("retries"),
+        status.alias("status"),
+    )
+    first = F.struct(
+        F.col("page_no").alias("_p"),
+        F.lower(strip("source_system")).alias("source_system"),
+        stripped_or_null("source_release").alias("source_release"),
+        F.col("source_api_version").alias("source_api_version"),
+        F.col("request_base_url").alias("request_base_url"),
+        canonical_params("request_params_json").alias("request_params_json"),
+        F.col("job_id").alias("job_id"),
+        F.col("operator").alias("operator"),
+    )
+    rolled = page_rows.groupBy("load_meta_id").agg(
+        F.min(first).alias("_first"),
+        F.to_json(F.array_sort(F.collect_list(event))).alias("pagination_meta"),
+        F.min("started_at").alias("request_started_at"),
+        F.max("finished_at").alias("request_finished_at"),
+        F.max("ingested_at").alias("ingested_at"),
+        F.sum(F.col("records_returned").cast("bigint")).alias("records_fetched"),
+        F.when(F.max((status == "error").cast("int")) == 1, "error")
+        .when(F.max(F.coalesce(status != "success", F.lit(True)).cast("int")) == 1, "warning")
+        .otherwise("success")
+        .alias("status"),
+        F.array_join(F.array_sort(F.collect_set(stripped_or_null("error_message"))), "; ").alias("_errors"),
+        F.sum(F.col("retry_count").cast("bigint")).alias("retry_count"),
+        (F.count_distinct(stripped_or_null("source_release")) > 1).alias("_mixed"),
+    )
+    out = rolled.select(
+        "load_meta_id",
+        "_first.source_system",
+        "_first.source_release",
+        "_first.source_api_version",
+        "_first.request_base_url",
+        "_first.request_params_json",
+        "pagination_meta",
+        "request_started_at",
+        "request_finished_at",
+        "ingested_at",
+        "records_fetched",
+        "status",
+        F.when(F.col("_errors") != "", F.col("_errors")).alias("error_message_opt"),
+        "retry_count",
+        "_first.job_id",
+        "_first.operator",
+        F.when(F.col("_mixed"), F.lit("pages name more than one release")).alias("notes"),
+    )
+    content = [c for c in LOAD_META_COLUMNS if c not in ("load_meta_id", "hash_business_key", "hash_row")]
+    return out.withColumns(
+        {"hash_business_key": hash_fields(*LOAD_BUSINESS_KEY), "hash_row": hash_fields(*content)}
+    ).select(*LOAD_META_COLUMNS)
+
+
+def load_meta_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The load metadata table built from the page requests."""
+    return load_meta_rows(pages(spark, base_dir))

@@ -390,3 +390,22 @@ def test_partition_count_does_not_change_results(spark, small_dir):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert diff(base, one) is None
     assert Counter(base.activity_id).most_common(1)[0][1] == 1
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_load_meta_rows(spark, folder):
+    import hashlib
+
+    pages = table(folder, "load_page")
+    got = {r.load_meta_id: r for r in lineage.load_meta_table(spark, f"{data_dir()}/{folder}").collect()}
+    assert set(got) == set(pages.load_meta_id)
+    for load, group in pages.groupby("load_meta_id"):
+        r = got[load]
+        group = group.sort_values("page_no", kind="stable")
+        assert r.records_fetched == group.records_returned.sum() and r.retry_count == group.retry_count.sum()
+        assert [e["page_no"] for e in json.loads(r.pagination_meta)] == sorted(group.page_no)
+        statuses = {s.strip().lower() for s in group.status}
+        assert r.status == ("error" if "error" in statuses else "warning" if statuses - {"success"} else "success")
+        fields = [r.source_system, r.request_base_url, r.request_params_json, r.source_release, r.source_api_version, r.job_id, r.operator]
+        text = "\u001f".join("" if f is None else str(f).strip().lower() for f in fields)
+        assert r.hash_business_key == hashlib.sha256(text.encode()).hexdigest()
