@@ -107,3 +107,15 @@ def escape_cell(c: str | Column) -> Column:
 def escape_pipe(c: str | Column) -> Column:
     """Escape backslash and pipe with a backslash."""
     return F.regexp_replace(as_col(c), r"([\\|])", r"\\$1")
+
+
+def truthy(c: str | Column) -> Column:
+    """A loose boolean: true/1/yes/on/y and any other non-zero number are true; false/0/no/off/n
+    are false (stripped, any case); anything else, NULL included, is NULL."""
+    v = F.lower(strip(as_col(c).cast("string")))
+    num = F.when(v.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"), v.try_cast("double"))
+    return (
+        F.when(v.isin("true", "1", "yes", "on", "y"), F.lit(True))
+        .when(v.isin("false", "0", "no", "off", "n"), F.lit(False))
+        .when(num.isNotNull(), num != F.lit(0.0))
+    )

@@ -268,3 +268,36 @@ def read_table(spark: SparkSession, base_dir: str, table: str, spread: bool = Tr
     if df.rdd.getNumPartitions() * 2 <= cores and _size_bytes(spark, path) >= SPREAD_MIN_BYTES:
         return df.repartition(cores)
     return df
+
+
+def read_input(
+    spark: SparkSession,
+    path: str,
+    schema: str | None = None,
+    limit: int | None = None,
+    sample: int | None = None,
+    seed: str = "sample",
+    order: str | None = None,
+) -> DataFrame:
+    """Read an input table: Parquet when the path ends in ``.parquet``, otherwise CSV with a header.
+
+    ``limit`` keeps the first n rows by ``order``; ``sample`` keeps exactly n rows chosen by a hash
+    of ``seed`` and ``order`` (repeatable whatever the partitioning). The two cannot be combined. A
+    missing path is an error, never a silent empty or full read.
+    """
+    if limit is not None and sample is not None:
+        raise ValueError("limit and sample cannot be combined")
+    if (limit is not None or sample is not None) and order is None:
+        raise ValueError("limit and sample need an order column")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    if path.rstrip("/").endswith(".parquet"):
+        df = reader.parquet(path)
+    else:
+        df = reader.option("header", True).option("escape", '"').csv(path)
+    from pyspark.sql import functions as F
+
+    if limit is not None:
+        return df.orderBy(F.col(order)).limit(limit)
+    if sample is not None:
+        return df.orderBy(F.xxhash64(F.lit(seed), F.col(order)), F.col(order)).limit(sample)
+    return df

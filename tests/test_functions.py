@@ -176,3 +176,35 @@ def test_pipe_list_and_struct_rows(spark):
 @pytest.mark.parametrize("flag,expected", [("1", True), (" TRUE ", True), ("0", False), (None, False), ("yes", False)])
 def test_flag_text(spark, flag, expected):
     assert one_column(spark, [flag], text.flag_text_true) == [expected]
+
+
+def test_truthy(spark):
+    got = one_column(spark, ["true", " Yes ", "ON", "0", "no", "2", "-0.0", "maybe", None, "Y"], text.truthy)
+    assert got == [True, True, True, False, False, True, False, None, None, True]
+
+
+def test_lenient_cast_to_contract(spark):
+    from assaylake.plans import contracts
+
+    df = spark.createDataFrame([("3.0", "1,5", "yes"), ("3.5", "2.25", "off"), ("true", "inf", None)], "n string, x string, b string")
+    c = contracts.Contract("t", "1", (("n", "bigint"), ("x", "double"), ("b", "boolean"), ("z", "string")), ("n",))
+    got = [tuple(r) for r in contracts.cast_to_contract(df, c).collect()]
+    assert got == [(3, None, True, None), (None, 2.25, False, None), (1, None, None, None)]
+
+
+def test_read_input_formats_and_limits(spark, tmp_out):
+    from assaylake.sources.tables import read_input
+
+    rows = spark.createDataFrame([(i, f"v{i}") for i in range(20)], "id int, v string")
+    rows.write.parquet(f"{tmp_out}/t.parquet")
+    rows.write.option("header", True).csv(f"{tmp_out}/t_csv")
+    assert read_input(spark, f"{tmp_out}/t.parquet", limit=5, order="id").count() == 5
+    assert [r.id for r in read_input(spark, f"{tmp_out}/t.parquet", limit=3, order="id").collect()] == [0, 1, 2]
+    a = sorted(r.id for r in read_input(spark, f"{tmp_out}/t.parquet", sample=7, order="id").collect())
+    b = sorted(r.id for r in read_input(spark, f"{tmp_out}/t.parquet", sample=7, order="id").collect())
+    assert a == b and len(a) == 7
+    assert read_input(spark, f"{tmp_out}/t_csv", schema="id int, v string").count() == 20
+    with pytest.raises(Exception):
+        read_input(spark, f"{tmp_out}/missing.parquet").count()
+    with pytest.raises(ValueError):
+        read_input(spark, f"{tmp_out}/t.parquet", limit=1, sample=1, order="id")
