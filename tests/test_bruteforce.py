@@ -377,8 +377,21 @@ def test_sample_is_repeatable_across_partitionings(spark, small_dir):
     assert diff(a, b) is None
     assert len(a) == 50 and a.activity_id.is_unique
     assert sorted(a.sample_order) == list(range(1, 51))
-    everything = spark_rows(extraction.sample_ids(acts, 10**9, "seed"))
+    # Beyond the in-task limit the sample is ranked by a distributed sort; it must agree.
+    big = extraction.TOP_N_IN_TASK + 1
+    everything = spark_rows(extraction.sample_ids(acts, big, "seed"))
     assert len(everything) == acts.select("activity_id").distinct().count()
+    assert sorted(everything.sample_order) == list(range(1, len(everything) + 1))
+    n = 40
+    saved = extraction.TOP_N_IN_TASK
+    extraction.TOP_N_IN_TASK = 10
+    try:
+        ranked = spark_rows(extraction.sample_ids(acts, n, "seed"))
+        first = spark_rows(extraction.first_n_ids(acts, n))
+    finally:
+        extraction.TOP_N_IN_TASK = saved
+    assert diff(ranked, spark_rows(extraction.sample_ids(acts, n, "seed"))) is None
+    assert diff(first, spark_rows(extraction.first_n_ids(acts, n))) is None
 
 
 def test_partition_count_does_not_change_results(spark, small_dir):
