@@ -264,8 +264,12 @@ def read_table(spark: SparkSession, base_dir: str, table: str, spread: bool = Tr
     df = spark.read.schema(SCHEMAS[table]).parquet(path)
     if not spread:
         return df
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores and _size_bytes(spark, path) >= SPREAD_MIN_BYTES:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without direct access to the context read the table as is
+        return df
+    if splits * 2 <= cores and _size_bytes(spark, path) >= SPREAD_MIN_BYTES:
         return df.repartition(cores)
     return df
 
