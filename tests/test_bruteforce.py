@@ -14,7 +14,7 @@ import pytest
 from compare import diff, spark_rows
 from conftest import data_dir
 
-from assaylake.plans import activity, assay, document, extraction, lineage, quality
+from assaylake.plans import activity, assay, document, enrichment, extraction, lineage, quality
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -422,3 +422,26 @@ def test_load_meta_rows(spark, folder):
         fields = [r.source_system, r.request_base_url, r.request_params_json, r.source_release, r.source_api_version, r.job_id, r.operator]
         text = "\u001f".join("" if f is None else str(f).strip().lower() for f in fields)
         assert r.hash_business_key == hashlib.sha256(text.encode()).hexdigest()
+
+
+def normid(v):
+    if v is None:
+        return None
+    u = v.strip().upper()
+    return u if re.fullmatch(r"CHEMBL[0-9]+", u) else None
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_enrichment_coverage(spark, folder):
+    raw = table(folder, "activity_raw")
+    # Ties on the version are decided by the columns the job reads, as in the job.
+    order = ["activity_id", "fetched_at", "load_meta_id", "page_no", "item_pos", "assay_chembl_id", "molecule_chembl_id", "document_chembl_id", "record_id", "data_validity_comment"]
+    current = raw.sort_values(order, na_position="first", kind="stable").groupby("activity_id").tail(1)
+    assays = {normid(nn(a)) for a in table(folder, "assay_raw").assay_chembl_id} - {None}
+    molecules = set(table(folder, "molecule_raw").molecule_chembl_id)
+    got = {r.lookup: r for r in enrichment.enrichment_coverage(spark, f"{data_dir()}/{folder}").collect()}
+    total = raw.activity_id.nunique()
+    assert {r.total for r in got.values()} == {total}
+    assert got["assay"].matched == sum(normid(nn(a)) in assays for a in current.assay_chembl_id)
+    assert got["molecule"].matched == sum(normid(nn(m)) in molecules for m in current.molecule_chembl_id)
+    assert 0 <= got["compound_record"].matched <= total and 0 <= got["validity_description"].matched <= total
