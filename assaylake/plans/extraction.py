@@ -49,9 +49,12 @@ def land_activity_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_keyed(df: DataFrame, path: str, key: str = KEY, partitions: int | None = None) -> None:
-    """Write ``df`` range-partitioned and sorted by ``key``, so readers can prune files by key."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    df.repartitionByRange(n, key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
+    """Write ``df`` range-partitioned and sorted by ``key``, so readers can prune files by key.
+
+    Without ``partitions`` adaptive execution sizes the partitions from the data.
+    """
+    ranged = df.repartitionByRange(partitions, key) if partitions else df.repartitionByRange(key)
+    ranged.sortWithinPartitions(key).write.mode("overwrite").parquet(path)
 
 
 # ---------------------------------------------------------------------------------------------
