@@ -17,6 +17,13 @@ RECOMMENDED_CONF = {
 }
 
 
+def apply_recommended(spark: SparkSession) -> None:
+    """Set each recommended setting that the session does not set already."""
+    for key, value in RECOMMENDED_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir`` (or set on the context).
 
