@@ -18,9 +18,10 @@ RECOMMENDED_CONF = {
 
 
 def apply_recommended(spark: SparkSession) -> None:
-    """Set each recommended setting that the session does not set already."""
+    """Set each recommended setting that the application did not configure when it started."""
+    launched = spark.sparkContext.getConf()
     for key, value in RECOMMENDED_CONF.items():
-        if spark.conf.get(key, None) is None:
+        if not launched.contains(key):
             spark.conf.set(key, value)
 
 
