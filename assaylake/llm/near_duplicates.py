@@ -18,8 +18,8 @@ from assaylake.llm.words import mixed, shingles, slices, words_of
 ORDERS, DEPTH = 16, 8
 #: Neighbours in an order are candidates from this many equal leading values on.
 LEAST_DEPTH = 4
-#: How many following rows of an order each document is compared with.
-REACH = 3
+#: How many following rows of an order each document is compared with; more orders serve better than more rows.
+REACH = 1
 #: Standard deviations of the signature's estimate that a pair may lie below the threshold.
 SLACK = 4.5
 
