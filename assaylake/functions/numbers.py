@@ -31,18 +31,22 @@ def non_negative_number(c: str | Column) -> Column:
 
 
 def number_value(c: str | Column) -> Column:
-    """The stripped text read as an exact decimal when it is entirely one number, else NULL.
+    """The stripped text as a double when it is entirely one number, else NULL.
 
     Guards against Spark reading ``'1d'`` or ``'NaN'`` as doubles.
     """
     s = strip(c)
-    return F.when(s.rlike(WHOLE_NUMBER), s.try_cast("decimal(38,9)"))
+    return F.when(s.rlike(WHOLE_NUMBER), s.try_cast("double"))
 
 
 def integer_value(c: str | Column) -> Column:
     """The text read as a whole number (``'9606.0'`` is 9606); non-integral or unparsable is NULL."""
-    d = number_value(as_col(c).cast("string"))
-    return F.when(d == F.floor(d), d.try_cast("bigint"))
+    s = strip(as_col(c).cast("string"))
+    # Digits without a real fraction are read exactly; a double would round long ones.
+    plain = F.regexp_extract(s, r"^([+-]?[0-9]+)(?:\.0*)?$", 1)
+    d = number_value(s)
+    whole = (d == F.floor(d)) & (F.abs(d) < F.lit(2.0**53))
+    return F.when(plain != F.lit(""), plain.try_cast("bigint")).when(whole, d.try_cast("bigint"))
 
 
 def at_least(c: Column, low: int) -> Column:

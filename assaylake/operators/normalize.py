@@ -83,8 +83,6 @@ def restrict_to_ids(df: DataFrame, column: str, ids: DataFrame, id_column: str =
     ``ids`` is made distinct so the join never adds rows.
     """
     allowed = ids.select(F.col(id_column).alias("_allowed_id")).distinct()
-    from assaylake.operators.joins import broadcast_if_small
-
     stripped = df.withColumn(column, strip(column))
-    joined = stripped.join(broadcast_if_small(allowed), F.col(column) == F.col("_allowed_id"), "left")
+    joined = stripped.join(allowed, F.col(column) == F.col("_allowed_id"), "left")
     return joined.withColumn(column, F.when(F.col("_allowed_id").isNotNull(), F.col(column))).drop("_allowed_id")

@@ -286,13 +286,13 @@ def check_activity_properties(spark: SparkSession, base_dir: str) -> DataFrame:
     return flagged.filter(F.col("both_values") | F.col("bad_relation"))
 
 
-# Property item types that fill the upper, lower and other top-level fields, by substring.
+# Fields that items of a matching type fill, with the item fields to take the value from, in order.
 BACKFILL_BY_TYPE = (
-    ("upper_value", "UPPER"),
-    ("lower_value", "LOWER"),
-    ("standard_upper_value", "STANDARD_UPPER"),
-    ("standard_text_value", "STANDARD_TEXT"),
-    ("data_validity_comment", "VALIDITY_COMMENT"),
+    ("upper_value", "UPPER", ("value",)),
+    ("lower_value", "LOWER", ("value",)),
+    ("standard_upper_value", "STANDARD[_ ]UPPER", ("value",)),
+    ("standard_text_value", "STANDARD.*TEXT|TEXT.*STANDARD", ("text_value", "value")),
+    ("data_validity_comment", "VALIDITY", ("text_value", "value")),
 )
 
 
@@ -301,9 +301,9 @@ def backfill_measurements(df: DataFrame, items: str | None = None) -> DataFrame:
 
     Items with ``result_flag`` true are considered first, then the rest, each in item order.
     ``value`` and ``text_value`` take the first non-NULL; ``relation`` only comes from an item that
-    supplied one of those; ``units`` the first non-NULL. Upper, lower, standard upper, standard text
-    and validity comment take the value (or text value) of the first item whose upper-cased type
-    contains the field's marker.
+    supplied one of those; ``units`` the first non-NULL. Upper, lower and standard upper take the first
+    value, standard text and validity comment the first text value or else value, among the items whose
+    upper-cased type matches the field (see BACKFILL_BY_TYPE).
 
     ``items`` names a column that already holds the deduplicated items; without it they are parsed
     from ``activity_properties``. The ordered items are projected once and referenced by name, so
@@ -323,6 +323,12 @@ def backfill_measurements(df: DataFrame, items: str | None = None) -> DataFrame:
     def first_of(arr: Column, field: str) -> Column:
         return F.try_element_at(F.filter(F.transform(arr, lambda x: x[field]), lambda v: v.isNotNull()), F.lit(1))
 
+    def first_typed(marker: str, order: tuple[str, str]) -> Column:
+        """The first value among items of a type that matches, from either field in the given order."""
+        typed = F.filter(ordered, lambda x: F.upper(x.type).rlike(marker))
+        values = F.transform(typed, lambda x: F.coalesce(*(x[f] for f in order)))
+        return F.try_element_at(F.filter(values, lambda v: v.isNotNull()), F.lit(1))
+
     with_values = F.filter(ordered, lambda x: x.value.isNotNull() | x.text_value.isNotNull())
     fills: dict[str, Column] = {
         "value": first_of(ordered, "value"),
@@ -330,18 +336,14 @@ def backfill_measurements(df: DataFrame, items: str | None = None) -> DataFrame:
         "relation": first_of(with_values, "relation"),
         "units": first_of(ordered, "units"),
     }
-    for field, marker in BACKFILL_BY_TYPE:
-        typed = F.filter(ordered, lambda x, m=marker: F.upper(x.type).contains(m))
-        fills[field] = F.try_element_at(
-            F.filter(F.transform(typed, lambda x: F.coalesce(x.value, x.text_value)), lambda v: v.isNotNull()),
-            F.lit(1),
-        )
+    for field, marker, order in BACKFILL_BY_TYPE:
+        fills[field] = first_typed(marker, order)
     out = staged.withColumns({k: F.when(is_blank(k), v).otherwise(F.col(k)) for k, v in fills.items()})
     return out.drop("_ordered") if items else out.drop("_ordered", "_items")
 
 
 def backfill_from_properties(spark: SparkSession, base_dir: str) -> DataFrame:
-    fields = ["value", "text_value", "relation", "units", *[f for f, _ in BACKFILL_BY_TYPE]]
+    fields = ["value", "text_value", "relation", "units", *[f for f, *_ in BACKFILL_BY_TYPE]]
     df = activities(spark, base_dir).select(*ROW_KEY, *fields, "activity_properties")
     return backfill_measurements(df).drop("activity_properties")
 

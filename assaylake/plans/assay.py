@@ -193,20 +193,20 @@ def _children(node: Column) -> Column:
     return F.when(is_json_object(node), members).when(is_json_array(node), elements)
 
 
-def class_ids_in_json(df: DataFrame, key: list[str], column: str, max_depth: int = 64) -> DataFrame:
+def class_ids_in_json(df: DataFrame, key: list[str], column: str) -> DataFrame:
     """Ontology ids of nested classification objects, in pre-order, distinct, joined by ';'.
 
     The JSON is walked one nesting level per step: each step explodes the containers of the
     previous one, remembering each node's path of positions. Sorting candidates by path gives
     pre-order (an object before its members, members and elements in order). The walk stops when
-    no containers remain; ``max_depth`` only guards against runaway input.
+    no containers remain, however deep the JSON is.
     """
     roots = df.select(*key, strip(column).alias("node")).filter(
         F.col("node").isNotNull() & (is_json_object("node") | is_json_array("node"))
     ).withColumn("path", F.array().cast("array<int>"))
     frontier = roots
     found = None
-    for _ in range(max_depth):
+    while True:
         step = frontier.select(*key, "path", _object_candidate(F.col("node")).alias("bao_id"))
         step = step.filter(F.col("bao_id").isNotNull())
         found = step if found is None else found.unionByName(step)

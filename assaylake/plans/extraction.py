@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.functions.hashing import hash_fields, uuid5, uuid_namespace
@@ -105,23 +105,15 @@ def placeholders(extracted: DataFrame) -> DataFrame:
     return extracted.filter(~F.col("found"))
 
 
-# Up to this many rows, a top-n (a heap of n rows per task) picks them; beyond it, rows are ranked
-# by a distributed sort with partition offsets, so no task holds n rows.
-TOP_N_IN_TASK = 100_000
-
-
 def first_n_ids(acts: DataFrame, n: int) -> DataFrame:
     """The ``n`` smallest distinct ids."""
-    ids = acts.select(KEY).distinct()
-    if n <= TOP_N_IN_TASK:
-        return ids.orderBy(KEY).limit(n)
-    return dense_index(ids, KEY, name="_rank").filter(F.col("_rank") < n).drop("_rank")
+    return acts.select(KEY).distinct().orderBy(KEY).limit(n)
 
 
 def first_n_activities_of(acts: DataFrame, n: int = 1000) -> DataFrame:
     ids = first_n_ids(acts, n)
     narrow = acts.select(KEY, *VERSION_ORDER, "standard_value")
-    current = current_versions(narrow.join(F.broadcast(ids), KEY, "left_semi"))
+    current = current_versions(narrow.join(ids, KEY, "left_semi"))
     return current.select(KEY, "standard_value")
 
 
@@ -136,13 +128,7 @@ def sample_ids(acts: DataFrame, n: int, seed: str) -> DataFrame:
     Ids are ranked by a hash of the seed and the id, so the choice depends on neither partitioning
     nor input order; ``sample_order`` is the id's rank within the sample by id.
     """
-    ids = acts.select(KEY).distinct()
-    if n <= TOP_N_IN_TASK:
-        ranked = ids.orderBy(F.xxhash64(F.lit(seed), F.col(KEY)), F.col(KEY)).limit(n)
-        # The window runs over at most n rows, the sample size, which is bounded here.
-        return ranked.select(KEY, F.row_number().over(Window.orderBy(KEY)).alias("sample_order"))
-    hashed = ids.withColumn("_h", F.xxhash64(F.lit(seed), F.col(KEY)))
-    chosen = dense_index(hashed, ["_h", KEY], name="_rank").filter(F.col("_rank") < n).select(KEY)
+    chosen = acts.select(KEY).distinct().orderBy(F.xxhash64(F.lit(seed), F.col(KEY)), F.col(KEY)).limit(n)
     return dense_index(chosen, KEY, name="sample_order").select(KEY, (F.col("sample_order") + 1).cast("int").alias("sample_order"))
 
 

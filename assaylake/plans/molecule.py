@@ -55,15 +55,14 @@ def flattened(struct_col: str, fields) -> list[Column]:
 
 
 def flatten_molecule_structs(spark: SparkSession, base_dir: str) -> DataFrame:
-    df = molecules(spark, base_dir).select(
+    df = molecules(spark, base_dir).distinct().select(
         *MOLECULE_KEY,
         *flattened("molecule_hierarchy", HIERARCHY_FIELDS),
         *flattened("molecule_structures", STRUCTURE_FIELDS),
     )
-    # Projecting first makes the distinct narrow: exact repeats project to equal rows.
     return df.withColumn(
         "molecule_structures__standard_inchi_key", inchi_key("molecule_structures__standard_inchi_key")
-    ).distinct()
+    )
 
 
 def zero_one(c: Column) -> Column:
@@ -94,7 +93,7 @@ def numeric_domains(df: DataFrame) -> DataFrame:
 
 
 def molecule_numeric_domains(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = numeric_domains(molecules(spark, base_dir)).distinct()
+    out = numeric_domains(molecules(spark, base_dir).distinct())
     order = [*ANY_INTEGER[:3], *NON_NEGATIVE, *ZERO_ONE, *NON_NEGATIVE_PROPERTIES, "ro3_pass"]
     return out.select(*MOLECULE_KEY, *order)
 
@@ -130,10 +129,10 @@ def serialize_lists(df: DataFrame) -> DataFrame:
 
 
 def serialize_molecule_lists(spark: SparkSession, base_dir: str) -> DataFrame:
-    df = molecules(spark, base_dir).select(*MOLECULE_KEY, "atc_classifications", "molecule_synonyms", "cross_references")
+    df = molecules(spark, base_dir).distinct().select(*MOLECULE_KEY, "atc_classifications", "molecule_synonyms", "cross_references")
     return serialize_lists(df).select(
         *MOLECULE_KEY, "atc_classifications", "molecule_synonyms__flat", "cross_references__flat"
-    ).distinct()
+    )
 
 
 def most_complete_per_structure(df: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from assaylake.functions.numbers import integer_value
 from assaylake.functions.text import is_blank, strip, stripped_or_null
-from assaylake.operators.joins import broadcast_if_small
 from assaylake.sources.tables import read_table
 
 
@@ -91,7 +90,7 @@ def target_classes(components: DataFrame, classes: DataFrame) -> DataFrame:
         "target_chembl_id", "component_id", "protein_class_ids"
     ).distinct()
     links = protein.select("target_chembl_id", F.explode("protein_class_ids").alias("protein_class_id")).distinct()
-    known = broadcast_if_small(classes.select("protein_class_id", "class_level", "pref_name", "protein_class_desc"))
+    known = classes.select("protein_class_id", "class_level", "pref_name", "protein_class_desc")
     joined = links.join(known, "protein_class_id")
     entry = F.struct("class_level", "protein_class_id", "pref_name", "protein_class_desc")
     grouped = joined.groupBy("target_chembl_id").agg(F.array_sort(F.collect_list(entry)).alias("_classes"))
@@ -122,24 +121,23 @@ def classify_targets(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("target_chembl_id", "protein_class_list", "protein_class_top", "protein_class_desc")
 
 
-def class_ancestry(classes: DataFrame, max_depth: int = 64) -> DataFrame:
+def class_ancestry(classes: DataFrame) -> DataFrame:
     """Each class's pref_names from the root down to itself, by following parent links.
 
     One join per tree level: every step extends each unfinished chain by its current top's parent.
-    A chain ends at a NULL parent or a parent that does not exist; ``max_depth`` guards cycles.
+    A chain ends at a NULL parent or a parent that does not exist; a cycle is an error.
     """
     nodes = classes.select("protein_class_id", "parent_id", "pref_name")
-    parents = broadcast_if_small(
-        nodes.select(
+    parents = nodes.select(
             F.col("protein_class_id").alias("_pid"),
             F.col("parent_id").alias("_next"),
             F.col("pref_name").alias("_pname"),
         )
-    )
     chains = nodes.select(
         "protein_class_id", F.col("parent_id").alias("_up"), F.array(F.col("pref_name")).alias("ancestors")
     )
-    for _ in range(max_depth):
+    # A chain without a repeated class is no longer than the table.
+    for _ in range(nodes.count() + 1):
         step = chains.join(parents, F.col("_up") == F.col("_pid"), "left")
         chains = step.select(
             "protein_class_id",
@@ -151,6 +149,8 @@ def class_ancestry(classes: DataFrame, max_depth: int = 64) -> DataFrame:
         # Chains whose parent was missing stop too: their next pointer came back NULL from the join.
         if chains.filter(F.col("_up").isNotNull()).limit(1).count() == 0:
             break
+    else:
+        raise ValueError("the parent links of the protein classes form a cycle")
     return chains.select("protein_class_id", "ancestors")
 
 

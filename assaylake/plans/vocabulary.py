@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.functions.text import stripped_or_null
-from assaylake.operators.joins import broadcast_if_small
 from assaylake.operators.vocabulary import labelled_terms, rule_breaks, select_ids
 from assaylake.sources.tables import read_table
 
@@ -51,7 +50,7 @@ def audit(df: DataFrame, vocab: DataFrame, fields=AUDITED_FIELDS) -> DataFrame:
     counts = observed.filter(F.col("value").isNotNull()).groupBy("field", "dictionary", "value").agg(
         F.count(F.lit(1)).alias("n")
     )
-    terms = broadcast_if_small(labelled_terms(vocab).withColumnRenamed("term", "value"))
+    terms = labelled_terms(vocab).withColumnRenamed("term", "value")
     labelled = counts.join(terms, ["dictionary", "value"], "left")
     return labelled.select("field", "value", F.coalesce("label", F.lit("new")).alias("label"), "n")
 

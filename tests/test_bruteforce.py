@@ -13,7 +13,9 @@ import pyarrow.parquet as pq
 import pytest
 from compare import diff, spark_rows
 from conftest import data_dir
+from pyspark.sql import functions as F
 
+from assaylake.functions import numbers
 from assaylake.plans import activity, assay, document, enrichment, extraction, lineage, quality
 
 FOLDERS = ["sf0.001", "odd"]
@@ -377,21 +379,9 @@ def test_sample_is_repeatable_across_partitionings(spark, small_dir):
     assert diff(a, b) is None
     assert len(a) == 50 and a.activity_id.is_unique
     assert sorted(a.sample_order) == list(range(1, 51))
-    # Beyond the in-task limit the sample is ranked by a distributed sort; it must agree.
-    big = extraction.TOP_N_IN_TASK + 1
-    everything = spark_rows(extraction.sample_ids(acts, big, "seed"))
-    assert len(everything) == acts.select("activity_id").distinct().count()
-    assert sorted(everything.sample_order) == list(range(1, len(everything) + 1))
-    n = 40
-    saved = extraction.TOP_N_IN_TASK
-    extraction.TOP_N_IN_TASK = 10
-    try:
-        ranked = spark_rows(extraction.sample_ids(acts, n, "seed"))
-        first = spark_rows(extraction.first_n_ids(acts, n))
-    finally:
-        extraction.TOP_N_IN_TASK = saved
-    assert diff(ranked, spark_rows(extraction.sample_ids(acts, n, "seed"))) is None
-    assert diff(first, spark_rows(extraction.first_n_ids(acts, n))) is None
+    # More rows than there are: every id comes once.
+    everything = spark_rows(extraction.sample_ids(acts, 10**6, "seed"))
+    assert sorted(everything.sample_order) == list(range(1, acts.select("activity_id").distinct().count() + 1))
 
 
 def test_partition_count_does_not_change_results(spark, small_dir):
@@ -445,3 +435,28 @@ def test_enrichment_coverage(spark, folder):
     assert got["assay"].matched == sum(normid(nn(a)) in assays for a in current.assay_chembl_id)
     assert got["molecule"].matched == sum(normid(nn(m)) in molecules for m in current.molecule_chembl_id)
     assert 0 <= got["compound_record"].matched <= total and 0 <= got["validity_description"].matched <= total
+
+
+def test_backfill_takes_each_field_from_items_of_its_own_type(spark):
+    items = [
+        {"type": "IC50", "relation": "=", "value": "7", "result_flag": 1},
+        {"type": "UPPER_LIMIT", "value": "9"},
+        {"type": "lower", "value": "2"},
+        {"type": "standard_upper", "value": "11"},
+        {"type": "STANDARD_TEXT", "value": "1", "text_value": "active"},
+        {"type": "data_validity", "text_value": "Outside typical range"},
+    ]
+    fields = ["value", "text_value", "relation", "units", *[f for f, *_ in activity.BACKFILL_BY_TYPE]]
+    schema = ", ".join(f"{f} string" for f in [*fields, "activity_properties"])
+    blank = (None,) * len(fields)
+    df = spark.createDataFrame([(*blank, json.dumps(items)), (*blank, json.dumps(items[:1]))], schema)
+    full, alone = (r.asDict() for r in activity.backfill_measurements(df).orderBy(F.length("activity_properties").desc()).collect())
+    assert (full["value"], full["upper_value"], full["lower_value"], full["standard_upper_value"]) == ("7", "9", "2", "11")
+    assert (full["standard_text_value"], full["data_validity_comment"]) == ("active", "Outside typical range")
+    assert all(alone[f] is None for f, *_ in activity.BACKFILL_BY_TYPE)
+
+
+def test_numbers_keep_their_digits(spark):
+    df = spark.createDataFrame([("4.0000000001",), ("9007199254740993",), ("1e30",), ("9606.0",)], "v string")
+    got = [tuple(r) for r in df.select(numbers.integer_value("v"), numbers.number_value("v")).collect()]
+    assert got == [(None, 4.0000000001), (9007199254740993, 9007199254740992.0), (None, 1e30), (9606, 9606.0)]

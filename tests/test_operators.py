@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from assaylake.operators import tables, versions
-from assaylake.operators.joins import broadcast_if_small
 
 
 def test_scan_pages_reads_entity_key_then_fallbacks(spark):
@@ -73,10 +72,3 @@ def test_current_versions_tie_break_is_order_independent(spark):
     b = versions.current_versions(df.repartition(3).orderBy(F.rand(7))).first().v
     assert a == b == "b"
     assert versions.earliest_versions(df).first().v == "z"
-
-
-def test_broadcast_only_below_the_row_limit(spark):
-    small = spark.range(10)
-    big = spark.range(1000)
-    assert "broadcast" in str(broadcast_if_small(small, max_rows=100)._jdf.queryExecution().logical()).lower()
-    assert "broadcast" not in str(broadcast_if_small(big, max_rows=100)._jdf.queryExecution().logical()).lower()

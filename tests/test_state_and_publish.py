@@ -3,6 +3,7 @@ curated datasets and bundles that round-trip."""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import shutil
@@ -162,7 +163,7 @@ def test_publish_bundle_round_trips(spark, small_dir, tmp_out):
     assert ordered == by_sort
     with open(f"{meta['path']}/{publish.METADATA_FILE}") as fh:
         assert json.load(fh)["rows"] == meta["rows"]
-    raw = open(next(f"{meta['path']}/dataset/{f}" for f in sorted(os.listdir(f"{meta['path']}/dataset")) if f.endswith(".csv"))).readline()
+    raw = open(next(f"{meta['artifacts']['dataset']}/{f}" for f in sorted(os.listdir(meta["artifacts"]["dataset"])) if f.endswith(".csv"))).readline()
     assert raw.startswith('"activity_id"')
 
 
@@ -191,3 +192,16 @@ def test_snapshot_diff_reports_changed_columns(spark):
     df = df.withColumn("fetched_at", F.to_timestamp("fetched_at"))
     got = [(r.activity_id, list(r.changed_columns)) for r in extraction.diff_snapshots(df).collect()]
     assert got == [(1, ["standard_value"])]
+
+
+def test_publishing_again_replaces_the_dataset_and_keeps_other_releases(spark, tmp_path):
+    def rows(n):
+        return spark.range(n).select(F.col("id").alias("activity_id"), F.lit("h").alias("hash_row"), F.lit("nM").alias("standard_units"), F.col("id").cast("double").alias("x"))
+
+    for n in (3, 5):
+        made = publish.publish_bundle(rows(n), str(tmp_path), "activity", ["activity_id"], "activity_id", dt.date(2025, 1, 1))
+        assert publish.read_bundle(spark, made["path"]).count() == n
+    for release, n in (("r1", 2), ("r2", 4), ("r1", 3)):
+        publish.publish_partitioned({"t": rows(n).withColumn("release", F.lit(release))}, str(tmp_path / "tables"))
+    counts = {r["release"]: r["count"] for r in publish.read_published(spark, str(tmp_path / "tables"), "t").groupBy("release").count().collect()}
+    assert counts == {"r1": 3, "r2": 4}
