@@ -129,7 +129,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     removed = (
         lines.select("doc_id", "line", "line_key")
         .join(repeated, "line_key")
-        .where(F.col("near") .isNotNull() | (F.struct("doc_id", "line") != F.col("first")))
+        .where(F.col("near").isNotNull() | (F.struct("doc_id", "line") != F.col("first")))
         .groupBy("doc_id")
         .agg(F.collect_list("line").alias("removed_lines"))
     )
