@@ -17,34 +17,26 @@ _ITEM_TEXT_TYPE = (
     "struct<type:string,relation:string,units:string,value:string,text_value:string,"
     "result_flag:string>"
 )
+# Reader options under which only double quotes delimit strings.
+STRICT = {"allowSingleQuotes": "false"}
 
 
-def is_json_object(c: str | Column) -> Column:
-    return F.json_object_keys(as_col(c)).isNotNull()
-
-
-def is_json_array(c: str | Column) -> Column:
-    return F.json_array_length(as_col(c)).isNotNull()
+def is_valid_json(c: str | Column) -> Column:
+    """Whether the text is exactly one JSON value, give or take white space around it.
 
+    Spark's reader stops after the first value. Put in an array before a closing mark, a value with
+    anything after it no longer parses or no longer stands right before the mark.
+    """
+    framed = F.from_json(F.concat(F.lit("["), strip(c), F.lit(',"end"]')), "array<string>", STRICT)
+    return F.coalesce(F.slice(framed, 2, 2) == F.array(F.lit("end")), F.lit(False))
 
-def is_valid_json(c: str | Column) -> Column:
-    return F.try_parse_json(as_col(c)).isNotNull()
 
+def is_json_object(c: str | Column) -> Column:
+    return F.coalesce(F.startswith(strip(c), F.lit("{")) & is_valid_json(c), F.lit(False))
 
-def json_elements(c: str | Column) -> Column:
-    """Elements of a JSON value as text, one array entry per element.
 
-    An array gives its elements (objects re-rendered compactly, strings unquoted, ``null`` as
-    NULL); any other JSON value is one element; text that is not JSON but not blank is one element
-    holding the text itself; NULL and blank give NULL.
-    """
-    t = as_col(c)
-    s = strip(t)
-    return (
-        F.when(is_json_array(s), F.from_json(s, "array<string>"))
-        .when(is_valid_json(s), F.from_json(F.concat(F.lit("["), s, F.lit("]")), "array<string>"))
-        .when(s != F.lit(""), F.array(t))
-    )
+def is_json_array(c: str | Column) -> Column:
+    return F.coalesce(F.startswith(strip(c), F.lit("[")) & is_valid_json(c), F.lit(False))
 
 
 def _result_flag(c: Column) -> Column:
@@ -52,6 +44,16 @@ def _result_flag(c: Column) -> Column:
     return F.when(v.isin("1", "true"), F.lit(True)).when(v.isin("0", "false"), F.lit(False))
 
 
+def _item_of_object(o: Column) -> Column:
+    fields = [o[f].alias(f) for f in ITEM_TEXT_FIELDS]
+    return F.when(o.isNotNull(), F.struct(*fields, _result_flag(o["result_flag"]).alias("result_flag")))
+
+
+def _item_of_text(t: Column) -> Column:
+    absent = [F.lit(None).cast("string").alias(f) for f in ITEM_TEXT_FIELDS[:-1]]
+    return F.struct(*absent, t.alias("text_value"), F.lit(None).cast("boolean").alias("result_flag"))
+
+
 def property_items(c: str | Column) -> Column:
     """Typed measurement property items of a JSON property text.
 
@@ -59,22 +61,24 @@ def property_items(c: str | Column) -> Column:
     non-JSON text gives an item with only ``text_value``; NULL elements are dropped; blank, NULL and
     ``[]`` give an empty array. ``result_flag`` is true for 1/true, false for 0/false, else NULL.
     """
-    elements = F.filter(F.coalesce(json_elements(c), F.array().cast("array<string>")), lambda e: e.isNotNull())
-
-    def to_item(e: Column) -> Column:
-        parsed = F.from_json(e, _ITEM_TEXT_TYPE)
-        as_object = F.struct(
-            *[parsed[f].alias(f) for f in ITEM_TEXT_FIELDS],
-            _result_flag(parsed["result_flag"]).alias("result_flag"),
-        )
-        as_text = F.struct(
-            *[F.lit(None).cast("string").alias(f) for f in ITEM_TEXT_FIELDS[:-1]],
-            e.alias("text_value"),
-            F.lit(None).cast("boolean").alias("result_flag"),
-        )
-        return F.when(is_json_object(e), as_object).otherwise(as_text)
-
-    return F.transform(elements, to_item).cast(f"array<{ITEM_TYPE}>")
+    t = as_col(c)
+    s = strip(t)
+    # Objects alone are the usual case and are read in one go; any other element makes this NULL.
+    objects = F.transform(F.from_json(s, f"array<{_ITEM_TEXT_TYPE}>", STRICT), _item_of_object)
+    # Among mixed elements, a string may hold what looks like an object: only the parsed value tells.
+    listed = F.when(F.startswith(s, F.lit("[")), s).otherwise(F.concat(F.lit("["), s, F.lit("]")))
+    texts = F.from_json(listed, "array<string>", STRICT)
+    are_objects = F.coalesce(
+        F.transform(F.from_json(listed, "array<variant>", STRICT), lambda v: F.startswith(F.schema_of_variant(v), F.lit("OBJECT"))),
+        F.transform(texts, is_json_object),
+    )
+    mixed = F.zip_with(
+        texts,
+        are_objects,
+        lambda e, is_object: F.when(is_object, _item_of_object(F.from_json(e, _ITEM_TEXT_TYPE, STRICT))).when(e.isNotNull(), _item_of_text(e)),
+    )
+    items = F.when(is_valid_json(s), F.coalesce(objects, mixed)).when(s != F.lit(""), F.array(_item_of_text(t)))
+    return F.coalesce(F.array_compact(items), F.array()).cast(f"array<{ITEM_TYPE}>")
 
 
 def item_identity(item: Column) -> Column:
@@ -96,7 +100,7 @@ def canonical_json_object(c: str | Column) -> Column:
     """Compact JSON of a JSON object with keys ascending at every level; NULL for anything else.
 
     Spark's variant type stores object keys sorted, so rendering a parsed variant yields the
-    canonical form; null members are kept.
+    canonical form; null members are kept. An object that repeats a key has no canonical form: NULL.
     """
     s = strip(c)
     return F.when(is_json_object(s), F.to_json(F.try_parse_json(s)))
@@ -105,9 +109,13 @@ def canonical_json_object(c: str | Column) -> Column:
 def canonical_params(c: str | Column) -> Column:
     """A JSON object's members as a compact key-sorted JSON object of strings, else NULL.
 
-    Every value becomes a JSON string, so ``25`` and ``"25"`` give the same text.
+    Every value becomes a JSON string, so ``25`` and ``"25"`` give the same text. Of a repeated key
+    the last value counts.
     """
     s = strip(c)
-    members = F.from_json(s, "map<string,string>")
-    ordered = F.map_from_entries(F.array_sort(F.map_entries(members)))
-    return F.when(is_json_object(s), F.to_json(ordered))
+    members = F.from_json(s, "map<string,string>", STRICT)
+    later_first = F.reverse(F.map_keys(members))
+    last_of_key = F.filter(
+        F.map_entries(members), lambda e, i: F.array_position(later_first, e["key"]) == F.size(later_first) - i
+    )
+    return F.when(is_json_object(s), F.to_json(F.map_from_entries(F.array_sort(last_of_key))))

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.functions.hashing import sha256_text
-from assaylake.functions.json import canonical_json_object, dedupe_items, property_items
-from assaylake.functions.text import bao_id, is_blank, normalize_id, stripped_or_null
+from assaylake.functions.json import canonical_json_object, dedupe_items, item_identity, property_items
+from assaylake.functions.text import bao_id, is_blank, normalize_id, strip, stripped_or_null
 from assaylake.operators.normalize import (
     normalize_relations,
     normalize_units,
@@ -19,6 +19,7 @@ from assaylake.operators.normalize import (
 )
 from assaylake.operators.versions import VERSION_ORDER, current_versions
 from assaylake.operators.vocabulary import ids_with_status
+from assaylake.plans.contracts import CHEMBL_ID
 from assaylake.sources.tables import read_table
 
 # Columns that identify one landed activity row (an activity id can be landed several times).
@@ -33,6 +34,8 @@ ID_COLUMNS = (
 )
 VALUE_COLUMNS = ("standard_value", "standard_upper_value", "upper_value", "lower_value")
 STANDARD_TYPE_DICTIONARY = "activity_standard_type"
+# Load ids are UUIDs.
+LOAD_ID = r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\z"
 
 
 def activities(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -147,6 +150,39 @@ def split_incomplete(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept, rejects
 
 
+def curation_verdict(df: DataFrame) -> DataFrame:
+    """Add ``step`` and ``reason``: why curation drops a row; both are NULL for rows that it keeps.
+
+    Step ``required_ids``: the assay or molecule id is missing or invalid, and the reason says which
+    ('assay', 'molecule' or 'both'). Step ``contract``: a value that curation leaves as it is breaks the
+    dataset's contract, and the reason lists the columns concerned.
+    """
+    missing = rejection_reason(normalize_id("assay_chembl_id"), normalize_id("molecule_chembl_id"))
+    broken = {
+        "activity_id": F.col("activity_id") < 1,
+        "load_meta_id": (strip("load_meta_id") != F.lit("")) & ~F.col("load_meta_id").rlike(LOAD_ID),
+        "parent_molecule_chembl_id": ~F.col("parent_molecule_chembl_id").rlike(CHEMBL_ID),
+        "pchembl_value": F.col("pchembl_value") < 0,
+    }
+    columns = F.concat_ws(",", *[F.when(is_broken, F.lit(c)) for c, is_broken in broken.items()])
+    return df.withColumns(
+        {
+            "step": F.when(missing.isNotNull(), "required_ids").when(columns != F.lit(""), "contract"),
+            "reason": F.coalesce(missing, F.when(columns != F.lit(""), columns)),
+        }
+    )
+
+
+def curation_rejects(judged: DataFrame) -> DataFrame:
+    """The rows that ``curation_verdict`` found a reason to drop, by their landed position."""
+    return judged.filter(F.col("step").isNotNull()).select(*ROW_KEY, "step", "reason")
+
+
+def curated_activity_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Activities that curation drops, with step and reason: every other one is in the curated dataset."""
+    return curation_rejects(curation_verdict(current_activities(spark, base_dir)))
+
+
 def reject_incomplete_activities(spark: SparkSession, base_dir: str) -> DataFrame:
     _, rejects = split_incomplete(activities(spark, base_dir))
     return rejects
@@ -265,12 +301,10 @@ def activity_property_items(spark: SparkSession, base_dir: str) -> DataFrame:
 def dedupe_activity_properties(spark: SparkSession, base_dir: str) -> DataFrame:
     """Items that do not repeat an earlier item of the same row; ``pos`` is the original position."""
     df = activities(spark, base_dir).select(*ROW_KEY, property_items("activity_properties").alias("items"))
-    keyed = df.select(*ROW_KEY, F.posexplode("items").alias("pos", "item"), "items")
-    first_pos = F.array_position(
-        F.transform("items", lambda x: F.struct(x.type, x.relation, x.units, x.value, x.text_value)),
-        F.struct(F.col("item.type"), F.col("item.relation"), F.col("item.units"), F.col("item.value"), F.col("item.text_value")),
-    )
-    return keyed.filter(first_pos == F.col("pos") + 1).select(*ROW_KEY, "pos", "item.*")
+    keys = F.transform("items", item_identity)
+    numbered = F.transform("items", lambda x, i: F.struct(i.alias("pos"), x.alias("item")))
+    firsts = F.filter(numbered, lambda n: F.array_position(keys, item_identity(n["item"])) == n["pos"] + 1)
+    return df.select(*ROW_KEY, F.inline(firsts)).select(*ROW_KEY, "pos", "item.*")
 
 
 def check_activity_properties(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaylake.functions.json import is_json_array, is_json_object
+from assaylake.functions.json import STRICT, is_json_array, is_json_object
 from assaylake.functions.numbers import at_least, integer_value, number_value
 from assaylake.functions.text import as_col, bao_id, collapse, escape_cell, strip, stripped_or_null, title_case
 from assaylake.operators.versions import first_per_key
 from assaylake.session import checkpointed
-from assaylake.sources.tables import read_table
+from assaylake.sources.tables import read_table, table_path
 
 ASSAY_KEY = ("assay_chembl_id", "fetched_at")
 ASSAY_TYPES = ("B", "F", "A", "T", "P", "U")
@@ -94,9 +94,10 @@ def attach_assay_classifications(spark: SparkSession, base_dir: str) -> DataFram
 def parameter_objects(c: str | Column) -> Column:
     """Elements of a JSON array of objects as JSON texts; NULL unless every element is an object."""
     s = strip(c)
-    elems = F.from_json(s, "array<string>")
-    all_objects = F.forall(elems, lambda e: F.coalesce(is_json_object(e), F.lit(False)))
-    return F.when(is_json_array(s) & all_objects, elems)
+    # Read as maps, an array with an element that is no object gives NULL.
+    maps = F.from_json(s, "array<map<string,string>>", STRICT)
+    all_objects = F.forall(maps, lambda m: m.isNotNull())
+    return F.when(is_json_array(s) & all_objects, F.from_json(s, "array<string>", STRICT))
 
 
 _PARAMETER_TYPE = (
@@ -155,7 +156,7 @@ def header_rows(c: str | Column) -> Column:
     objects.
     """
     objects = parameter_objects(c)
-    first_keys = F.json_object_keys(objects[0])
+    first_keys = F.array_distinct(F.json_object_keys(objects[0]))
     all_keys = F.flatten(F.transform(objects, lambda o: F.json_object_keys(o)))
     header = F.concat(first_keys, F.array_sort(F.array_except(all_keys, first_keys)))
     maps = F.transform(objects, lambda o: F.from_json(o, "map<string,string>"))
@@ -187,9 +188,18 @@ def _object_candidate(node: Column) -> Column:
 
 
 def _children(node: Column) -> Column:
-    """Member values of an object (in document order) or elements of an array, as JSON texts."""
-    members = F.map_values(F.from_json(node, "map<string,string>"))
-    elements = F.from_json(node, "array<string>")
+    """Member values of an object (in document order) or elements of an array, as JSON texts.
+
+    Those that are neither object nor array are NULL. A string may hold what looks like one, so the
+    parsed values tell, not the texts.
+    """
+
+    def containers(texts: Column, values: Column) -> Column:
+        inner = F.transform(values, lambda v: F.schema_of_variant(v).rlike("^(OBJECT|ARRAY)<"))
+        return F.coalesce(F.zip_with(texts, inner, lambda t, is_inner: F.when(is_inner, t)), texts)
+
+    members = containers(*(F.map_values(F.from_json(node, f"map<string,{t}>", STRICT)) for t in ("string", "variant")))
+    elements = containers(*(F.from_json(node, f"array<{t}>", STRICT) for t in ("string", "variant")))
     return F.when(is_json_object(node), members).when(is_json_array(node), elements)
 
 
@@ -273,4 +283,6 @@ def add_missing_fields(df: DataFrame, expected=EXPECTED_FIELDS, types: dict[str,
 
 
 def assay_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
-    return schema_drift(assays(spark, base_dir))
+    """Expected assay fields that no stored file has, or that are NULL throughout."""
+    # The files' own columns count here, not the declared ones.
+    return schema_drift(spark.read.option("mergeSchema", True).parquet(table_path(base_dir, "assay_raw")))

@@ -19,12 +19,14 @@ from assaylake.streaming.tables import SnapshotTable
 
 
 def landed_stream(spark: SparkSession, base_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """New files of one landed table under ``base_dir``, as a stream with the declared schema."""
+    """New files of one landed table, as a stream with the declared schema.
+
+    The table is a folder of part files, a single file, or several of either that start with its name.
+    """
     return (
         spark.readStream.schema(SCHEMAS[table])
-        .option("pathGlobFilter", f"{table}*.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(base_dir)
+        .parquet(f"{base_dir.rstrip('/')}/{table}*.parquet")
     )
 
 

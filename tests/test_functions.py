@@ -119,6 +119,27 @@ def test_property_items_shapes(spark):
     assert got[3:] == [[], [], []]
 
 
+def test_json_is_one_whole_value(spark):
+    texts = ['{"a":1}', ' {"a":1,"a":2} ', '{"a":1} junk', "{'a':1}", "[1] 2", "1,2", "1]", "", None]
+    assert one_column(spark, texts, js.is_json_object) == [True, True] + [False] * 7
+    assert one_column(spark, ["[1]", "[1] 2", "3", "null"], js.is_valid_json) == [True, False, True, True]
+    assert one_column(spark, texts[:4], js.canonical_params) == ['{"a":"1"}', '{"a":"2"}', None, None]
+    assert one_column(spark, ['{"b":1,"a":2} junk'], js.canonical_json_object) == [None]
+
+
+def test_texts_that_look_like_objects_stay_texts(spark):
+    texts = ["{'type':'x'}", '{"type":"x"} junk', '["{\\"type\\":\\"x\\"}", {"type":"y"}]', '[{"type":"x","type":"y"}, "z"]']
+    got = [[(i["type"], i["text_value"]) for i in row] for row in items_of(spark, texts)]
+    assert got[:3] == [[(None, texts[0])], [(None, texts[1])], [(None, '{"type":"x"}'), ("y", None)]]
+    assert len(got[3]) == 2
+    inner = '{"class_id":"BAO_0000190"}'
+    rows = [(1, json.dumps([{"name": inner}])), (2, json.dumps({"name": [{"id": "0000191"}]})), (3, inner + " junk"), (4, "[" * 70 + inner + "]" * 70)]
+    found = assay.class_ids_in_json(spark.createDataFrame(rows, "k int, v string"), ["k"], "v").collect()
+    assert {r.k: r.bao_ids for r in found} == {1: None, 2: "BAO_0000191", 3: None, 4: "BAO_0000190"}
+    for malformed in ("[{'a':1}]", '[{"a":1}] junk', '["{\\"a\\":1}"]', "[null]"):
+        assert one_column(spark, [malformed], assay.parameter_objects) == [None]
+
+
 def test_dedupe_items_ignores_result_flag(spark):
     text_ = json.dumps(
         [

@@ -9,12 +9,13 @@ import os
 import shutil
 
 import pandas as pd
+import pytest
 from compare import diff, spark_rows
 from pyspark.sql import functions as F
 
 from assaylake.operators.indexing import dense_index
 from assaylake.operators.versions import current_versions
-from assaylake.plans import activity, contracts, curate, extraction, publish
+from assaylake.plans import activity, assay, contracts, curate, extraction, publish
 from assaylake.sources.tables import SCHEMAS
 from assaylake.streaming import activity as streaming
 from assaylake.streaming import lineage as streaming_lineage
@@ -116,12 +117,65 @@ def test_curated_activities_conform_and_pass_their_contract(spark, small_dir):
     failures = contracts.failures(data, curate.ACTIVITY)
     assert failures.filter("severity = 'error'").count() == 0
     pdf = spark_rows(data)
-    raw = activity.activities(spark, small_dir)
-    kept, rejects = activity.split_incomplete(activity.reconcile_ids(current_versions(raw)))
-    assert len(pdf) == kept.count() and pdf.activity_id.is_unique
+    # Every landed activity is either curated or among the rejects.
+    landed = {r[0] for r in activity.activities(spark, small_dir).select("activity_id").distinct().collect()}
+    rejects = [r.activity_id for r in activity.curated_activity_rejects(spark, small_dir).collect()]
+    assert pdf.activity_id.is_unique and sorted([*pdf.activity_id, *rejects]) == sorted(landed)
     assert pdf.row_index.is_unique and pdf.hash_business_key.is_unique
 
 
+def test_curation_names_the_step_and_reason_of_each_reject(spark):
+    load = "0b0e0f3a-1c1d-4e5f-8a9b-0c1d2e3f4a5b"
+    # Made-up rows, most of them deliberately broken.
+    rows = [
+        (1, load, " chembl1 ", "CHEMBL2", None, 5.0),
+        (2, load, "x", "CHEMBL2", "bad", 5.0),
+        (3, None, "CHEMBL1", None, None, None),
+        (4, load, None, "", None, None),
+        (0, "not a load", "CHEMBL1", "CHEMBL2", "chembl3", -1.0),
+        (6, " ", "CHEMBL1", "CHEMBL2", "CHEMBL3", float("nan")),
+    ]
+    df = spark.createDataFrame(
+        rows, "activity_id bigint, load_meta_id string, assay_chembl_id string, molecule_chembl_id string, parent_molecule_chembl_id string, pchembl_value double"
+    ).withColumns({"page_no": F.lit(0), "item_pos": F.lit(0)})
+    got = {r.activity_id: (r.step, r.reason) for r in activity.curation_rejects(activity.curation_verdict(df)).collect()}
+    assert got == {
+        2: ("required_ids", "assay"),
+        3: ("required_ids", "molecule"),
+        4: ("required_ids", "both"),
+        0: ("contract", "activity_id,load_meta_id,parent_molecule_chembl_id,pchembl_value"),
+    }
+
+
+def test_nothing_is_published_that_breaks_its_contract(spark, tmp_out):
+    columns = (("activity_id", "bigint"), ("hash_row", "string"), ("standard_units", "string"))
+    contract = contracts.Contract("t", "1", columns, ("activity_id",), required=("activity_id",))
+
+    def publish_ids(*ids):
+        df = spark.createDataFrame([(i, "h", "nM") for i in ids], contract.ddl)
+        return publish.publish_bundle(df, tmp_out, "t", ["activity_id"], "activity_id", dt.date(2025, 1, 1), contract=contract, rejects=df.limit(1))
+
+    made = publish_ids(1, 2, 3)
+    assert spark.read.option("header", True).csv(made["artifacts"]["rejects"]).count() == 1
+    with pytest.raises(contracts.ContractViolation):
+        publish_ids(1, 1)
+    assert publish.read_bundle(spark, made["path"]).count() == 3
+
+
+def test_streams_read_tables_that_are_folders(spark, small_dir, tmp_out):
+    activity.activities(spark, small_dir).repartition(2).write.parquet(f"{tmp_out}/in/activity_raw.parquet")
+    streaming.run_to_end(streaming.start_reject_quarantine(spark, f"{tmp_out}/in", f"{tmp_out}/out"))
+    got = spark.read.parquet(f"{tmp_out}/out/quarantine").count()
+    assert got == activity.reject_incomplete_activities(spark, small_dir).count() > 0
+
+
+def test_schema_drift_tells_absent_from_empty(spark, small_dir, tmp_out):
+    stored = spark.read.parquet(f"{small_dir}/assay_raw.parquet").drop("curation_level").withColumn("assay_group", F.lit(None).cast("string"))
+    stored.write.parquet(f"{tmp_out}/assay_raw.parquet")
+    states = {r.field: r.state for r in assay.assay_schema_drift(spark, tmp_out).collect()}
+    assert (states["curation_level"], states["assay_group"]) == ("absent", "all_null")
+
+
 def test_contract_failures_are_collected_not_raised(spark):
     # Made-up rows with deliberately broken identifiers, relations and a repeated key.
     df = spark.createDataFrame(
