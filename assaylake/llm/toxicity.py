@@ -27,6 +27,8 @@ _GAP_SIGNS = "._-*"
 PREFIXES = (4, 5, 6)
 #: Uses' worth of doubt that evidence must outweigh, and the most words and prefixes that a model keeps.
 DOUBT, MOST_KEYS = 6, 200_000
+#: Labelled documents that a model is learned from at most.
+MOST_LABELS = 200_000
 _KEY_BITS = 44
 
 
@@ -273,7 +275,7 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of the whole ``documents`` table, learned from the labels of four fifths of it."""
     docs, labels = (spark.read.parquet(f"{base_dir}/{t}.parquet") for t in ("documents", "labels"))
-    model = fit_toxicity_model(docs, stored(training_texts(docs, labels, "toxic"), "labelled_texts"))
+    model = fit_toxicity_model(docs, stored(training_texts(docs, labels, "toxic", most_rows=MOST_LABELS), "labelled_texts"))
     return toxicity_scores(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

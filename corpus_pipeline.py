@@ -13,7 +13,7 @@ from assaylake.llm.lines import without_repeated_lines
 from assaylake.llm.near_duplicates import near_duplicate_groups
 from assaylake.llm.packing import pack_documents
 from assaylake.llm.storage import stored
-from assaylake.llm.toxicity import fit_toxicity_model, toxicity_scores
+from assaylake.llm.toxicity import MOST_LABELS, fit_toxicity_model, toxicity_scores
 
 
 def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that score as toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    model = fit_toxicity_model(docs, stored(training_texts(docs, labels, "toxic"), "labelled_texts"))
+    model = fit_toxicity_model(docs, stored(training_texts(docs, labels, "toxic", most_rows=MOST_LABELS), "labelled_texts"))
     return _only(docs, toxicity_scores(docs, model).where("score < 0.5").select("doc_id"))
 
 

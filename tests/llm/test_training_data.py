@@ -168,6 +168,7 @@ def test_toxicity_reads_disguised_words(spark, labelled, docs):
     got = by_id(toxicity.toxicity_scores(spark.createDataFrame(list(enumerate(new)), "doc_id long, text string"), model))
     assert [got[i].score >= 0.5 for i in range(6)] == [True, True, True, False, False, False]
     assert toxicity.toxicity_scores(docs, model).count() == len(TEXTS)
+    assert training_texts(texts, labels, "toxic", most_rows=50).count() == 50
 
 
 def test_quality_is_learned_from_held_in_labels(spark, labelled, docs):
