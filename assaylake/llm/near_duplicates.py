@@ -18,8 +18,8 @@ from assaylake.llm.words import mixed, shingles, slices, words_of
 ORDERS, DEPTH = 16, 8
 #: Neighbours in an order are candidates from this many equal leading values on.
 LEAST_DEPTH = 4
-#: How many following rows of an order each document is compared with; more orders serve better than more rows.
-REACH = 1
+#: How many following rows of an order each document is compared with once the dense groups are linked.
+REACH = 32
 #: Standard deviations of the signature's estimate that a pair may lie below the threshold.
 SLACK = 4.5
 
@@ -65,55 +65,125 @@ def shingle_signatures(docs: DataFrame, words_per_shingle: int = 5) -> DataFrame
     )
 
 
-def forest_candidates(signatures: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of ids that stand close together in one of the forest's sorted orders.
+def crowded(signatures: DataFrame) -> DataFrame:
+    """Rows of ``id`` and ``signature`` that share LEAST_DEPTH leading values with another in one of the orders.
 
-    ``signatures`` has ``id`` and ``signature``. Each order is range-partitioned and sorted, so a
-    region of any density spreads over tasks. Within it a document meets the rows that follow it:
-    where many documents agree, the nearest share long prefixes, elsewhere shorter ones down to
-    LEAST_DEPTH values. Pairs parted by the end of a partition meet in other orders.
+    No other row can be part of a candidate pair. Each order is range-partitioned and sorted, so a region of any
+    density spreads over tasks; the ends of a partition are kept, as their neighbours may be in the next one.
     """
     width = 2 * DEPTH
-    orders = signatures.select(
+    leads = signatures.select(
         "id",
         F.explode(
-            F.array(*(F.struct(F.lit(k).alias("tree"), F.substring("signature", k * width + 1, width).alias("prefix")) for k in range(ORDERS)))
+            F.array(*(F.struct(F.lit(k).alias("tree"), F.substring("signature", k * width + 1, 2 * LEAST_DEPTH).alias("lead")) for k in range(ORDERS)))
         ).alias("at"),
-    ).select("at.tree", "at.prefix", "id")
-    keys = ["tree", "prefix", "id"]
+    ).select("at.tree", "at.lead", "id")
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tree, ids = batch.column("tree").to_numpy(), batch.column("id").to_numpy()
+            lead = np.frombuffer(b"".join(batch.column("lead").to_pylist()), np.uint64)
+            same = np.concatenate([[True], (tree[1:] == tree[:-1]) & (lead[1:] == lead[:-1]), [True]])[: len(ids) + 1]
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(ids[same[:-1] | same[1:]]))], names=["id"])
+
+    keys = ["tree", "lead", "id"]
+    ids = leads.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(shared, "id long").distinct()
+    return signatures.join(ids, "id", "left_semi")
+
+
+def forest_candidates(members: DataFrame, reach: int, alike: int, related: int) -> DataFrame:
+    """Pairs ``a < b`` from different components that stand close together in one of the forest's sorted orders.
+
+    ``members`` has ``id``, ``signature``, ``component`` and ``hub``. Order k sorts by the signature from its k-th
+    part on, so documents that agree in one part are told apart by the next ones. A document meets ``reach`` rows
+    before and after it, and as many with each run of one component reduced to its ends, so that a large group
+    doesn't part others. Signatures are compared on the spot: ``shared`` counts the equal values of a pair with
+    ``alike`` or more. With ``related`` or more, each is also paired with the other's hub, and ``shared`` is null.
+    """
+    width = 2 * DEPTH
+    turned = [
+        F.struct(F.lit(k).alias("tree"), F.concat(F.expr(f"substring(signature, {k * width + 1})"), F.substring("signature", 1, k * width)).alias("sign"))
+        for k in range(ORDERS)
+    ]
+    rows = members.select("id", "component", "hub", F.explode(F.array(*turned)).alias("at")).select("at.tree", "at.sign", "id", "component", "hub")
+    keys = ["tree", "sign", "id"]
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, prefix, ids = np.zeros(0, np.int32), np.zeros((0, DEPTH), np.uint16), np.zeros(0, np.int64)
+        # Columns of `at`: tree, id, component, hub.
+        at, sign = np.zeros((0, 4), np.int64), np.zeros((0, ORDERS * DEPTH), np.uint16)
         for batch in batches:
-            kept = len(ids)
-            tree = np.concatenate([tree, batch.column("tree").to_numpy()])
-            ids = np.concatenate([ids, batch.column("id").to_numpy()])
-            new = b"".join(batch.column("prefix").to_pylist())
-            prefix = np.concatenate([prefix, np.frombuffer(new, np.uint16).reshape(-1, DEPTH)])
-            pairs = []
-            for step in range(1, REACH + 1):
-                later = np.arange(max(kept, step), len(ids))
-                same = (prefix[later, :LEAST_DEPTH] == prefix[later - step, :LEAST_DEPTH]).all(1) & (tree[later] == tree[later - step])
-                pairs.append(np.sort(np.stack([ids[later[same]], ids[later[same] - step]], 1), axis=1))
-            found = np.unique(np.concatenate(pairs), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
-            tree, prefix, ids = tree[-REACH:], prefix[-REACH:], ids[-REACH:]
-
-    return orders.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(neighbours, "a long, b long").distinct()
-
-
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int, words_per_shingle: int) -> DataFrame:
-    """Pairs whose full shingle sets share at least ``percent`` of their union."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+            kept = len(at)
+            at = np.concatenate([at, np.stack([batch.column(c).to_numpy() for c in ("tree", "id", "component", "hub")], 1)])
+            sign = np.concatenate([sign, np.frombuffer(b"".join(batch.column("sign").to_pylist()), np.uint16).reshape(-1, ORDERS * DEPTH)])
+            differs = np.concatenate([[True], (at[1:, [0, 2]] != at[:-1, [0, 2]]).any(1), [True]])
+            every, ends = np.arange(len(at)), np.flatnonzero(differs[:-1] | differs[1:])
+            found = [np.zeros((0, 3), np.int64)]
+            for line in (every, ends) if len(ends) < len(at) else (every,):
+                for step in range(1, reach + 1):
+                    later, earlier = line[step:], line[:-step]
+                    new = later >= kept
+                    later, earlier = later[new], earlier[new]
+                    near = (at[later, 0] == at[earlier, 0]) & (sign[later, :LEAST_DEPTH] == sign[earlier, :LEAST_DEPTH]).all(1)
+                    if not near.any():
+                        break
+                    near &= at[later, 2] != at[earlier, 2]
+                    later, earlier = later[near], earlier[near]
+                    shared = (sign[later] == sign[earlier]).sum(1)
+                    direct = shared >= alike
+                    found.append(np.stack([at[later, 1], at[earlier, 1], shared], 1)[direct])
+                    for x, y in ((later, earlier), (earlier, later)):
+                        by_hub = (shared >= related) & (at[y, 3] != at[y, 1])
+                        found.append(np.stack([at[x, 1], at[y, 3], np.full(len(x), -1)], 1)[by_hub])
+            pairs = np.concatenate(found)
+            pairs = np.unique(np.concatenate([np.sort(pairs[:, :2], axis=1), pairs[:, 2:]], 1), axis=0)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(pairs[:, 2], mask=pairs[:, 2] < 0)], names=["a", "b", "shared"]
+            )
+            carried = np.union1d(every[-reach:], ends[-reach:])
+            at, sign = at[carried], sign[carried]
+
+    found = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(neighbours, "a long, b long, shared long")
+    return found.groupBy("a", "b").agg(F.max("shared").alias("shared"))
+
 
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_signatures(pairs: DataFrame, members: DataFrame, alike: int) -> DataFrame:
+    """Pairs whose signatures have ``alike`` or more equal values, with their number as ``shared``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (
+                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, ORDERS * DEPTH) for c in ("sign_a", "sign_b")
+            )
+            shared = (left == right).sum(1)
+            full = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(shared, pa.int64())], names=["a", "b", "shared"])
+            yield full.filter(pa.array(shared >= alike))
+
+    return (
+        pairs.select("a", "b")
+        .join(members.select(F.col("id").alias("a"), F.col("signature").alias("sign_a")), "a")
+        .join(members.select(F.col("id").alias("b"), F.col("signature").alias("sign_b")), "b")
+        .mapInArrow(run, "a long, b long, shared long")
+    )
+
+
+def _full_sets(docs: DataFrame, wanted: DataFrame, words_per_shingle: int) -> DataFrame:
+    """The whole shingle sets of the documents whose ``id`` is in ``wanted``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, sets in _shingle_sets(batch.column("text"), words_per_shingle):
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, len(sets)), pa.array([s.tobytes() for s in sets], pa.binary())],
-                    names=["doc_id", "shingles"],
+                    [batch.column("id").slice(first, len(sets)), pa.array([s.tobytes() for s in sets], pa.binary())],
+                    names=["id", "shingles"],
                 )
 
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    return texts.join(wanted.select("id"), "id", "left_semi").mapInArrow(run, "id long, shingles binary")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose full shingle sets share at least ``percent`` of their union."""
+
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -123,39 +193,62 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int, words_per_shingl
                 keep.append(100 * common >= percent * (len(left) + len(right) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sets = stored(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        .join(wanted, "doc_id", "left_semi")
-        .mapInArrow(full_sets, "doc_id long, shingles binary"),
-        "shingle_sets",
-    )
     return (
-        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("shingles_a")), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("shingles_b")), "b")
+        pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("shingles_a")), "a")
+        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("shingles_b")), "b")
         .mapInArrow(linked, "a long, b long")
     )
 
 
-def _central_pairs(likely: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of a document with the most linked member of a group that it nearly joined.
+def _most_alike(pairs: DataFrame, parts: int) -> DataFrame:
+    """For each document the pair with the most shared values in each of ``parts`` random parts of its partners."""
+    ends = pairs.select("a", "b", "shared", F.explode(F.array("a", "b")).alias("id"))
+    part = F.pmod(F.xxhash64(F.when(F.col("id") == F.col("a"), F.col("b")).otherwise(F.col("a"))), F.lit(parts)).alias("part")
+    best = F.max_by(F.struct("a", "b"), F.struct("shared", F.xxhash64("a", "b"))).alias("pair")
+    return ends.groupBy("id", part).agg(best).select("pair.*").distinct()
+
+
+def _hubs(links: DataFrame) -> DataFrame:
+    """For each linked ``id`` the document with the most links among itself and those it is linked to, as ``hub``."""
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    degree = both.groupBy(F.col("a").alias("b")).agg(F.count("*").alias("degree"))
+    around = both.unionByName(degree.select(F.col("b").alias("a"), "b"))
+    return around.join(degree, "b").groupBy(F.col("a").alias("id")).agg(F.max_by("b", F.struct("degree", "b")).alias("hub"))
+
+
+def _linked_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``id`` and ``component`` of all members that are linked to another.
 
-    Copies edited in different places can all match their original and not each other. Such a copy
-    may only have met other copies, but their group's most linked member tends to be the original.
+    Each round looks for pairs between the components found so far and confirms each document's most promising
+    ones; the next looks further and confirms more, until no pair is left that wasn't tried. So a dense group is
+    linked by few comparisons, and none is given up. Copies edited in different places can all match their
+    original and not each other: such a copy also tries the hubs of the copies that it meets. Overlap obeys the
+    triangle inequality, so two that match the same original by a share s overlap by 2s - 1 or more.
     """
-    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").count()
-    centre = groups.join(degree, "id").groupBy("component").agg(F.max_by("id", F.struct("count", "id")).alias("centre"))
-    member = groups.join(centre, "component").select("id", "component", "centre")
-    open_pairs = (
-        likely.join(member.toDF("a", "component_a", "centre_a"), "a", "left")
-        .join(member.toDF("b", "component_b", "centre_b"), "b", "left")
-        .where("not component_a <=> component_b")
-    )
-    return (
-        open_pairs.select(F.explode(F.array(F.struct("a", F.col("centre_b").alias("b")), F.struct(F.col("b").alias("a"), F.col("centre_a").alias("b")))).alias("p"))
-        .where("p.b is not null")
-        .select(F.least("p.a", "p.b").alias("a"), F.greatest("p.a", "p.b").alias("b"))
-        .distinct()
-    )
+
+    def least(share: float) -> int:
+        values = ORDERS * DEPTH
+        return int(values * (share - SLACK * (max(share, 0) * (1 - share) / values) ** 0.5))
+
+    alike, related = least(percent / 100), least(max(2 * percent / 100 - 1, 0))
+    none = members.sparkSession.createDataFrame([], "a long, b long")
+    links, tried, groups, width = none, none, none.toDF("id", "component"), 2
+    while True:
+        known = members.join(groups, "id", "left").join(_hubs(links), "id", "left")
+        known = known.select("id", "signature", F.coalesce("component", "id").alias("component"), F.coalesce("hub", "id").alias("hub"))
+        near = stored(forest_candidates(known, min(width, REACH), alike, related).join(tried, ["a", "b"], "left_anti"), "near_pairs")
+        by_hub = _with_signatures(near.where("shared is null"), members, alike)
+        likely = stored(near.where("shared is not null").unionByName(by_hub), "likely_pairs")
+        chosen = stored(_most_alike(likely, width), "chosen_pairs")
+        new = stored(_confirmed(chosen, sets, percent), "set_links")
+        if not new.isEmpty():
+            tried, links = tried.unionByName(chosen), links.unionByName(new)
+            groups = connected_components(groups.toDF("a", "b").unionByName(new))
+        elif width >= REACH and chosen.count() == likely.count():
+            return groups
+        else:
+            tried = tried.unionByName(chosen)
+        width *= 16
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 85, words_per_shingle: int = 5) -> DataFrame:
@@ -172,27 +265,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, words_per_shingle:
     classes = stored(
         signed.where("n_shingles > 0").groupBy("set_key", "signature").agg(F.min("doc_id").alias("id")), "set_classes"
     )
-    candidates = forest_candidates(classes.select("id", "signature"))
-    share = percent / 100
-    least = int(ORDERS * DEPTH * (share - SLACK * (share * (1 - share) / (ORDERS * DEPTH)) ** 0.5))
-
-    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, ORDERS * DEPTH) for c in ("sign_a", "sign_b")
-            )
-            yield batch.select(["a", "b"]).filter(pa.array((left == right).sum(1) >= least))
-
-    likely = stored(
-        candidates.join(classes.select(F.col("id").alias("a"), F.col("signature").alias("sign_a")), "a")
-        .join(classes.select(F.col("id").alias("b"), F.col("signature").alias("sign_b")), "b")
-        .mapInArrow(alike, "a long, b long"),
-        "likely_pairs",
-    )
-    links = stored(_confirmed(likely, docs, percent, words_per_shingle), "set_links")
-    groups = connected_components(links)
-    links = links.unionByName(_confirmed(_central_pairs(likely, links, groups), docs, percent, words_per_shingle))
-    groups = connected_components(links)
+    members = stored(crowded(classes.select("id", "signature")), "set_members")
+    groups = _linked_groups(members, stored(_full_sets(docs, members, words_per_shingle), "shingle_sets"), percent)
     found = classes.join(groups, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
     return (
         signed.join(found, "set_key", "left")

@@ -48,6 +48,21 @@ def test_near_duplicates_match_full_set_overlap(docs, no_docs):
     assert near_duplicates.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_copies_edited_in_different_places_join_their_original(spark):
+    # Made up: copies that each match their original by 85 percent or more and hardly ever each other.
+    rng = np.random.default_rng(3)
+    original = [f"term{i}" for i in range(400)]
+    texts = []
+    for i in range(1500):
+        copy = list(original)
+        for place in rng.choice(80, 6, replace=False) * 5:
+            copy[place] = f"edit{i}x{place}"
+        texts.append(" ".join(copy))
+    texts.insert(700, " ".join(original))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates.near_duplicate_groups(df, 85).collect()} == {0}
+
+
 def test_embedding_links_match_all_pairs(spark):
     rng = np.random.default_rng(5)
     centre = rng.standard_normal((6, 16))
