@@ -1,4 +1,4 @@
-"""Benchmark passages in training texts, found by embedding edit distance into Hamming distance."""
+"""Benchmark passages in training texts, found by the pieces that edits leave whole."""
 
 from __future__ import annotations
 
@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 from assaylake.llm.words import ALPHANUMERIC, Words, mixed, slices, words_of
 
-#: Random walks, each sampled at SAMPLES of its first STEPS steps. Two texts that differ in one word of ten
-#: agree on a sample of one walk about half the time.
-WALKS, STEPS, SAMPLES = 20, 20, 3
 #: Passages with fewer words say too little to be told from chance.
 LEAST_WORDS = 5
 #: Text that is looked through at a time.
@@ -21,35 +18,23 @@ TEXT_BYTES = 1 << 20
 #: Benchmark text that one pass over the documents looks for.
 BLOCK_BYTES = 16 << 20
 
-_rng = np.random.default_rng(11)
-_TURNS = _rng.integers(0, 1 << 63, (WALKS, STEPS), np.uint64) * np.uint64(2) + np.uint64(1)
-_SAMPLED = np.array([np.sort(_rng.choice(STEPS, SAMPLES, replace=False)) for _ in range(WALKS)])
 
+def passage_place(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int, int]:
+    """Fewest words to put in, leave out or change to turn ``item`` into a part of ``text``, its first word and length.
 
-def walk_keys(hashes: np.ndarray, start: np.ndarray, length: np.ndarray, size: np.ndarray, walk: int) -> np.ndarray:
-    """Sampled steps of one random walk over each run of words, as one hash with the window size.
-
-    The walk (Chakraborty, Goldenberg, Koucky) writes the word it stands on and then moves on or stays, as a
-    random function of step and word says. After an insertion or deletion two walks soon fall into step
-    again, so few written words differ. Beyond the end it writes nothing.
+    Of equally good places it gives the last and shortest. Beyond ``most`` edits only their number counts.
     """
-    place, key = start.copy(), size.astype(np.uint64)
-    end, last = start + length, len(hashes) - 1
-    for step in range(int(_SAMPLED[walk][-1]) + 1):
-        word = np.where(place < end, hashes[np.minimum(place, last)], np.uint64(0))
-        if step in _SAMPLED[walk]:
-            key = mixed(key + word)
-        place += (mixed(word ^ _TURNS[walk, step]) >> np.uint64(63)).astype(np.int64)
-    return key
-
+    edits, back = _edits(item[::-1], text[::-1], most, np.zeros(len(text) + 1, np.int64))
+    first = len(text) - back
+    if edits > most:
+        return edits, first, 0
+    rest = text[first : first + len(item) + most]
+    return edits, first, _edits(item, rest, most, np.arange(len(rest) + 1))[1]
 
-def passage_edits(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int]:
-    """Fewest words to put in, leave out or change to turn ``item`` into a beginning of ``text``, and its length.
 
-    ``text`` need not reach further than ``most`` words beyond the length of ``item``.
-    """
+def _edits(item: np.ndarray, text: np.ndarray, most: int, row: np.ndarray) -> tuple[int, int]:
+    """Fewest edits and the end of the part of ``text``; ``row`` has the cost of beginning at each word."""
     steps = np.arange(len(text) + 1)
-    row = steps.copy()
     for i, word in enumerate(item, 1):
         new = np.empty_like(row)
         new[0] = i
@@ -57,8 +42,16 @@ def passage_edits(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, i
         row = np.minimum.accumulate(new - steps) + steps
         if row.min() > most:
             break
-    length = int(row.argmin())
-    return int(row[length]), length
+    end = int(row.argmin())
+    return int(row[end]), end
+
+
+def _run_keys(hashes: np.ndarray, n: int) -> np.ndarray:
+    """One hash for each run of ``n`` words."""
+    keys = np.full(max(len(hashes) - n + 1, 0), n, np.uint64)
+    for k in range(n):
+        keys = mixed(keys + hashes[k : k + len(keys)])
+    return keys
 
 
 def _triple_slots(hashes: np.ndarray) -> np.ndarray:
@@ -67,59 +60,59 @@ def _triple_slots(hashes: np.ndarray) -> np.ndarray:
 
 
 class PassageIndex:
-    """Benchmark passages by window size, with their walk keys."""
+    """Benchmark passages, each cut into one piece more than it may have edits: one piece at least stays whole."""
 
     def __init__(self, ids: list[int], texts: pa.Array, edit_share: float) -> None:
         words = words_of(texts, ALPHANUMERIC)
         cuts = words.bounds()
         self.items = [(i, words.hash[a:b]) for i, a, b in zip(ids, cuts[:-1], cuts[1:]) if b - a >= LEAST_WORDS]
-        self.edit_share = edit_share
         self.seen = np.zeros(1 << 20, bool)
         for _, item in self.items:
             self.seen[_triple_slots(item)] = True
-        # Windows are as long as the shortest passage of a size class, whose sizes differ by a tenth.
-        sizes = np.array([len(w) for _, w in self.items], np.int64)
-        classes = np.floor(np.log(np.maximum(sizes, 1)) / np.log(1.1)).astype(int)
-        self.windows: list[tuple[int, int]] = []
-        flat, sizes_used, members_used = [np.zeros(0, np.uint64)], [], []
-        for c in np.unique(classes):
-            members = np.flatnonzero(classes == c)
-            size = int(sizes[members].min())
-            self.windows.append((size, int(sizes[members].max() * edit_share)))
-            flat += [self.items[m][1][:size] for m in members]
-            sizes_used += [size] * len(members)
-            members_used += members.tolist()
-        size = np.array(sizes_used, np.int64)
-        start = np.cumsum(size) - size
-        self.tables = []
-        for walk in range(WALKS):
-            keys = walk_keys(np.concatenate(flat), start, size, size, walk)
+        self.sizes = np.array([len(w) for _, w in self.items], np.int64)
+        self.most = (self.sizes * edit_share).astype(np.int64)
+        flat = np.concatenate([np.zeros(0, np.uint64), *(w for _, w in self.items)])
+        begin = np.cumsum(self.sizes) - self.sizes
+        lengths = np.maximum(self.sizes // (self.most + 1), 1)
+        #: By length of the pieces: their sorted keys, which key ends may occur, passage numbers and places in the passage.
+        self.pieces: list[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
+        for length in np.unique(lengths).tolist():
+            members = np.flatnonzero(lengths == length)
+            count = np.minimum(self.most[members] + 1, self.sizes[members] // length)
+            member = np.repeat(members, count)
+            offset = (np.arange(len(member)) - np.repeat(np.cumsum(count) - count, count)) * length
+            keys = _run_keys(flat, length)[begin[member] + offset]
             order = np.argsort(keys, kind="stable")
-            self.tables.append((keys[order], np.array(members_used, np.int64)[order]))
+            ends = np.zeros(1 << 22, bool)
+            ends[keys & np.uint64(len(ends) - 1)] = True
+            self.pieces.append((length, keys[order], ends, member[order], offset[order]))
 
     def candidates(self, words: Words) -> np.ndarray:
-        """Pairs of passage number and first word where a walk agrees."""
+        """Text number, passage number, and begin and end of the words in which the passage may stand."""
         known = self.seen[_triple_slots(words.hash)]
         total = np.concatenate([[0], np.cumsum(known), np.full(2, known.sum())])
-        doc_end = words.bounds()[1:][words.text]
-        begin = np.arange(len(words.hash))
-        starts, sizes = [], []
-        for size, most in self.windows:
-            # An edit changes three word triples at most, so a window worth walking over holds many of the benchmark's.
-            end = np.minimum(begin + size, doc_end)
-            start = begin[total[np.maximum(end - 2, begin)] - total[begin] >= max(size - 2 - 3 * most, 1)]
-            starts.append(start)
-            sizes.append(np.full(len(start), size))
-        start, size = np.concatenate(starts), np.concatenate(sizes)
-        pairs = [np.zeros((0, 2), np.int64)]
-        for walk, (keys, members) in enumerate(self.tables if len(start) else ()):
-            own = walk_keys(words.hash, start, np.minimum(size, doc_end[start] - start), size, walk)
-            low, high = np.searchsorted(keys, own, "left"), np.searchsorted(keys, own, "right")
+        bounds = words.bounds()
+        found = [np.zeros((0, 4), np.int64)]
+        for length, keys, ends, members, offsets in self.pieces:
+            own = _run_keys(words.hash, length)
+            at = np.flatnonzero(ends[own & np.uint64(len(ends) - 1)] & (words.text[: len(own)] == words.text[length - 1 :]))
+            low, high = np.searchsorted(keys, own[at], "left"), np.searchsorted(keys, own[at], "right")
             count = high - low
-            hit = np.repeat(np.arange(len(own)), count)
-            inner = np.arange(len(hit)) - np.repeat(np.cumsum(count) - count, count)
-            pairs.append(np.stack([members[low[hit] + inner], start[hit]], 1))
-        return np.unique(np.concatenate(pairs), axis=0)
+            hit = np.repeat(np.arange(len(at)), count)
+            piece = low[hit] + np.arange(len(hit)) - np.repeat(np.cumsum(count) - count, count)
+            member, start = members[piece], at[hit] - offsets[piece]
+            size, most, text = self.sizes[member], self.most[member], words.text[at[hit]]
+            begin, end = np.maximum(start - most, bounds[text]), np.minimum(start + size + most, bounds[text + 1])
+            # An edit changes three word triples at most, so a place worth comparing holds many of the benchmark's.
+            near = total[np.maximum(end - 2, begin)] - total[begin] >= np.maximum(size - 2 - 3 * most, 1)
+            found.append(np.stack([text, member, begin, end], 1)[near])
+        places = np.unique(np.concatenate(found), axis=0)
+        if not len(places):
+            return places
+        # Places of one passage that begin within its edits of each other are looked through as one.
+        apart = (places[1:, :2] != places[:-1, :2]).any(1) | (places[1:, 2] - places[:-1, 2] > self.most[places[1:, 1]])
+        first = np.flatnonzero(np.concatenate([[True], apart]))
+        return np.concatenate([places[first, :3], np.maximum.reduceat(places[:, 3], first)[:, None]], 1)
 
     def found(self, words: Words) -> Iterator[tuple[int, int, int, int, int]]:
         """The best place of each passage in each text: text number, passage id, first word, words, edits."""
@@ -127,21 +120,12 @@ class PassageIndex:
             return
         bounds = words.bounds()
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        rest = []
-        for member, start in self.candidates(words).tolist():
-            text, item = int(words.text[start]), self.items[member][1]
-            if start + len(item) <= bounds[text + 1] and (words.hash[start : start + len(item)] == item).all():
-                best.setdefault((text, member), (0, start - int(bounds[text]), len(item)))
-            else:
-                rest.append((text, member, start))
-        for text, member, start in rest:
-            item = self.items[member][1]
-            most = int(len(item) * self.edit_share)
-            least = best.get((text, member), (most + 1, 0, 0))[0]
+        for text, member, begin, end in self.candidates(words).tolist():
+            least = best.get((text, member), (int(self.most[member]) + 1, 0, 0))[0]
             if least:
-                edits, length = passage_edits(item, words.hash[start : min(start + len(item) + most, bounds[text + 1])], least - 1)
+                edits, first, length = passage_place(self.items[member][1], words.hash[begin:end], least - 1)
                 if edits < least:
-                    best[text, member] = (edits, start - int(bounds[text]), length)
+                    best[text, member] = (edits, begin + first - int(bounds[text]), length)
         for (text, member), (edits, first, length) in best.items():
             yield text, self.items[member][0], first, length, edits
 

@@ -143,6 +143,21 @@ def test_benchmark_passages_within_the_edits_allowed(spark, docs, no_docs):
     assert benchmark_leaks.benchmark_passages(docs, bench.where("false")).count() == 0
 
 
+def test_benchmark_passages_with_all_edits_in_one_place(spark):
+    # Made-up passages of several lengths, each quoted with a fifth of its words left out or changed in one place.
+    items, texts, edits = [], [], []
+    for n in (10, 59, 100, 400):
+        item, most = [f"p{n}x{i}" for i in range(n)], n // 5
+        items.append((n, " ".join(item)))
+        for at in (0, (n - most) // 2, n - most):
+            for put in ([], [f"new{i}" for i in range(most)]):
+                texts.append(" ".join(["before"] * 30 + item[:at] + put + item[at + most :] + ["after"] * 30))
+                edits.append((n, most))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(benchmark_leaks.benchmark_passages(df, spark.createDataFrame(items, "item_id long, text string")))
+    assert {i: (r.item_id, r.edits) for i, r in got.items()} == dict(enumerate(edits))
+
+
 def test_archives_round_trip_across_splits(spark, tmp_path):
     payloads = [None, b"", b"small", b"small", b"a" * 300, b"a" * 300, os.urandom(5000) + b"\x1f\x8b\x08" * 50, "é\r\n\r\n".encode() * 40]
     df = spark.createDataFrame([(i, f"http://x/ {i}", p) for i, p in enumerate(payloads)], "id long, url string, payload binary").repartition(2)
