@@ -13,6 +13,8 @@ from assaylake.llm.words import ALPHANUMERIC, Words, mixed, slices, words_of
 
 #: Passages with fewer words say too little to be told from chance.
 LEAST_WORDS = 5
+#: Passages with fewer words have so few word triples that their words are looked for one by one.
+SHORT = 10
 #: Text that is looked through at a time.
 TEXT_BYTES = 1 << 20
 #: Benchmark text that one pass over the documents looks for.
@@ -71,8 +73,8 @@ class PassageIndex:
             self.seen[_triple_slots(item)] = True
         self.sizes = np.array([len(w) for _, w in self.items], np.int64)
         self.most = (self.sizes * edit_share).astype(np.int64)
-        flat = np.concatenate([np.zeros(0, np.uint64), *(w for _, w in self.items)])
-        begin = np.cumsum(self.sizes) - self.sizes
+        self.flat = np.concatenate([np.zeros(0, np.uint64), *(w for _, w in self.items)])
+        self.begin = np.cumsum(self.sizes) - self.sizes
         lengths = np.maximum(self.sizes // (self.most + 1), 1)
         #: By length of the pieces: their sorted keys, which key ends may occur, passage numbers and places in the passage.
         self.pieces: list[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
@@ -81,12 +83,25 @@ class PassageIndex:
             count = np.minimum(self.most[members] + 1, self.sizes[members] // length)
             member = np.repeat(members, count)
             offset = (np.arange(len(member)) - np.repeat(np.cumsum(count) - count, count)) * length
-            keys = _run_keys(flat, length)[begin[member] + offset]
+            keys = _run_keys(self.flat, length)[self.begin[member] + offset]
             order = np.argsort(keys, kind="stable")
             ends = np.zeros(1 << 22, bool)
             ends[keys & np.uint64(len(ends) - 1)] = True
             self.pieces.append((length, keys[order], ends, member[order], offset[order]))
 
+    def _holds_words(self, hashes: np.ndarray, member: np.ndarray, start: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Whether all words of a passage but those that may be edited stand near their places from ``start`` on."""
+        size, most = self.sizes[member], self.most[member]
+        held, widest = np.zeros(len(member), np.int64), int(most.max(initial=0))
+        for i in range(int(size.max(initial=0))):
+            word = self.flat[self.begin[member] + np.minimum(i, size - 1)]
+            here = np.zeros(len(member), bool)
+            for place in range(i - widest, i + widest + 1):
+                at = start + place
+                here |= (at >= begin) & (at < end) & (hashes[np.clip(at, 0, len(hashes) - 1)] == word)
+            held += here & (i < size)
+        return held >= size - most
+
     def candidates(self, words: Words) -> np.ndarray:
         """Text number, passage number, and begin and end of the words in which the passage may stand."""
         known = self.seen[_triple_slots(words.hash)]
@@ -104,7 +119,9 @@ class PassageIndex:
             size, most, text = self.sizes[member], self.most[member], words.text[at[hit]]
             begin, end = np.maximum(start - most, bounds[text]), np.minimum(start + size + most, bounds[text + 1])
             # An edit changes three word triples at most, so a place worth comparing holds many of the benchmark's.
-            near = total[np.maximum(end - 2, begin)] - total[begin] >= np.maximum(size - 2 - 3 * most, 1)
+            near = total[np.maximum(end - 2, begin)] - total[begin] >= size - 2 - 3 * most
+            short = np.flatnonzero(near & (size < SHORT))
+            near[short] = self._holds_words(words.hash, member[short], start[short], begin[short], end[short])
             found.append(np.stack([text, member, begin, end], 1)[near])
         places = np.unique(np.concatenate(found), axis=0)
         if not len(places):

@@ -158,6 +158,14 @@ def test_benchmark_passages_with_all_edits_in_one_place(spark):
     assert {i: (r.item_id, r.edits) for i, r in got.items()} == dict(enumerate(edits))
 
 
+def test_shortest_benchmark_passages_with_any_word_changed(spark):
+    item = "who wrote the first novel".split()
+    texts = [" ".join(["so", *item[:i], "other", *item[i + 1 :], "then"]) for i in range(5)] + ["so who wrote other other novel then"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(benchmark_leaks.benchmark_passages(df, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")))
+    assert {i: r.edits for i, r in got.items()} == dict.fromkeys(range(5), 1)
+
+
 def test_archives_round_trip_across_splits(spark, tmp_path):
     payloads = [None, b"", b"small", b"small", b"a" * 300, b"a" * 300, os.urandom(5000) + b"\x1f\x8b\x08" * 50, "é\r\n\r\n".encode() * 40]
     df = spark.createDataFrame([(i, f"http://x/ {i}", p) for i, p in enumerate(payloads)], "id long, url string, payload binary").repartition(2)
