@@ -69,6 +69,12 @@ def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0]
 
 
+def run_hashes(data: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of bytes that begin at ``start`` (ascending, from 0) and together make up ``data``."""
+    power, inverse = _powers_to(len(data))
+    return mixed(np.add.reduceat((data + np.uint64(1)) * power[: len(data)], start) * inverse[start])
+
+
 @dataclass
 class Words:
     """The words of a slice: text number, hash, and start and length in ``data`` (lower-cased bytes)."""
