@@ -23,28 +23,17 @@ def first_per_key(df: DataFrame, keys: Sequence[str | Column], order: Sequence[C
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
-def tie_break_columns(df: DataFrame, key: str, order: Sequence[str], prefer: Sequence[str] = ()) -> list[str]:
-    """The columns that decide between rows equal on key and version: the ``prefer`` columns first,
-    then every other orderable column, scalars in table order before nested ones.
-
-    Two plans that select versions from different projections of one table pick rows that agree on
-    the ``prefer`` columns when both list them first.
-    """
-    skip = {key, *order, *prefer}
-    fields = [f for f in df.schema.fields if f.name not in skip and not isinstance(f.dataType, T.MapType)]
-    nested = (T.StructType, T.ArrayType)
-    return [p for p in prefer if p in df.columns] + [f.name for f in fields if not isinstance(f.dataType, nested)] + [
-        f.name for f in fields if isinstance(f.dataType, nested)
-    ]
+def tie_break_columns(df: DataFrame, key: str, order: Sequence[str]) -> list[str]:
+    """The columns that decide between rows equal on key and version: all others, in table order."""
+    skip = {key, *order}
+    return [f.name for f in df.schema.fields if f.name not in skip and not isinstance(f.dataType, T.MapType)]
 
 
-def newest_first(
-    df: DataFrame, key: str = "activity_id", order: Sequence[str] = VERSION_ORDER, prefer: Sequence[str] = ()
-) -> list[Column]:
+def newest_first(df: DataFrame, key: str = "activity_id", order: Sequence[str] = VERSION_ORDER) -> list[Column]:
     """Sort order that puts a key's current version first: the version columns descending, then the
     remaining columns descending (NULLs last), so rows equal on the version still rank the same way
     every run."""
-    return [F.col(c).desc_nulls_last() for c in [*order, *tie_break_columns(df, key, order, prefer)]]
+    return [F.col(c).desc_nulls_last() for c in [*order, *tie_break_columns(df, key, order)]]
 
 
 def version_rank(df: DataFrame, key: str = "activity_id", order: Sequence[str] = VERSION_ORDER) -> Column:
@@ -53,19 +42,29 @@ def version_rank(df: DataFrame, key: str = "activity_id", order: Sequence[str] =
     return F.struct(*[F.col(c) for c in [*order, *tie_break_columns(df, key, order)]])
 
 
-def current_versions(
-    df: DataFrame, key: str = "activity_id", order: Sequence[str] = VERSION_ORDER, prefer: Sequence[str] = ()
+def current_versions(df: DataFrame, key: str = "activity_id", order: Sequence[str] = VERSION_ORDER) -> DataFrame:
+    """Each key's latest version: greatest fetch time, then load id, page and position, then other columns."""
+    return first_per_key(df, [key], newest_first(df, key, order))
+
+
+def current_values(
+    df: DataFrame, columns: Sequence[str], key: str = "activity_id", order: Sequence[str] = VERSION_ORDER
 ) -> DataFrame:
-    """Each key's latest version: greatest fetch time, then load id, page and position."""
-    return first_per_key(df, [key], newest_first(df, key, order, prefer))
+    """Some ``columns`` of each key's latest version, the same one that ``current_versions`` picks from the whole table.
+
+    Only the key, the version and these columns are shuffled. All others matter only where rows equal on the
+    version differ in these columns; the few keys with such rows are looked up once more.
+    """
+    columns = [c for c in dict.fromkeys(columns) if c != key]
+    latest = F.rank().over(Window.partitionBy(key).orderBy(*[F.col(c).desc_nulls_last() for c in order]))
+    narrow = df.select(key, *order, F.struct(*columns).alias("_row")).withColumn("_rank", latest).filter("_rank = 1")
+    settled = narrow.groupBy(key).agg(F.min("_row").alias("_row"), F.max("_row").alias("_other"))
+    same = F.col("_row").eqNullSafe(F.col("_other"))
+    tied = df.join(settled.filter(~same).select(key), key, "left_semi")
+    return settled.filter(same).select(key, "_row.*").unionByName(current_versions(tied, key, order).select(key, *columns))
 
 
 def earliest_versions(df: DataFrame, key: str = "activity_id", order: Sequence[str] = VERSION_ORDER) -> DataFrame:
     """Each key's earliest version; ties broken the opposite way to ``current_versions``."""
     oldest = [F.col(c).asc_nulls_first() for c in [*order, *tie_break_columns(df, key, order)]]
     return first_per_key(df, [key], oldest)
-
-
-def version_counts(df: DataFrame, key: str = "activity_id", load: str = "load_meta_id") -> DataFrame:
-    """Number of distinct loads that delivered each key."""
-    return df.groupBy(key).agg(F.count_distinct(load).alias("versions"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,8 +21,12 @@ from assaylake.operators.normalize import (
 from assaylake.operators.versions import VERSION_ORDER, current_versions
 from assaylake.operators.vocabulary import ids_with_status
 from assaylake.plans.contracts import CHEMBL_ID
+from assaylake.session import work_path
+from assaylake.sources.keyed_table import write_counted
 from assaylake.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # Columns that identify one landed activity row (an activity id can be landed several times).
 ROW_KEY = ("activity_id", "load_meta_id", "page_no", "item_pos")
 ID_COLUMNS = (
@@ -243,13 +248,11 @@ def reconcile_ids(df: DataFrame) -> DataFrame:
 
 
 def reconcile_molecule_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every landed row with molecule and test-item ids that agree; how many disagreed is counted and logged."""
     df = activities(spark, base_dir).select(*ROW_KEY, "molecule_chembl_id", "testitem_chembl_id")
-    return reconcile_ids(df)
-
-
-def mismatch_count(reconciled: DataFrame) -> DataFrame:
-    """Number of rows whose molecule and test-item ids disagreed."""
-    return reconciled.agg(F.count_if("mismatch").alias("mismatches"))
+    written = write_counted(reconcile_ids(df), work_path(spark, "reconciled_ids"), {"mismatches": F.count_if("mismatch")})
+    log.info("molecule ids: %(mismatches)d rows disagree with their test item", written.counts)
+    return written.rows
 
 
 def hoist_nested(df: DataFrame) -> DataFrame:
@@ -486,13 +489,5 @@ def activity_id_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
     return id_format_integrity(current_activities(spark, base_dir, columns), columns)
 
 
-def assert_ids_valid(integrity: DataFrame) -> None:
-    """Gate: raise when any id column holds an invalid id."""
-    bad = integrity.filter(F.col("invalid") > 0).select("column_name", "invalid").collect()
-    if bad:
-        detail = ", ".join(f"{r.column_name}={r.invalid}" for r in bad)
-        raise ValueError(f"invalid identifiers: {detail}")
-
-
 def validity_comment(c: str | Column = "data_validity_comment") -> Column:
     return stripped_or_null(c)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import json
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaylake.functions.json import STRICT, is_json_array, is_json_object
+from assaylake.functions.json import STRICT, is_json_array
 from assaylake.functions.numbers import at_least, integer_value, number_value
 from assaylake.functions.text import as_col, bao_id, collapse, escape_cell, strip, stripped_or_null, title_case
 from assaylake.operators.versions import first_per_key
-from assaylake.session import checkpointed
 from assaylake.sources.tables import read_table, table_path
 
 ASSAY_KEY = ("assay_chembl_id", "fetched_at")
@@ -44,6 +47,7 @@ EXPECTED_FIELDS = (
 )
 # Members that may carry an ontology id in a classification object, by priority.
 CLASS_ID_MEMBERS = ("assay_class_id", "class_id", "id", "bao_format")
+BAO_ID = re.compile("(?:BAO[_:])?([0-9]{7})")
 PARAMETER_RELATIONS = ("=", "<", "≤", ">", "≥", "~")
 
 
@@ -178,61 +182,43 @@ def serialize_assay_parameters(spark: SparkSession, base_dir: str) -> DataFrame:
 # Ontology ids in nested classification objects
 
 
-def _object_candidate(node: Column) -> Column:
-    members = F.from_json(node, "map<string,string>")
-    candidates = F.filter(
-        F.transform(F.array(*[F.lit(m) for m in CLASS_ID_MEMBERS]), lambda k: bao_id(F.try_element_at(members, k))),
-        lambda v: v.isNotNull(),
-    )
-    return F.when(is_json_object(node), F.try_element_at(candidates, F.lit(1)))
+def _refused(token: str) -> None:
+    raise ValueError(f"{token} is not JSON")
 
 
-def _children(node: Column) -> Column:
-    """Member values of an object (in document order) or elements of an array, as JSON texts.
+def nested_class_ids(text: str | None) -> str | None:
+    """Distinct ontology ids of nested classification objects, in order, joined by ';'.
 
-    Those that are neither object nor array are NULL. A string may hold what looks like one, so the
-    parsed values tell, not the texts.
+    Objects come before their members, members and elements in their order. Each object gives its first member
+    of ``CLASS_ID_MEMBERS`` that is an id. None if there is none or the text is not JSON.
     """
-
-    def containers(texts: Column, values: Column) -> Column:
-        inner = F.transform(values, lambda v: F.schema_of_variant(v).rlike("^(OBJECT|ARRAY)<"))
-        return F.coalesce(F.zip_with(texts, inner, lambda t, is_inner: F.when(is_inner, t)), texts)
-
-    members = containers(*(F.map_values(F.from_json(node, f"map<string,{t}>", STRICT)) for t in ("string", "variant")))
-    elements = containers(*(F.from_json(node, f"array<{t}>", STRICT) for t in ("string", "variant")))
-    return F.when(is_json_object(node), members).when(is_json_array(node), elements)
+    try:
+        # Numbers stay as they are written: seven digits are an id.
+        root = json.loads((text or "").strip(), parse_int=str, parse_float=str, parse_constant=_refused)
+    except (ValueError, RecursionError):
+        return None
+    found: dict[str, None] = {}
+    waiting = [root]
+    while waiting:
+        node = waiting.pop()
+        if isinstance(node, dict):
+            ids = (BAO_ID.fullmatch(node[m].strip().upper()) for m in CLASS_ID_MEMBERS if isinstance(node.get(m), str))
+            if first := next(filter(None, ids), None):
+                found[f"BAO_{first[1]}"] = None
+            waiting += reversed(node.values())
+        elif isinstance(node, list):
+            waiting += reversed(node)
+    return ";".join(found) or None
 
 
 def class_ids_in_json(df: DataFrame, key: list[str], column: str) -> DataFrame:
-    """Ontology ids of nested classification objects, in pre-order, distinct, joined by ';'.
+    """``nested_class_ids`` of a JSON column for every row, in one pass without a shuffle."""
 
-    The JSON is walked one nesting level per step: each step explodes the containers of the
-    previous one, remembering each node's path of positions. Sorting candidates by path gives
-    pre-order (an object before its members, members and elements in order). The walk stops when
-    no containers remain, however deep the JSON is.
-    """
-    roots = df.select(*key, strip(column).alias("node")).filter(
-        F.col("node").isNotNull() & (is_json_object("node") | is_json_array("node"))
-    ).withColumn("path", F.array().cast("array<int>"))
-    frontier = roots
-    found = None
-    while True:
-        step = frontier.select(*key, "path", _object_candidate(F.col("node")).alias("bao_id"))
-        step = step.filter(F.col("bao_id").isNotNull())
-        found = step if found is None else found.unionByName(step)
-        children = frontier.select(*key, "path", F.posexplode(_children(F.col("node"))).alias("i", "node"))
-        # Each level is materialized before the next one is read from it, so the walk parses every
-        # level once instead of re-deriving it from the root at every step.
-        frontier = checkpointed(
-            children.filter(F.col("node").isNotNull() & (is_json_object("node") | is_json_array("node"))).select(
-                *key, F.concat("path", F.array(F.col("i").cast("int"))).alias("path"), "node"
-            )
-        )
-        if frontier.isEmpty():
-            break
-    ordered = found.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("path", "bao_id"))).alias("hits"))
-    ids = F.array_distinct(F.transform("hits", lambda h: h["bao_id"]))
-    return df.select(*key).join(ordered.select(*key, F.array_join(ids, ";").alias("bao_ids")), key, "left")
+    @F.arrow_udf("string")
+    def walk(texts: pa.Array) -> pa.Array:
+        return pa.array([nested_class_ids(t) for t in texts.to_pylist()], pa.string())
+
+    return df.select(*key, walk(column).alias("bao_ids"))
 
 
 def extract_assay_class_ids(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ row numbering, business hashes, lineage ids, provenance and snapshot comparison.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,10 +13,13 @@ from pyspark.sql import functions as F
 from assaylake.functions.hashing import hash_fields, uuid5, uuid_namespace
 from assaylake.functions.text import is_blank, strip, stripped_or_null
 from assaylake.operators.indexing import dense_index
-from assaylake.operators.versions import VERSION_ORDER, current_versions, first_per_key, newest_first, version_rank
+from assaylake.operators.versions import VERSION_ORDER, current_values, current_versions, newest_first, version_rank
 from assaylake.plans.activity import activities
 from assaylake.session import work_path
-from assaylake.sources.tables import column_names, read_table
+from assaylake.sources.keyed_table import KeyedTable, Written, write_counted
+from assaylake.sources.tables import read_table
+
+log = logging.getLogger(__name__)
 
 KEY = "activity_id"
 VOLATILE_COLUMNS = ("load_meta_id", "page_no", "item_pos", "fetched_at")
@@ -29,32 +33,20 @@ PIPELINE_VERSION = "1.7.0"
 
 
 def current_with_versions(df: DataFrame, columns: Sequence[str], key: str = KEY) -> DataFrame:
-    """Each key's current version (selected columns) and the number of distinct loads holding it.
-
-    One aggregation: ``max_by`` over the version tuple is combined map-side, so each task sends at
-    most one candidate row per key to the shuffle, however many repeats and versions it holds.
-    """
-    narrow = df.select(*dict.fromkeys([key, *VERSION_ORDER, *columns]))
-    payload = F.struct(*[F.col(c) for c in columns])
-    return narrow.groupBy(key).agg(
-        F.max_by(payload, version_rank(narrow, key)).alias("_cur"),
-        F.count_distinct("load_meta_id").alias("versions"),
-    ).select(key, *[F.col(f"_cur.{c}").alias(c) for c in columns if c != key], "versions")
+    """Selected columns of each key's current version, and the number of distinct loads that hold the key."""
+    versions = df.groupBy(key).agg(F.count_distinct("load_meta_id").alias("versions"))
+    return current_values(df, columns, key).join(versions, key).select(*columns, "versions")
 
 
 def land_activity_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One current version per activity, read with the declared schema, with its version count."""
-    cols = ["activity_id", "load_meta_id", "page_no", "item_pos", "fetched_at", "standard_value", "data_validity_comment"]
-    return current_with_versions(activities(spark, base_dir), cols)
-
-
-def write_keyed(df: DataFrame, path: str, key: str = KEY, partitions: int | None = None) -> None:
-    """Write ``df`` range-partitioned and sorted by ``key``, so readers can prune files by key.
+    """One current version per activity, read with the declared schema, with its version count.
 
-    Without ``partitions`` adaptive execution sizes the partitions from the data.
+    They are also written as a table keyed by activity id, in hash buckets that later loads can update.
     """
-    ranged = df.repartitionByRange(partitions, key) if partitions else df.repartitionByRange(key)
-    ranged.sortWithinPartitions(key).write.mode("overwrite").parquet(path)
+    cols = [KEY, "load_meta_id", "page_no", "item_pos", "fetched_at", "standard_value", "data_validity_comment"]
+    landed = KeyedTable(spark, work_path(spark, "landed_activities"), KEY)
+    landed.merge(current_with_versions(activities(spark, base_dir), cols))
+    return landed.read().select(*cols, "versions")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -76,9 +68,14 @@ def requested_ids(entries: DataFrame, column: str = "id") -> DataFrame:
     return parse_id_entries(entries, column).filter(F.col("activity_id").isNotNull()).select("activity_id").distinct()
 
 
-def unparsable_count(entries: DataFrame, column: str = "id") -> DataFrame:
-    """One row: the number of id-list entries that are not integers."""
-    return parse_id_entries(entries, column).agg(F.count_if(F.col("activity_id").isNull()).alias("unparsable"))
+def write_id_list(entries: DataFrame, path: str, column: str = "id") -> Written:
+    """Write the distinct ids of an id list and count them, and its ``unparsable`` entries, on the way."""
+    grouped = parse_id_entries(entries, column).groupBy(KEY).agg(F.count(F.lit(1)).alias("entries"))
+    parsed = F.col(KEY).isNotNull()
+    counts = {"ids": F.count_if(parsed), "unparsable": F.coalesce(F.sum(F.when(~parsed, F.col("entries"))), F.lit(0))}
+    written = write_counted(grouped, path, counts)
+    log.info("id list: %(ids)d ids, %(unparsable)d unparsable entries", written.counts)
+    return Written(written.rows.filter(parsed).select(KEY), written.counts)
 
 
 def extract_by_ids(acts: DataFrame, ids: DataFrame) -> DataFrame:
@@ -100,9 +97,14 @@ def extract_by_ids(acts: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
-def placeholders(extracted: DataFrame) -> DataFrame:
-    """The rejects of an extraction: ids that were requested but not found."""
-    return extracted.filter(~F.col("found"))
+def write_extraction(extracted: DataFrame, path: str) -> Written:
+    """Write an extraction in one pass: found activities, placeholders for the others, and how many of each.
+
+    The placeholders are the table ``found=false`` in the folder, apart from the activities in ``found=true``.
+    """
+    written = write_counted(extracted, path, {"found": F.count_if("found"), "missing": F.count_if(~F.col("found"))}, split_by="found")
+    log.info("extraction: %(found)d activities found, %(missing)d missing", written.counts)
+    return written
 
 
 def first_n_ids(acts: DataFrame, n: int) -> DataFrame:
@@ -169,21 +171,31 @@ CACHE_AS_OF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 CACHE_TTL_SECONDS = 86400
 
 
-def incremental_activity_extract(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Which activities can be served from stored rows of release r35 fetched within a day of the
-    cut-off, and which must be loaded again."""
-    return cache_hits(
-        activities(spark, base_dir), read_table(spark, base_dir, "load_page"), CACHE_RELEASE, CACHE_AS_OF, CACHE_TTL_SECONDS
-    )
+def write_incremental_extract(hits: DataFrame, path: str, loaded: KeyedTable | None = None) -> Written:
+    """Write which activities stored rows can serve, and the ids still to load, in one pass.
+
+    The ids to load are the table ``cache_hit=false`` in the folder: the id list of the next load. Ids that
+    an interrupted run already put into ``loaded`` count as served, so a restart goes on with the rest.
+    """
+    if loaded is not None and loaded.version():
+        done = loaded.read().groupBy(KEY).agg(F.max("fetched_at").alias("_loaded_at"))
+        newest = F.greatest("cached_fetched_at", "_loaded_at")
+        hits = hits.join(done, KEY, "left").select(KEY, newest.isNotNull().alias("cache_hit"), newest.alias("cached_fetched_at"))
+    written = write_counted(hits, path, {"cached": F.count_if("cache_hit"), "to_load": F.count_if(~F.col("cache_hit"))}, split_by="cache_hit")
+    log.info("incremental extract: %(cached)d activities cached, %(to_load)d to load", written.counts)
+    return written
+
 
+def stored_activity_hits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``cache_hits`` of the landed activities for release r35 and the day before the cut-off."""
+    pages = read_table(spark, base_dir, "load_page")
+    return cache_hits(activities(spark, base_dir), pages, CACHE_RELEASE, CACHE_AS_OF, CACHE_TTL_SECONDS)
 
-def write_misses(hits: DataFrame, path: str, loaded: DataFrame | None = None) -> None:
-    """Write the ids still to load as the next id list; ids in ``loaded`` (already loaded by an
-    interrupted run) are skipped."""
-    misses = hits.filter(~F.col("cache_hit")).select(KEY)
-    if loaded is not None:
-        misses = misses.join(loaded.select(KEY), KEY, "left_anti")
-    misses.write.mode("overwrite").parquet(path)
+
+def incremental_activity_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which activities can be served from stored rows of release r35 fetched within a day of the
+    cut-off, and which must be loaded again; the latter are also written as the next id list."""
+    return write_incremental_extract(stored_activity_hits(spark, base_dir), work_path(spark, "incremental_extract")).rows
 
 
 def extraction_summary(ids: DataFrame, acts: DataFrame, hits: DataFrame) -> DataFrame:
@@ -204,85 +216,21 @@ def extraction_summary(ids: DataFrame, acts: DataFrame, hits: DataFrame) -> Data
 # Load-by-load upserts into a keyed table
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
-
+def upsert_loads(incoming: DataFrame, table: KeyedTable) -> int:
+    """Merge the loads of ``incoming`` that ``table`` doesn't hold yet; returns the buckets rewritten.
 
-def applied_loads(spark: SparkSession, table_path: str) -> DataFrame | None:
-    log = f"{table_path}/_applied"
-    if not _exists(spark, log):
-        return None
-    return spark.read.parquet(log)
-
-
-def pending_loads(spark: SparkSession, incoming: DataFrame, table_path: str) -> list[str]:
-    """Loads of ``incoming`` not yet applied, in order of earliest fetch time, ties by load id.
-
-    One row per load reaches the driver: the list is as long as the number of loads, not rows.
-    """
-    loads = incoming.groupBy("load_meta_id").agg(F.min("fetched_at").alias("_first"))
-    done = applied_loads(spark, table_path)
-    if done is not None:
-        loads = loads.join(done.select("load_meta_id"), "load_meta_id", "left_anti")
-    return [r.load_meta_id for r in loads.orderBy("_first", "load_meta_id").collect()]
-
-
-def upsert_loads(
-    spark: SparkSession,
-    incoming: DataFrame,
-    table_path: str,
-    columns: Sequence[str] | None = None,
-    loads_per_merge: int | None = None,
-) -> int:
-    """Merge ``incoming`` into the keyed table at ``table_path`` load by load; returns the version.
-
-    A stored row is replaced when the incoming row's (fetched_at, load_meta_id, page_no, item_pos)
-    is greater or equal. Each merge writes a new snapshot and then records the loads it applied;
-    that record is the commit, so a run stopped before it is redone in full by the next run, and
-    loads already recorded are skipped. Because the newest version wins whatever the order, a
-    merge may apply several loads at once (``loads_per_merge``, default all pending). The table keeps
-    ``columns`` (default: every incoming column); rows equal on the version are decided by the
-    remaining columns, as in ``current_versions``.
+    A stored row is replaced when the incoming one's (fetched_at, load_meta_id, page_no, item_pos) is greater
+    or equal. As the newest version wins in any order, all new loads are merged at once.
     """
-    cols = list(dict.fromkeys([KEY, *VERSION_ORDER, *(columns if columns is not None else incoming.columns)]))
-    log_path = f"{table_path}/_applied"
-    done = applied_loads(spark, table_path)
-    version = 0
-    if done is not None:
-        version = done.agg(F.max("version")).first()[0] or 0
-    pending = pending_loads(spark, incoming, table_path)
-    step = loads_per_merge or max(len(pending), 1)
-    for start in range(0, len(pending), step):
-        batch = pending[start : start + step]
-        rows = incoming.filter(F.col("load_meta_id").isin(batch)).select(*cols)
-        if version > 0:
-            rows = spark.read.parquet(f"{table_path}/v={version}").select(*cols).unionByName(rows)
-        merged = first_per_key(rows, [KEY], newest_first(rows, KEY))
-        version += 1
-        write_keyed(merged, f"{table_path}/v={version}")
-        spark.createDataFrame([(version, load) for load in batch], "version INT, load_meta_id STRING").write.mode(
-            "append"
-        ).parquet(log_path)
-    return version
-
-
-def read_upserted(spark: SparkSession, table_path: str) -> DataFrame:
-    done = applied_loads(spark, table_path)
-    if done is None:
-        raise FileNotFoundError(f"no committed version under {table_path}")
-    version = done.agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{table_path}/v={version}")
+    return table.merge(incoming, newest_first(incoming, table.key), F.col("load_meta_id"))
 
 
 def upsert_activity_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upsert every load of the landed activities into a keyed table and return the table."""
-    path = work_path(spark, "upsert_activity_versions")
     columns = ["load_meta_id", "fetched_at", "standard_value", "standard_units"]
-    upsert_loads(spark, activities(spark, base_dir), path)
-    return read_upserted(spark, path).select(KEY, *columns)
+    table = KeyedTable(spark, work_path(spark, "upsert_activity_versions"), KEY)
+    upsert_loads(activities(spark, base_dir), table)
+    return table.read().select(KEY, *columns)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -375,39 +323,58 @@ def stamp_provenance(spark: SparkSession, base_dir: str) -> DataFrame:
 # Comparing two snapshots
 
 
-def changed_columns(a: DataFrame, b: DataFrame, key: str, compare: Sequence[str]) -> DataFrame:
-    """Per key present in both snapshots, the sorted names of compared columns that differ."""
-    left = a.select(key, *[F.col(c).alias(f"a__{c}") for c in compare])
-    right = b.select(key, *[F.col(c).alias(f"b__{c}") for c in compare])
-    joined = left.join(right, key)
-    diffs = F.array_compact(
-        F.array(*[F.when(~F.col(f"a__{c}").eqNullSafe(F.col(f"b__{c}")), F.lit(c)) for c in sorted(compare)])
+def _differing(left: str, right: str, compare: Sequence[str]) -> Column:
+    """Sorted names of the columns in which two structs differ; NULL equals NULL."""
+    return F.array_compact(
+        F.array(*[F.when(~F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")), F.lit(c)) for c in sorted(compare)])
     )
-    return joined.select(key, diffs.alias("changed_columns")).filter(F.size("changed_columns") > 0)
 
 
-def earliest_and_current(acts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per id, its earliest and its current version side by side, from one map-side-combined
-    aggregation (ties broken in opposite directions)."""
-    payload = F.struct(*[F.col(c) for c in columns])
-    return acts.groupBy(KEY).agg(
-        F.min_by(payload, version_rank(acts)).alias("a"), F.max_by(payload, version_rank(acts)).alias("b")
-    )
+def compare_tables(a: DataFrame, b: DataFrame, key: str = KEY, volatile: Sequence[str] = VOLATILE_COLUMNS, ranges: int = 4096) -> DataFrame:
+    """Keys that two tables with one row per key don't share, or whose rows differ.
+
+    Returns ``key``, ``change`` ('added' if only ``b`` has the key, 'removed' if only ``a`` has it, else
+    'changed') and ``changed_columns``, sorted, for rows that both have. ``volatile`` columns are ignored.
+
+    First each table gives one digest per range of key hashes; only rows of the ranges whose digests differ
+    are shuffled and compared. Choose more ``ranges`` for larger tables with few differences.
+    """
+    compare = [c for c in a.columns if c != key and c not in volatile]
+    part = F.pmod(F.xxhash64(key), F.lit(ranges)).cast("int")
+
+    def digests(df: DataFrame, name: str) -> DataFrame:
+        row = F.xxhash64(key, *compare).cast("decimal(38,0)")
+        return df.groupBy(part.alias("_range")).agg(F.struct(F.count(F.lit(1)), F.sum(row)).alias(name))
+
+    joined = digests(a, "_a").join(digests(b, "_b"), "_range", "full")
+    differ = F.broadcast(joined.filter(~F.col("_a").eqNullSafe(F.col("_b"))).select("_range"))  # at most ``ranges`` numbers
+
+    def suspects(df: DataFrame, name: str) -> DataFrame:
+        rows = df.withColumn("_range", part).join(differ, "_range", "left_semi")
+        return rows.select(key, F.struct(*compare).alias(name))
+
+    both = suspects(a, "a").join(suspects(b, "b"), key, "full")
+    change = F.when(F.col("a").isNull(), "added").when(F.col("b").isNull(), "removed").otherwise("changed")
+    columns = F.when(change == "changed", _differing("a", "b", compare))
+    found = both.select(key, change.alias("change"), columns.alias("changed_columns"))
+    return found.filter((F.col("change") != "changed") | (F.size("changed_columns") > 0))
 
 
 def diff_snapshots(acts: DataFrame, volatile: Sequence[str] = VOLATILE_COLUMNS) -> DataFrame:
+    """Per id, the columns in which its earliest and its current version differ.
+
+    Ids are counted first, and only rows of those landed more than once are shuffled with all columns.
+    """
     compare = [c for c in acts.columns if c != KEY and c not in volatile]
-    both = earliest_and_current(acts, compare)
-    diffs = F.array_compact(
-        F.array(*[F.when(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")), F.lit(c)) for c in sorted(compare)])
+    repeated = acts.groupBy(KEY).count().filter("count > 1").select(KEY)
+    versions = acts.join(repeated, KEY, "left_semi")
+    payload = F.struct(*compare)
+    both = versions.groupBy(KEY).agg(
+        F.min_by(payload, version_rank(versions)).alias("a"), F.max_by(payload, version_rank(versions)).alias("b")
     )
-    return both.select(KEY, diffs.alias("changed_columns")).filter(F.size("changed_columns") > 0)
+    return both.select(KEY, _differing("a", "b", compare).alias("changed_columns")).filter(F.size("changed_columns") > 0)
 
 
 def diff_activity_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fields that changed between each activity's first and latest landed version."""
     return diff_snapshots(activities(spark, base_dir))
-
-
-def landed_columns() -> list[str]:
-    return column_names("activity_raw")

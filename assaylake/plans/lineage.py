@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from assaylake.functions.hashing import FIELD_SEPARATOR
 from assaylake.functions.json import canonical_params, is_valid_json
 from assaylake.functions.text import is_blank, strip, stripped_or_null
+from assaylake.session import work_path
+from assaylake.sources.keyed_table import KeyedTable
 from assaylake.sources.tables import read_table
 
 STATUSES = ("success", "warning", "error")
@@ -43,13 +45,16 @@ def load_rollup(page_rows: DataFrame) -> DataFrame:
     )
 
 
-def build_load_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
-    return load_rollup(pages(spark, base_dir))
+def lineage_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The lineage table at ``path``: one row per load, however often it is added."""
+    return KeyedTable(spark, path, "load_meta_id")
 
 
-def append_lineage(rows: DataFrame, table_path: str) -> None:
-    """Append lineage rows to the lineage table at ``table_path``."""
-    rows.write.mode("append").parquet(table_path)
+def build_load_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Add a lineage row for every load to a lineage table and return it."""
+    table = lineage_table(spark, work_path(spark, "load_lineage"))
+    table.merge(load_rollup(pages(spark, base_dir)))
+    return table.read()
 
 
 def invariant_violations(page_rows: DataFrame) -> DataFrame:

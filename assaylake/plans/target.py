@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from assaylake.functions.numbers import integer_value
 from assaylake.functions.text import is_blank, strip, stripped_or_null
+from assaylake.session import checkpointed
 from assaylake.sources.tables import read_table
 
 
@@ -121,37 +122,31 @@ def classify_targets(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("target_chembl_id", "protein_class_list", "protein_class_top", "protein_class_desc")
 
 
-def class_ancestry(classes: DataFrame) -> DataFrame:
-    """Each class's pref_names from the root down to itself, by following parent links.
+def class_chains(classes: DataFrame) -> DataFrame:
+    """Each class with its chain of classes from the root down to itself, as structs of ``id`` and ``name``.
 
-    One join per tree level: every step extends each unfinished chain by its current top's parent.
-    A chain ends at a NULL parent or a parent that does not exist; a cycle is an error.
+    Every step joins each unfinished chain to that of the class above it, so chains double in length and the
+    steps grow with the logarithm of the depth. A chain ends at a NULL parent or one that does not exist. A
+    class that comes up twice in a chain is a cycle, which raises ValueError.
     """
-    nodes = classes.select("protein_class_id", "parent_id", "pref_name")
-    parents = nodes.select(
-            F.col("protein_class_id").alias("_pid"),
-            F.col("parent_id").alias("_next"),
-            F.col("pref_name").alias("_pname"),
-        )
-    chains = nodes.select(
-        "protein_class_id", F.col("parent_id").alias("_up"), F.array(F.col("pref_name")).alias("ancestors")
-    )
-    # A chain without a repeated class is no longer than the table.
-    for _ in range(nodes.count() + 1):
-        step = chains.join(parents, F.col("_up") == F.col("_pid"), "left")
-        chains = step.select(
-            "protein_class_id",
-            F.col("_next").alias("_up"),
-            F.when(F.col("_pid").isNotNull(), F.concat(F.array(F.col("_pname")), F.col("ancestors"))).otherwise(
-                F.col("ancestors")
-            ).alias("ancestors"),
-        ).withColumn("_up", F.when(F.col("_up").isNotNull() & F.col("ancestors").isNotNull(), F.col("_up")))
-        # Chains whose parent was missing stop too: their next pointer came back NULL from the join.
-        if chains.filter(F.col("_up").isNotNull()).limit(1).count() == 0:
-            break
-    else:
-        raise ValueError("the parent links of the protein classes form a cycle")
-    return chains.select("protein_class_id", "ancestors")
+    own = F.array(F.struct(F.col("protein_class_id").alias("id"), F.col("pref_name").alias("name")))
+    chains = classes.select("protein_class_id", F.col("parent_id").alias("_up"), own.alias("chain"))
+    while True:
+        above = chains.select(F.col("protein_class_id").alias("_up"), F.col("_up").alias("_next"), F.col("chain").alias("_above"))
+        longer = F.concat(F.coalesce("_above", F.expr("filter(chain, x -> false)")), "chain")
+        # Written each time: without that, the plan would double with the chains.
+        chains = checkpointed(chains.join(above, "_up", "left").select("protein_class_id", F.col("_next").alias("_up"), longer.alias("chain")))
+        repeats = F.size(F.array_distinct("chain.id")) < F.size("chain")
+        state = chains.agg(F.coalesce(F.bool_or(repeats), F.lit(False)).alias("cycle"), F.count("_up").alias("open")).first()
+        if state.cycle:
+            raise ValueError("the parent links of the protein classes form a cycle")
+        if not state.open:
+            return chains.select("protein_class_id", "chain")
+
+
+def class_ancestry(classes: DataFrame) -> DataFrame:
+    """Each class's pref_names from the root down to itself, by following parent links."""
+    return class_chains(classes).select("protein_class_id", F.col("chain.name").alias("ancestors"))
 
 
 def protein_class_ancestry(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from assaylake.operators.versions import VERSION_ORDER, current_versions
 from assaylake.plans.activity import ROW_KEY, SLICE_COLUMNS, SLICE_INPUTS, clean_slice, rejection_reason
 from assaylake.functions.text import normalize_id
 from assaylake.session import work_path
+from assaylake.sources.keyed_table import KeyedTable
 from assaylake.sources.tables import SCHEMAS, read_table
-from assaylake.streaming.tables import SnapshotTable
 
 
 def landed_stream(spark: SparkSession, base_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
@@ -40,13 +40,17 @@ def run_to_end(query) -> None:
 # Measurement slice, kept current by upsert
 
 
+def activity_state(spark: SparkSession, out_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{out_dir}/state", "activity_id")
+
+
 def start_activity_slice(spark: SparkSession, base_dir: str, out_dir: str, vocabulary: DataFrame):
     """Start the continuous measurement slice; the output table is keyed by activity id.
 
     The state table holds every activity's current version, cleaned, including incomplete ones, so
     that a newer incomplete version removes an older complete one from the output.
     """
-    state = SnapshotTable(spark, f"{out_dir}/state")
+    state = activity_state(spark, out_dir)
     carry = tuple(c for c in VERSION_ORDER if c != "activity_id")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
@@ -54,7 +58,7 @@ def start_activity_slice(spark: SparkSession, base_dir: str, out_dir: str, vocab
         # the batch job, then across batches by the state merge.
         narrow = batch.select(*dict.fromkeys(["activity_id", *VERSION_ORDER, *SLICE_INPUTS]))
         cleaned = clean_slice(current_versions(narrow), vocabulary, carry=carry)
-        state.merge(cleaned, batch_id, key="activity_id", order=VERSION_ORDER)
+        state.merge(cleaned, [F.col(c).desc() for c in VERSION_ORDER], F.lit(f"batch {batch_id}"))
 
     return (
         landed_stream(spark, base_dir, "activity_raw")
@@ -66,7 +70,7 @@ def start_activity_slice(spark: SparkSession, base_dir: str, out_dir: str, vocab
 
 
 def read_activity_slice(spark: SparkSession, out_dir: str) -> DataFrame:
-    return SnapshotTable(spark, f"{out_dir}/state").read().filter("complete").select(*SLICE_COLUMNS)
+    return activity_state(spark, out_dir).read().filter("complete").select(*SLICE_COLUMNS)
 
 
 def stream_activity_slice(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,13 +91,17 @@ def with_rejection(rows: DataFrame) -> DataFrame:
 
 
 def start_reject_quarantine(spark: SparkSession, base_dir: str, out_dir: str):
-    """Append incomplete rows to the quarantine as they arrive; the file sink commits each batch
-    exactly once, recorded in its checkpoint."""
-    rejects = with_rejection(landed_stream(spark, base_dir, "activity_raw")).filter(F.col("reason").isNotNull())
+    """Part arriving rows into complete ones, which flow on to curation, and quarantined ones with the reason.
+
+    Both are tables in the same output, ``quarantined=false`` and ``quarantined=true``; the file sink
+    commits each batch exactly once, recorded in its checkpoint.
+    """
+    judged = with_rejection(landed_stream(spark, base_dir, "activity_raw"))
     return (
-        rejects.select(*ROW_KEY, "reason")
+        judged.withColumn("quarantined", F.col("reason").isNotNull())
         .writeStream.format("parquet")
-        .option("path", f"{out_dir}/quarantine")
+        .partitionBy("quarantined")
+        .option("path", f"{out_dir}/rows")
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
         .outputMode("append")
         .trigger(availableNow=True)
@@ -101,16 +109,14 @@ def start_reject_quarantine(spark: SparkSession, base_dir: str, out_dir: str):
     )
 
 
-def kept_rows(stream: DataFrame) -> DataFrame:
-    """The complementary rows, which flow on to curation."""
-    return with_rejection(stream).filter(F.col("reason").isNull()).drop("reason")
+def parted_rows(spark: SparkSession, out_dir: str, quarantined: bool) -> DataFrame:
+    """The rows that go on to curation, or the quarantined ones."""
+    rows = with_rejection(spark.createDataFrame([], SCHEMAS["activity_raw"])).withColumn("quarantined", F.lit(False))
+    return spark.read.schema(rows.schema).parquet(f"{out_dir}/rows").filter(F.col("quarantined") == quarantined).drop("quarantined")
 
 
 def stream_reject_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantine streamed activity rows that lack a valid assay or molecule id."""
     out_dir = work_path(spark, "stream_reject_quarantine")
     run_to_end(start_reject_quarantine(spark, base_dir, out_dir))
-    return spark.read.schema("activity_id BIGINT, load_meta_id STRING, page_no INT, item_pos INT, reason STRING").parquet(
-        f"{out_dir}/quarantine"
-    )
-
+    return parted_rows(spark, out_dir, True).select(*ROW_KEY, "reason")

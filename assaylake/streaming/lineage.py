@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.functions.text import strip
+from assaylake.plans.lineage import lineage_table
 from assaylake.session import work_path
 from assaylake.streaming.activity import landed_stream, run_to_end
-from assaylake.streaming.tables import SnapshotTable
 
 LINEAGE_COLUMNS = (
     "load_meta_id",
@@ -45,10 +45,10 @@ def with_status(rollup: DataFrame) -> DataFrame:
 def start_load_lineage(spark: SparkSession, base_dir: str, out_dir: str):
     """Start the lineage stream; each batch carries the loads it changed, which replace their rows,
     so pages arriving late for an earlier load update that load's row."""
-    table = SnapshotTable(spark, f"{out_dir}/lineage")
+    table = lineage_table(spark, f"{out_dir}/lineage")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert_rows(with_status(batch), batch_id, "load_meta_id")
+        table.merge(with_status(batch), source=F.lit(f"batch {batch_id}"))
 
     return (
         running_rollup(landed_stream(spark, base_dir, "load_page"))
@@ -64,4 +64,4 @@ def stream_load_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Maintain per-load lineage rows from streamed page requests, then return the table."""
     out_dir = work_path(spark, "stream_load_lineage")
     run_to_end(start_load_lineage(spark, base_dir, out_dir))
-    return SnapshotTable(spark, f"{out_dir}/lineage").read()
+    return lineage_table(spark, f"{out_dir}/lineage").read()

@@ -4,11 +4,15 @@ lookups, sorts and version selection."""
 from __future__ import annotations
 
 import json
+import math
 
+import numpy as np
 import pytest
+from compare import diff, spark_rows
 from pyspark.sql import functions as F
 
-from assaylake.operators import tables, versions
+from assaylake.operators import statistics, tables, versions
+from assaylake.plans import activity, extraction, target
 
 
 def test_scan_pages_reads_entity_key_then_fallbacks(spark):
@@ -72,3 +76,52 @@ def test_current_versions_tie_break_is_order_independent(spark):
     b = versions.current_versions(df.repartition(3).orderBy(F.rand(7))).first().v
     assert a == b == "b"
     assert versions.earliest_versions(df).first().v == "z"
+
+
+def test_quantiles_and_correlations_of_awkward_numbers(spark):
+    rng = np.random.default_rng(4)
+    # Made-up numbers: signs, huge and tiny sizes, repeats, gaps, a constant, an empty column.
+    a = np.concatenate([rng.normal(size=500) * 10.0 ** rng.integers(-300, 300, 500), [0.0, -0.0, np.inf, -np.inf], np.full(300, 2.5)])
+    b = np.where(rng.random(len(a)) < 0.3, np.nan, rng.normal(size=len(a)) + 1e9)
+    c = np.where(np.isnan(b), rng.normal(size=len(a)), 7.1)
+    rows = [(float(x), None if math.isnan(y) else float(y), float(z), None) for x, y, z in zip(a, b, c)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double").repartition(5)
+    found = statistics.exact_quantiles(df, (0.0, 0.25, 0.5, 0.9))
+    for name, values in (("a", a), ("b", b[~np.isnan(b)]), ("c", c)):
+        ordered = np.sort(values)
+        places = [(len(ordered) - 1) * p for p in (0.0, 0.25, 0.5, 0.9)]
+        expected = [ordered[int(h)] + (h - int(h)) * (ordered[math.ceil(h)] - ordered[int(h)]) for h in places]
+        assert found[name][0] == len(values)
+        assert [x == y or math.isclose(x, y, rel_tol=1e-12) or math.isnan(y) for x, y in zip(found[name][1], expected)] == [True] * 4
+    assert found["d"] == (0, [None] * 4)
+    got = {(r.feature, r.other): r.correlation for r in statistics.pair_correlations(df.select("b", "c", "d", (F.col("b") * -2).alias("e"))).collect()}
+    assert len(got) == 16 and math.isclose(got["b", "e"], -1.0) and got["b", "b"] == 1.0
+    # Where ``b`` is there, ``c`` is constant.
+    assert got["b", "c"] is None and got["c", "b"] is None and got["c", "c"] == 1.0 and got["d", "d"] is None
+
+
+def test_current_values_agree_with_whole_rows(spark, odd_dir):
+    acts = activity.activities(spark, odd_dir)
+    columns = ["standard_value", "assay_chembl_id"]
+    got = spark_rows(versions.current_values(acts, columns))
+    assert diff(got, spark_rows(versions.current_versions(acts).select("activity_id", *columns))) is None
+
+
+def test_chains_double_and_cycles_fail(spark):
+    schema = "protein_class_id long, parent_id long, pref_name string"
+    line = spark.createDataFrame([(k, k - 1 if k else None, f"n{k}") for k in range(40)] + [(99, 98, "lost")], schema)
+    chains = {r.protein_class_id: r.ancestors for r in target.class_ancestry(line).collect()}
+    assert chains[39] == [f"n{k}" for k in range(40)] and chains[0] == ["n0"] and chains[99] == ["lost"]
+    with pytest.raises(ValueError):
+        target.class_ancestry(spark.createDataFrame([(1, 2, "a"), (2, 3, "b"), (3, 1, "c"), (4, 1, "d")], schema))
+
+
+def test_compared_tables_give_added_removed_and_changed_keys(spark):
+    schema = "activity_id long, load_meta_id string, units string, value double"
+    before = [(k, "one", "nM", float(k)) for k in range(500)]
+    after = [(k, "two", "uM" if k == 7 else "nM", None if k in (7, 8) else float(k)) for k in range(3, 502)]
+    got = extraction.compare_tables(spark.createDataFrame(before, schema), spark.createDataFrame(after, schema), volatile=("load_meta_id",), ranges=64)
+    found = sorted((r.activity_id, r.change, r.changed_columns) for r in got.collect())
+    assert found == [(k, "removed", None) for k in range(3)] + [(7, "changed", ["units", "value"]), (8, "changed", ["value"])] + [
+        (k, "added", None) for k in (500, 501)
+    ]

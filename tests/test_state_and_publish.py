@@ -15,39 +15,98 @@ from pyspark.sql import functions as F
 
 from assaylake.operators.indexing import dense_index
 from assaylake.operators.versions import current_versions
-from assaylake.plans import activity, assay, contracts, curate, extraction, publish
+from assaylake.plans import activity, assay, contracts, curate, extraction, lineage, publish
+from assaylake.sources.keyed_table import KeyedTable
 from assaylake.sources.tables import SCHEMAS
 from assaylake.streaming import activity as streaming
 from assaylake.streaming import lineage as streaming_lineage
 
 
+def _loads(acts):
+    first = acts.groupBy("load_meta_id").agg(F.min("fetched_at").alias("t")).orderBy("t", "load_meta_id")
+    return [r[0] for r in first.collect()]
+
+
 def test_upsert_load_by_load_equals_all_at_once_and_is_idempotent(spark, small_dir, tmp_out):
     acts = activity.activities(spark, small_dir)
-    cols = ["load_meta_id", "fetched_at", "standard_value"]
-    one_by_one = f"{tmp_out}/one"
-    v = extraction.upsert_loads(spark, acts, one_by_one, cols, loads_per_merge=1)
-    assert v == acts.select("load_meta_id").distinct().count()
-    again = extraction.upsert_loads(spark, acts, one_by_one, cols, loads_per_merge=1)
-    assert again == v
-    at_once = f"{tmp_out}/all"
-    extraction.upsert_loads(spark, acts, at_once, cols)
-    a = spark_rows(extraction.read_upserted(spark, one_by_one).select("activity_id", *cols))
-    b = spark_rows(extraction.read_upserted(spark, at_once).select("activity_id", *cols))
-    c = spark_rows(current_versions(acts).select("activity_id", *cols))
+    one_by_one = KeyedTable(spark, f"{tmp_out}/one", "activity_id", buckets=5)
+    for load in _loads(acts)[::-1]:
+        assert extraction.upsert_loads(acts.filter(F.col("load_meta_id") == load), one_by_one) > 0
+    assert extraction.upsert_loads(acts, one_by_one) == 0
+    at_once = KeyedTable(spark, f"{tmp_out}/all", "activity_id")
+    extraction.upsert_loads(acts, at_once)
+    assert at_once.version() == 1
+    a, b, c = (spark_rows(t.select(acts.columns)) for t in (one_by_one.read(), at_once.read(), current_versions(acts)))
     assert diff(a, b) is None and diff(a, c) is None
 
 
-def test_upsert_restarts_after_uncommitted_merge(spark, small_dir, tmp_out):
+def test_upsert_rewrites_only_the_buckets_it_changes(spark, small_dir, tmp_out):
     acts = activity.activities(spark, small_dir)
-    loads = [r[0] for r in acts.groupBy("load_meta_id").agg(F.min("fetched_at").alias("t")).orderBy("t", "load_meta_id").collect()]
-    first = acts.filter(F.col("load_meta_id").isin(loads[:2]))
-    extraction.upsert_loads(spark, first, tmp_out, loads_per_merge=1)
-    # A merge that wrote its snapshot but stopped before recording it: the next run redoes it.
-    spark.read.parquet(f"{tmp_out}/v=2").write.parquet(f"{tmp_out}/v=3")
-    extraction.upsert_loads(spark, acts, tmp_out, loads_per_merge=2)
-    got = spark_rows(extraction.read_upserted(spark, tmp_out).select("activity_id", "load_meta_id", "fetched_at"))
-    want = spark_rows(current_versions(acts).select("activity_id", "load_meta_id", "fetched_at"))
-    assert diff(got, want) is None
+    table = KeyedTable(spark, tmp_out, "activity_id", buckets=32)
+    extraction.upsert_loads(acts, table)
+    one = acts.limit(1).withColumns({"load_meta_id": F.lit("later"), "fetched_at": F.lit(dt.datetime(2030, 1, 1)), "units": F.lit("new")})
+    before = table.read().count()
+    assert extraction.upsert_loads(one, table) == 1
+    assert table.read().count() == before
+    assert [r.load_meta_id for r in table.read().filter("units = 'new'").collect()] == ["later"]
+
+
+def test_merge_that_stopped_before_its_commit_leaves_no_trace(spark, tmp_out):
+    table = KeyedTable(spark, tmp_out, "k", buckets=2)
+    table.merge(spark.range(4).selectExpr("id AS k", "'a' AS v"), source=F.lit("one"))
+    # Files of a merge that never reached its commit.
+    spark.range(9).selectExpr("id AS k", "'b' AS v", "0 AS _bucket").write.partitionBy("_bucket").parquet(f"{tmp_out}/rows/stopped")
+    later = spark.range(3, 6).selectExpr("id AS k", "'c' AS v")
+    for _ in range(2):
+        table.merge(later, source=F.lit("two"))
+    assert sorted((r.k, r.v) for r in table.read().collect()) == [(0, "a"), (1, "a"), (2, "a"), (3, "c"), (4, "c"), (5, "c")]
+
+
+def test_id_list_counts_come_out_of_the_write(spark, tmp_out):
+    entries = spark.createDataFrame([("1",), (" 1.0 ",), ("2",), ("x",), (None,), ("3.5",)], "id string")
+    ids = extraction.write_id_list(entries, f"{tmp_out}/ids")
+    assert sorted(r[0] for r in ids.rows.collect()) == [1, 2] and ids.counts == {"ids": 2, "unparsable": 3}
+    none = extraction.write_id_list(entries.limit(0), f"{tmp_out}/none")
+    assert none.rows.count() == 0 and none.counts == {"ids": 0, "unparsable": 0}
+
+
+def test_extraction_keeps_placeholders_apart(spark, small_dir, tmp_out):
+    acts = activity.activities(spark, small_dir)
+    ids = acts.select("activity_id").distinct().limit(5).unionByName(spark.createDataFrame([(-7,)], "activity_id long"))
+    written = extraction.write_extraction(extraction.extract_by_ids(acts, ids), f"{tmp_out}/out")
+    assert written.counts == {"found": 5, "missing": 1}
+    rejects = spark.read.parquet(f"{tmp_out}/out/found=false").collect()
+    assert [(r.activity_id, r.activity_comment) for r in rejects] == [(-7, "Fallback: not found")]
+
+
+def test_incremental_extract_goes_on_after_a_stop(spark, tmp_out):
+    day = dt.datetime(2025, 1, 1)
+    hits = spark.createDataFrame([(1, True, day), (2, False, None), (3, False, None)], "activity_id long, cache_hit boolean, cached_fetched_at timestamp")
+    first = extraction.write_incremental_extract(hits, f"{tmp_out}/first")
+    assert first.counts == {"cached": 1, "to_load": 2}
+    loaded = KeyedTable(spark, f"{tmp_out}/loaded", "activity_id")
+    to_load = spark.read.parquet(f"{tmp_out}/first/cache_hit=false").select("activity_id")
+    # The load stopped after one of the two.
+    loaded.merge(to_load.filter("activity_id = 3").withColumn("fetched_at", F.lit(day)))
+    again = extraction.write_incremental_extract(hits, f"{tmp_out}/again", loaded)
+    assert again.counts == {"cached": 2, "to_load": 1}
+    assert [r.activity_id for r in spark.read.parquet(f"{tmp_out}/again/cache_hit=false").collect()] == [2]
+
+
+def test_lineage_added_twice_has_one_row_per_load(spark, small_dir, tmp_out):
+    rows = lineage.load_rollup(lineage.pages(spark, small_dir))
+    table = lineage.lineage_table(spark, tmp_out)
+    for _ in range(2):
+        table.merge(rows)
+    assert diff(spark_rows(table.read()), spark_rows(rows)) is None
+
+
+def test_quarantine_and_complete_rows_are_all_rows(spark, small_dir, tmp_out):
+    streaming.run_to_end(streaming.start_reject_quarantine(spark, small_dir, tmp_out))
+    kept, rejects = (streaming.parted_rows(spark, tmp_out, q) for q in (False, True))
+    acts = activity.activities(spark, small_dir)
+    assert kept.count() + rejects.count() == acts.count() and rejects.count() > 0
+    assert kept.filter("reason is not null").count() == 0 and set(acts.columns) < set(kept.columns)
 
 
 def split_landing(spark, small_dir, landing):
@@ -96,9 +155,7 @@ def test_stream_lineage_updates_late_pages(spark, small_dir, tmp_out):
         shutil.copy(f"{folder}/{name}", f"{stream_in}/load_page-{i}.parquet")
         streaming_lineage_out = f"{tmp_out}/out"
         streaming.run_to_end(streaming_lineage.start_load_lineage(spark, stream_in, streaming_lineage_out))
-    from assaylake.streaming.tables import SnapshotTable
-
-    got = spark_rows(SnapshotTable(spark, f"{tmp_out}/out/lineage").read())
+    got = spark_rows(lineage.lineage_table(spark, f"{tmp_out}/out/lineage").read())
     want = spark_rows(streaming_lineage.with_status(streaming_lineage.running_rollup(pages)))
     assert diff(got, want) is None
 
@@ -165,7 +222,7 @@ def test_nothing_is_published_that_breaks_its_contract(spark, tmp_out):
 def test_streams_read_tables_that_are_folders(spark, small_dir, tmp_out):
     activity.activities(spark, small_dir).repartition(2).write.parquet(f"{tmp_out}/in/activity_raw.parquet")
     streaming.run_to_end(streaming.start_reject_quarantine(spark, f"{tmp_out}/in", f"{tmp_out}/out"))
-    got = spark.read.parquet(f"{tmp_out}/out/quarantine").count()
+    got = streaming.parted_rows(spark, f"{tmp_out}/out", True).count()
     assert got == activity.reject_incomplete_activities(spark, small_dir).count() > 0
 
 
