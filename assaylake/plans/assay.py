@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import re
 
 import pyarrow as pa
@@ -11,10 +12,14 @@ from pyspark.sql import functions as F
 
 from assaylake.functions.json import STRICT, is_json_array
 from assaylake.functions.numbers import at_least, integer_value, number_value
-from assaylake.functions.text import as_col, bao_id, collapse, escape_cell, strip, stripped_or_null, title_case
+from assaylake.functions.text import as_col, bao_id, collapse, escape_cell, is_blank, normalize_id, strip, stripped_or_null, title_case
 from assaylake.operators.versions import first_per_key
+from assaylake.session import work_path
+from assaylake.sources.keyed_table import write_counted
 from assaylake.sources.tables import read_table, table_path
 
+log = logging.getLogger(__name__)
+
 ASSAY_KEY = ("assay_chembl_id", "fetched_at")
 ASSAY_TYPES = ("B", "F", "A", "T", "P", "U")
 # Fields every assay record is expected to carry.
@@ -151,6 +156,41 @@ def check_assay_parameters(spark: SparkSession, base_dir: str) -> DataFrame:
     return parameter_findings(distinct_assays(spark, base_dir).select(*ASSAY_KEY, "assay_parameters"))
 
 
+CONDITION_TEXTS = ("type", "relation", "units", "text_value", "standard_type", "standard_relation", "standard_units", "standard_text_value")
+CONDITION_COLUMNS = (
+    "type", "relation", "value", "units", "text_value",
+    "standard_type", "standard_relation", "standard_value", "standard_units", "standard_text_value",
+)
+
+
+def conditions(df: DataFrame) -> DataFrame:
+    """The active conditions of each assay as typed rows, with their place in its parameter array.
+
+    Each normalized assay id counts with its latest record. Blank texts are NULL, other texts stay as given.
+    """
+    version = F.struct("fetched_at", "load_meta_id", "assay_parameters")
+    latest = df.select(normalize_id("assay_chembl_id").alias("assay_chembl_id"), version.alias("v")).filter("assay_chembl_id is not null")
+    latest = latest.groupBy("assay_chembl_id").agg(F.max("v").alias("v"))
+    items = latest.select("assay_chembl_id", F.posexplode(parameter_objects("v.assay_parameters")).alias("pos", "_text"))
+    fields = items.select("assay_chembl_id", F.col("pos").cast("int").alias("pos"), F.from_json("_text", "map<string,string>").alias("_f"))
+    field = {c: F.try_element_at("_f", F.lit(c)) for c in ("active", *CONDITION_COLUMNS)}
+    columns = [
+        (F.when(~is_blank(field[c]), field[c]) if c in CONDITION_TEXTS else number_value(field[c])).alias(c) for c in CONDITION_COLUMNS
+    ]
+    return fields.filter(number_value(field["active"]) == 1).select("assay_chembl_id", "pos", *columns)
+
+
+def assay_conditions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each assay was run: its active doses, times, temperatures and other conditions.
+
+    Errors and warnings in the parameters are written and counted on the way.
+    """
+    findings = write_counted(check_assay_parameters(spark, base_dir), work_path(spark, "parameter_findings"), {s: F.count_if(F.col("severity") == s) for s in ("error", "warning")})
+    if findings.counts["error"] or findings.counts["warning"]:
+        log.warning("assay parameters: %(error)d errors, %(warning)d warnings", findings.counts)
+    return conditions(assays(spark, base_dir))
+
+
 def header_rows(c: str | Column) -> Column:
     """A JSON array of objects as a header-and-rows text table.
 
