@@ -33,10 +33,12 @@ def scan_pages(
     keys = (items_key, *FALLBACK_ITEM_KEYS)
     arrays = F.from_json(F.col(text), "map<string,string>")
     raw_items = F.coalesce(*[F.try_element_at(arrays, F.lit(k)) for k in keys])
-    elements = F.from_json(raw_items, "array<string>")
+    # A text may hold what looks like an object; the parsed values tell which elements are objects.
+    texts, values = (F.from_json(raw_items, f"array<{t}>") for t in ("string", "variant"))
+    elements = F.zip_with(texts, values, lambda t, v: F.when(F.schema_of_variant(v).startswith("OBJECT"), t))
     lineage = [c for c in pages.columns if c != text]
     exploded = pages.select(*lineage, F.posexplode(elements).alias("_pos", "_record"))
-    objects = exploded.filter(F.json_object_keys("_record").isNotNull())
+    objects = exploded.filter(F.col("_record").isNotNull())
     return objects.select(
         *lineage, F.col("_pos").cast("int").alias(position), F.from_json("_record", schema).alias("_r")
     ).select(*lineage, position, "_r.*")
@@ -120,16 +122,24 @@ def normalize_strings(
 
 
 def canonical_key(c: str | Column) -> Column:
-    """A join key that makes ``100``, ``100.0`` and ``' 100 '`` equal: whole numbers as integer text,
-    other numbers as their plain decimal text, other text stripped; blank, NaN and infinities are
-    missing."""
+    """A join key that makes ``100``, ``100.0``, ``1e2`` and ``' 100 '`` equal: numbers as plain decimal text
+    without needless zeros, other text stripped; blank, NaN and infinities are missing.
+
+    Numbers without an exponent keep all their digits, others as many as a decimal of 38 digits holds.
+    """
     s = strip(as_col(c).cast("string"))
-    d = F.when(s.rlike(WHOLE_NUMBER), s.try_cast("decimal(38,9)"))
-    as_number = F.when(d == F.floor(d), d.cast("decimal(38,0)").cast("string")).otherwise(
-        F.regexp_replace(d.cast("string"), r"\.?0+$", "")
-    )
-    return F.when(d.isNotNull(), as_number).when(s.rlike(r"(?i)^[+-]?(nan|inf|infinity)$"), F.lit(None)).otherwise(
-        F.when(s != F.lit(""), s)
+    size = F.abs(s.try_cast("double"))
+    # As many places as the number's size leaves room for.
+    wide = [F.when(size < 10.0 ** (37 - places), s.try_cast(f"decimal(38,{places})").cast("string")) for places in (36, 24, 12, 0)]
+    plain = F.when(s.rlike("[eE]"), F.coalesce(*wide)).otherwise(s)
+    whole = F.regexp_replace(F.regexp_extract(plain, r"^[+-]?([0-9]*)", 1), "^0+", "")
+    fraction = F.regexp_replace(F.regexp_extract(plain, r"\.([0-9]*)$", 1), "0+$", "")
+    digits = F.concat(F.when(whole == "", "0").otherwise(whole), F.when(fraction == "", "").otherwise(F.concat(F.lit("."), fraction)))
+    number = F.when(F.startswith(s, F.lit("-")) & (digits != "0"), F.concat(F.lit("-"), digits)).otherwise(digits)
+    return (
+        F.when(s.rlike(WHOLE_NUMBER), number)
+        .when(s.rlike(r"(?i)^[+-]?(nan|inf|infinity)$"), F.lit(None))
+        .when(s != F.lit(""), s)
     )
 
 

@@ -15,7 +15,7 @@ from assaylake.functions.numbers import at_least, integer_value, number_value
 from assaylake.functions.text import as_col, bao_id, collapse, escape_cell, is_blank, normalize_id, strip, stripped_or_null, title_case
 from assaylake.operators.versions import first_per_key
 from assaylake.session import work_path
-from assaylake.sources.keyed_table import write_counted
+from assaylake.sources.keyed_table import Written, write_counted
 from assaylake.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -172,27 +172,38 @@ def conditions(df: DataFrame) -> DataFrame:
     latest = df.select(normalize_id("assay_chembl_id").alias("assay_chembl_id"), version.alias("v")).filter("assay_chembl_id is not null")
     latest = latest.groupBy("assay_chembl_id").agg(F.max("v").alias("v"))
     items = latest.select("assay_chembl_id", F.posexplode(parameter_objects("v.assay_parameters")).alias("pos", "_text"))
-    fields = items.select("assay_chembl_id", F.col("pos").cast("int").alias("pos"), F.from_json("_text", "map<string,string>").alias("_f"))
-    field = {c: F.try_element_at("_f", F.lit(c)) for c in ("active", *CONDITION_COLUMNS)}
+    active = items.filter(is_active(F.col("_text")))
+    fields = active.select("assay_chembl_id", F.col("pos").cast("int").alias("pos"), F.from_json("_text", "map<string,string>").alias("_f"))
+    field = {c: F.try_element_at("_f", F.lit(c)) for c in CONDITION_COLUMNS}
     columns = [
         (F.when(~is_blank(field[c]), field[c]) if c in CONDITION_TEXTS else number_value(field[c])).alias(c) for c in CONDITION_COLUMNS
     ]
-    return fields.filter(number_value(field["active"]) == 1).select("assay_chembl_id", "pos", *columns)
+    return fields.select("assay_chembl_id", "pos", *columns)
+
+
+def report_parameters(df: DataFrame, path: str) -> Written:
+    """Write the errors and warnings in the parameters of assay records, and count and log them."""
+    findings = parameter_findings(df.select(*ASSAY_KEY, "assay_parameters").distinct())
+    written = write_counted(findings, path, {s: F.count_if(F.col("severity") == s) for s in ("error", "warning")})
+    if any(written.counts.values()):
+        log.warning("assay parameters: %(error)d errors, %(warning)d warnings", written.counts)
+    return written
 
 
 def assay_conditions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How each assay was run: its active doses, times, temperatures and other conditions.
+    """How each assay was run: its active doses, times, temperatures and other conditions."""
+    records = assays(spark, base_dir)
+    report_parameters(records, work_path(spark, "parameter_findings"))
+    return conditions(records)
 
-    Errors and warnings in the parameters are written and counted on the way.
-    """
-    findings = write_counted(check_assay_parameters(spark, base_dir), work_path(spark, "parameter_findings"), {s: F.count_if(F.col("severity") == s) for s in ("error", "warning")})
-    if findings.counts["error"] or findings.counts["warning"]:
-        log.warning("assay parameters: %(error)d errors, %(warning)d warnings", findings.counts)
-    return conditions(assays(spark, base_dir))
+
+def is_active(parameter: Column) -> Column:
+    """Whether a parameter object, as JSON text, is in force: its ``active`` is 1, as number or text."""
+    return F.coalesce(number_value(F.get_json_object(parameter, "$.active")) == 1, F.lit(False))
 
 
-def header_rows(c: str | Column) -> Column:
-    """A JSON array of objects as a header-and-rows text table.
+def header_rows(c: str | Column, active_only: bool = False) -> Column:
+    """A JSON array of objects as a header-and-rows text table, optionally of the active ones alone.
 
     Header: the first object's keys in order, then the other keys not yet seen, ascending. Each
     object is a row of cells in header order (missing or null empty, nested values compact JSON);
@@ -200,6 +211,8 @@ def header_rows(c: str | Column) -> Column:
     objects.
     """
     objects = parameter_objects(c)
+    if active_only:
+        objects = F.filter(objects, is_active)
     first_keys = F.array_distinct(F.json_object_keys(objects[0]))
     all_keys = F.flatten(F.transform(objects, lambda o: F.json_object_keys(o)))
     header = F.concat(first_keys, F.array_sort(F.array_except(all_keys, first_keys)))

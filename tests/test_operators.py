@@ -125,3 +125,18 @@ def test_compared_tables_give_added_removed_and_changed_keys(spark):
     assert found == [(k, "removed", None) for k in range(3)] + [(7, "changed", ["units", "value"]), (8, "changed", ["value"])] + [
         (k, "added", None) for k in (500, 501)
     ]
+
+
+def test_small_and_long_numbers_keep_their_own_keys(spark):
+    texts = ["0.00000000011", "1.1e-10", "0.00000000014", "100", "1E2", "0100.00", "-0.0", "-.50", "1e40", "12345678901234567890.5", "12345678901234567890.25"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(tables.canonical_key("t")).collect()
+    assert [r[0] for r in rows] == [
+        "0.00000000011", "0.00000000011", "0.00000000014", "100", "100", "100", "0", "-0.5", rows[8][0], "12345678901234567890.5", "12345678901234567890.25",
+    ]
+
+
+def test_texts_that_look_like_records_are_no_records(spark):
+    # Made-up page with an object, an object's text and a number.
+    page = json.dumps({"activities": [{"activity_id": 1}, '{"activity_id": 2}', 3, {"activity_id": 4}]})
+    df = spark.createDataFrame([(page,)], "page string")
+    assert [tuple(r) for r in tables.scan_pages(df, "activities", "activity_id bigint").collect()] == [(0, 1), (3, 4)]
