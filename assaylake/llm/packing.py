@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import unicodedata
 from collections import deque
 from collections.abc import Iterator
 
@@ -12,73 +15,120 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaylake.llm.words import slices
+from assaylake.llm.byte_pairs import BytePairs, part_endings
+from assaylake.llm.words import numbered, run_hashes, slices
 
 #: Cost, in padding tokens, of a cut after a sentence and of one within a sentence; at a document's end it is free.
 SENTENCE_CUT, WORD_CUT = 2, 8
 #: Within longer stretches without a sentence end, every so many tokens a word end may be cut at.
 LONGEST_STRETCH = 32
-#: Distinct words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
-#: Letters up to here have one lower case form whatever stands around them.
-_LAST_LATIN = "ɏ"
-
-
-def _byte_letters() -> dict[int, str]:
-    """The letter that byte-level vocabularies write for each byte: itself if it prints, else the next free one from 256."""
-    prints = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = iter(range(256, 512))
-    return {b: chr(b) if b in prints else chr(next(others)) for b in range(256)}
+#: Texts are handled in slices of about this many bytes; a longer text is one slice.
+SLICE = 1 << 20
+#: Latin letters, whose code points are below this one, have one lower case form and nothing to compose.
+LATIN = 0x250
+LETTER, NUMBER, SIGN, SPACE, OTHER = range(5)
+
+
+def _latin() -> tuple[np.ndarray, np.ndarray]:
+    """Kind and lower case of each Latin code point; the last entry stands for all others."""
+    kinds, lower = np.full(LATIN + 1, OTHER, np.uint8), np.arange(LATIN + 1, dtype=np.uint32)
+    for code in range(LATIN):
+        category = unicodedata.category(chr(code))[0]
+        space = code in (*range(9, 14), 0x20, 0x85, 0xA0)
+        small = chr(code).lower()
+        if len(small) == 1:
+            kinds[code] = SPACE if space else {"L": LETTER, "N": NUMBER}.get(category, SIGN)
+            lower[code] = ord(small)
+    return kinds, lower
 
 
 class WordTokenizer:
-    """Token ids of texts under a vocabulary that drops white space, looked up word by word.
+    """Token ids of texts under a lower-casing vocabulary of whole words, which drops white space.
 
-    Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, since such a
-    vocabulary never joins what white space parts. Each distinct word is encoded once.
+    Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``. Words of Latin letters,
+    digits and signs are merged together with numpy; the others go to the tokenizer, each distinct one once.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
-        self.letters = _byte_letters()
-        self._forget()
-
-    def _forget(self) -> None:
-        self.number: dict[str, int] = {}
-        self.ids: list[int] = []
-        self.ends: list[int] = [0]
-        self.stops: list[bool] = []
-
-    def _encode(self, word: str) -> list[int]:
-        # A mark after a letter is always a token of its own kind.
-        body, mark = (word[:-1], word[-1]) if len(word) > 1 and word[-1] in ".,;:" and word[-2].isalpha() else (word, "")
-        lowered = body.lower()
-        if lowered.isalpha() and max(body) <= _LAST_LATIN:
-            ids = [t.id for t in self.model.tokenize("".join(map(self.letters.__getitem__, lowered.encode())))]
-        else:
-            ids = self.tokenizer.encode(body, add_special_tokens=False).ids
-        return ids + (self.tokenizer.encode(mark, add_special_tokens=False).ids if mark else [])
-
-    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        with open(path, encoding="utf-8") as file:
+            settings = json.load(file)
+        self.pairs = BytePairs(settings["model"])
+        self.specials = [t["content"] for t in settings["added_tokens"]]
+        self.kinds, self.lower = _latin()
+
+    def _other_words(self, joined: str, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of distinct words in a row, how many each has, and which of them each given word is."""
+        words = [joined[a:b] for a, b in zip(first.tolist(), end.tolist())]
+        number = {word: k for k, word in enumerate(dict.fromkeys(words))}
+        ids = [self.tokenizer.encode(word, add_special_tokens=False).ids for word in number]
+        sizes = np.array([len(i) for i in ids], np.int64)
+        return np.array([i for word in ids for i in word], np.int64), sizes, np.array([number[w] for w in words], np.int64)
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """All ids in a row, ids per text, and the places after each word with whether it ends a sentence."""
-        if len(self.number) > REMEMBERED_WORDS:
-            self._forget()
-        words = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
-        for word in set().union(*words).difference(self.number):
-            self.number[word] = len(self.stops)
-            self.ids += self._encode(word) if word else []
-            self.ends.append(len(self.ids))
-            self.stops.append(word[-1:] in (".", "!", "?"))
-        which = np.fromiter((n for w in words for n in map(self.number.__getitem__, w)), np.int64, sum(map(len, words)))
-        ends = np.array(self.ends)
-        length = (ends[1:] - ends[:-1])[which]
-        after = np.cumsum(length)
-        flat = np.repeat(ends[:-1][which] - (after - length), length) + np.arange(after[-1] if len(after) else 0)
-        last = np.cumsum([len(w) for w in words]) - 1
-        return np.array(self.ids, np.uint32)[flat], np.diff(after[last], prepend=0), after, np.array(self.stops)[which]
+        part = texts.to_pylist()
+        sizes_of_texts = np.array([len(t) for t in part], np.int64)
+        joined = "".join(part)
+        none = np.zeros(0, np.int64)
+        if not joined:
+            return none.astype(np.uint32), np.zeros(len(part), np.int64), none, none.astype(bool)
+        codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        kinds = self.kinds[np.minimum(codes, LATIN)]
+        edge = np.zeros(len(codes) + 3, bool)
+        edge[np.cumsum(sizes_of_texts) - sizes_of_texts] = True
+        edge[len(codes) :] = True
+        space = kinds == SPACE
+        word = edge.copy()
+        word[1 : len(codes)] |= space[1:] != space[:-1]
+        word_at = np.flatnonzero(word[: len(codes)])
+
+        # Words with another letter, or a special string, are left whole for the tokenizer.
+        odd = kinds == OTHER
+        for special in self.specials:
+            for found in re.finditer(re.escape(special), joined):
+                odd[found.start()] = True
+        odd_words = np.flatnonzero(np.logical_or.reduceat(odd, word_at))
+        codes = np.where(codes < LATIN, self.lower[np.minimum(codes, LATIN)], codes)
+        begins = word.copy()
+        begins[1 : len(codes)] |= (kinds[1:] != kinds[:-1]) | (kinds[1:] == NUMBER)
+        part_endings(codes, begins, word)
+        word_end = np.append(word_at[1:], len(codes))
+        for k in odd_words.tolist():
+            begins[word_at[k] + 1 : word_end[k]] = False
+        at = np.flatnonzero(begins[: len(codes)])
+
+        data = np.frombuffer(codes.astype("<u4").tobytes().decode("utf-32-le").encode(), np.uint8)
+        width = 1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000)
+        start = (np.cumsum(width) - width)[at]
+        length = np.diff(start, append=len(data))
+        keys = run_hashes(data, start)
+        by_tokenizer = np.searchsorted(at, word_at[odd_words])
+        plain = ~space[at]
+        plain[by_tokenizer] = False
+        which = np.zeros(len(at), np.int64)
+        of_plain = np.flatnonzero(plain)
+        one, number = numbered(keys[of_plain])
+        one = of_plain[one]
+        # Entry 0 is white space, without ids.
+        ids, sizes = self.pairs.merge(data, start[one], length[one])
+        which[of_plain] = number + 1
+        more_ids, more_sizes, number = self._other_words(joined, word_at[odd_words], word_end[odd_words])
+        which[by_tokenizer] = number + len(one) + 1
+        ids, sizes = np.concatenate([ids, more_ids]), np.concatenate([[0], sizes, more_sizes]).astype(np.int64)
+        begin = np.cumsum(sizes) - sizes
+        count = sizes[which]
+        total = np.cumsum(count)
+        flat = np.repeat(begin[which] - (total - count), count) + np.arange(total[-1])
+
+        # A word's ids end where its last pre-token's do.
+        last = np.searchsorted(at, word_end[~space[word_at]]) - 1
+        ends_sentence = np.isin(codes[word_end[~space[word_at]] - 1], [ord(c) for c in ".!?"])
+        texts_end = np.searchsorted(at, np.cumsum(sizes_of_texts))
+        upto = np.concatenate([[0], total])[texts_end]
+        return ids[flat].astype(np.uint32), np.diff(upto, prepend=0), total[last], ends_sentence
 
 
 def best_cuts(places: np.ndarray, costs: np.ndarray, capacity: int) -> list[int]:
@@ -110,19 +160,27 @@ def best_cuts(places: np.ndarray, costs: np.ndarray, capacity: int) -> list[int]
     return cuts[::-1]
 
 
+def _merged(*ascending: np.ndarray) -> np.ndarray:
+    """The distinct numbers of some ascending arrays, in order."""
+    numbers = np.sort(np.concatenate(ascending), kind="stable") if len(ascending) > 1 else ascending[0]
+    return numbers[np.diff(numbers, prepend=-1) > 0]
+
+
 def _cut_places(after: np.ndarray, stops: np.ndarray, doc_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places where a stream may be cut, with their costs: document ends, sentence ends, and words in long stretches."""
-    ends = np.union1d(after[stops], doc_ends)
+    ends = _merged(after[stops], doc_ends)
     gaps = np.diff(ends, prepend=0)
-    words = np.unique(after)
+    words = _merged(after)
     stretch = np.searchsorted(ends, words)
     begun = ends - gaps
     inside = words[gaps[np.minimum(stretch, len(ends) - 1)] > LONGEST_STRETCH]
     step = (inside - begun[np.searchsorted(ends, inside)]) // LONGEST_STRETCH
     spare = inside[np.diff(step, prepend=-1) != 0]
-    places = np.union1d(ends, spare)
+    places = _merged(ends, spare)
     places = places[places > 0]
-    costs = np.where(np.isin(places, doc_ends), 0, np.where(np.isin(places, ends), SENTENCE_CUT, WORD_CUT))
+    costs = np.full(len(places), WORD_CUT)
+    costs[np.searchsorted(places, ends)] = SENTENCE_CUT
+    costs[np.searchsorted(places, doc_ends)] = 0
     return places, costs
 
 
@@ -175,8 +233,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, e
         names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
         types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
         for batch in batches:
-            for first, part in slices(batch.column("text")):
-                new, sizes, after, stops = encode(part.to_pylist())
+            for first, part in slices(batch.column("text"), SLICE):
+                new, sizes, after, stops = encode(part)
                 text_ends = np.cumsum(sizes)
                 doc_ends = text_ends + np.arange(1, len(sizes) + 1)
                 after = after + np.searchsorted(text_ends, after)  # earlier documents' end ids

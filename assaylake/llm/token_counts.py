@@ -1,9 +1,7 @@
 """Count the tokens that a byte-level vocabulary gives for whole texts.
 
 Texts are parted into pre-tokens (words with the space before them, numbers, signs, white space) with
-numpy, and the distinct pre-tokens of a slice are merged together: all lie in one flat array of
-symbols, every sequence applies the pair that its vocabulary learned first, all at the same time, until
-none has a pair left. What survives is counted.
+numpy, and the distinct pre-tokens of a slice are merged together (``byte_pairs``). What survives is counted.
 """
 
 from __future__ import annotations
@@ -19,21 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaylake.llm.words import first_of_each, run_hashes, slices
+from assaylake.llm.byte_pairs import BytePairs, part_endings
+from assaylake.llm.words import numbered, run_hashes, slices
 
 #: Texts are handled in slices of about this many bytes; a longer text is one slice.
 SLICE = 2 << 20
 LETTER, NUMBER, SIGN, SPACE, UNKNOWN = range(5)
-_NO_RANK = np.int32(2**31 - 1)
-#: English endings that are pre-tokens of their own after a word, by their length after the apostrophe.
-_ENDINGS = {1: ("s", "t", "m", "d"), 2: ("re", "ve", "ll")}
-
-
-def byte_letters() -> list[str]:
-    """The letter that byte-level vocabularies write for each byte: itself if it prints, else the next free one from 256."""
-    prints = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = iter(range(256, 512))
-    return [chr(b) if b in prints else chr(next(others)) for b in range(256)]
 
 
 class TokenCounter:
@@ -57,21 +46,7 @@ class TokenCounter:
         )
         if not plain:
             raise ValueError(f"{path} is not a plain byte-level vocabulary")
-        vocabulary, letters = model["vocab"], byte_letters()
-        self.symbol_of_byte = np.array([vocabulary[c] for c in letters], np.int64)
-        pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        sides = np.array([[vocabulary[a], vocabulary[b], vocabulary[a + b]] for a, b in pairs], np.int64).reshape(-1, 3)
-        self.size = max(vocabulary.values()) + 1
-        keys = sides[:, 0] * self.size + sides[:, 1]
-        order = np.argsort(keys)
-        self.pair_keys, self.pair_ranks = keys[order], order.astype(np.int32)
-        self.merged = sides[:, 2]
-        # No merge spans two bytes that stand side by side in no token.
-        byte_of = {c: b for b, c in enumerate(letters)}
-        self.meet = np.zeros((256, 256), bool)
-        for token in vocabulary:
-            spelled = [byte_of.get(c, 0) for c in token]
-            self.meet[spelled[:-1], spelled[1:]] = True
+        self.pairs = BytePairs(model)
 
         from tokenizers import Tokenizer
 
@@ -105,64 +80,9 @@ class TokenCounter:
         last = np.flatnonzero((kinds[:-1] == SPACE) & (kinds[1:] != SPACE) & ~edge[1 : len(codes)])
         begins[last] = True
         begins[last[codes[last] == 32] + 1] = False
-        marks = np.flatnonzero((codes == ord("'")) & begins[: len(codes)])
-        for length, endings in _ENDINGS.items():
-            for ending in endings:
-                found = marks[marks + length < len(codes)]
-                for k, char in enumerate(ending, 1):
-                    found = found[(codes[found + k] == ord(char)) & ~edge[found + k]]
-                begins[found + 1] = False
-                begins[found + 1 + length] = True
+        part_endings(codes, begins, edge)
         return begins[: len(codes)]
 
-    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        keys = left * self.size + right
-        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-        return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], _NO_RANK)
-
-    def merged_sizes(self, data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
-        """How many symbols are left of each run of bytes in ``data`` when all pairs are merged."""
-        owner = np.repeat(np.arange(len(start)), length)
-        spread = np.arange(len(owner)) + np.repeat(start - (np.cumsum(length) - length), length)
-        raw = data[spread]
-        sizes = np.zeros(len(start), np.int64)
-        if not len(self.pair_keys) or not len(raw):
-            return length.astype(np.int64)
-        ends = np.ones(len(raw), bool)
-        ends[:-1] = (owner[1:] != owner[:-1]) | ~self.meet[raw[:-1], raw[1:]]
-        symbols = self.symbol_of_byte[raw]
-        ranks = np.full(len(raw), _NO_RANK)
-        inner = np.flatnonzero(~ends)
-        ranks[inner] = self._ranks(symbols[inner], symbols[inner + 1])
-        while len(symbols):
-            first = np.flatnonzero(np.concatenate([[True], ends[:-1]]))
-            count = np.diff(first, append=len(symbols))
-            lowest = np.minimum.reduceat(ranks, first)
-            done = lowest == _NO_RANK
-            if done.any():
-                np.add.at(sizes, owner[first[done]], count[done])
-                stay = np.repeat(~done, count)
-                symbols, ranks, ends, owner = symbols[stay], ranks[stay], ends[stay], owner[stay]
-                lowest, count = lowest[~done], count[~done]
-                if not len(symbols):
-                    break
-            hits = np.flatnonzero(ranks == np.repeat(lowest, count))
-            # Of overlapping pairs, as in a run of one letter, every other one merges, from the left.
-            fresh = np.diff(hits, prepend=-2) != 1
-            place = np.arange(len(hits))
-            hits = hits[(place - np.maximum.accumulate(np.where(fresh, place, 0))) % 2 == 0]
-            symbols[hits] = self.merged[ranks[hits]]
-            ends[hits] = ends[hits + 1]
-            stay = np.ones(len(symbols), bool)
-            stay[hits + 1] = False
-            now = hits - np.arange(len(hits))
-            symbols, ranks, ends, owner = symbols[stay], ranks[stay], ends[stay], owner[stay]
-            changed = np.concatenate([now, now[now > 0] - 1])
-            ranks[changed] = _NO_RANK
-            changed = changed[~ends[changed]]
-            ranks[changed] = self._ranks(symbols[changed], symbols[changed + 1])
-        return sizes
-
     def _specials(self, texts: pa.Array, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where special strings begin and end, in characters; ``first`` is where each text begins."""
         spans = []
@@ -192,10 +112,8 @@ class TokenCounter:
             width = 1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000)
             start = (np.cumsum(width) - width)[at]
             length = np.diff(start, append=len(data))
-            keys = run_hashes(data, start)
-            one = first_of_each(keys)
-            order = one[np.argsort(keys[one])]
-            sizes = self.merged_sizes(data, start[order], length[order])[np.searchsorted(keys[order], keys)]
+            one, number = numbered(run_hashes(data, start))
+            sizes = self.pairs.merge(data, start[one], length[one])[1][number]
             sizes[np.searchsorted(at, low)] = 1
             text = np.searchsorted(first, at, side="right") - 1
             counts[row : row + len(part)] = np.bincount(text, sizes, len(part)).astype(np.int64)

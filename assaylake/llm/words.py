@@ -53,6 +53,24 @@ def first_of_each(keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(mine)
 
 
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the distinct values of ``keys``, one each, and for every key which of them it equals; without sorting."""
+    bits = max(int(len(keys)).bit_length() + 1, 4)
+    slot = (mixed(keys) >> np.uint64(64 - bits)).astype(np.int64)
+    holder = np.empty(1 << bits, np.int64)
+    holder[slot] = np.arange(len(keys))
+    held = holder[slot]
+    mine = held == np.arange(len(keys))
+    which = (np.cumsum(mine) - 1)[held]
+    places = np.flatnonzero(mine)
+    crowded = np.flatnonzero(keys[held] != keys)
+    if len(crowded):
+        _, first, again = np.unique(keys[crowded], return_index=True, return_inverse=True)
+        which[crowded] = len(places) + again
+        places = np.concatenate([places, crowded[first]])
+    return places, which
+
+
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 

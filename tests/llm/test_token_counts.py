@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from assaylake.llm.packing import WordTokenizer
 from assaylake.llm.token_counts import TokenCounter, n_tokens
 
 PIECES = ["a", "b", "the", " ", "  ", "\n", "\t", "'", "'s", "'re", "'ll", "'M", "1", "23", "!", "?", "é", "中", "文", " ", " "]
@@ -51,3 +52,14 @@ def test_other_vocabularies_are_refused(path):
 
 def test_empty_column(path):
     assert TokenCounter(path)(pa.array([], pa.string())).tolist() == []
+
+
+def test_ids_of_words_equal_the_library(path):
+    words = os.path.join(os.path.dirname(path), "word_bpe_49k.json")
+    # Letters whose lower case or composition depends on more than themselves, before signs and alone.
+    texts = [t or "" for t in _texts()] + ["xİ.", "\u0958.", "\u09dc,x", "ΑΣ.", "ÀÉ!'S'll", "e\u0301.", "\u0301 a", "".join(map(chr, range(1, 0x250)))]
+    ids, n, after, ends = WordTokenizer(words)(pa.array(texts))
+    expected = [e.ids for e in Tokenizer.from_file(words).encode_batch(texts, add_special_tokens=False)]
+    assert n.tolist() == [len(e) for e in expected] and ids.tolist() == [i for e in expected for i in e]
+    ids, n, after, ends = WordTokenizer(words)(pa.array(["One two.  Three", "", "four!"]))
+    assert after.tolist() == [1, 3, 4, 6] and ends.tolist() == [False, True, False, True] and n.tolist() == [4, 0, 2]
