@@ -17,8 +17,8 @@ from assaylake.llm.words import NOT_SPACE, first_of_each, mixed, slices, words_o
 #: N-grams are hashed into so many columns.
 COLUMN_BITS = 18
 COLUMNS = 1 << COLUMN_BITS
-#: Labelled documents that the linear model is fitted on at most; log-count ratios use all of them.
-FIT_ROWS = 8000
+#: Labelled documents that log-count ratios are taken from at most, and those of them that the linear model is fitted on.
+MOST_LABELS, FIT_ROWS = 200_000, 8000
 #: Largest weight of one document, and passes over the sample.
 BOX, PASSES = 1.0, 12
 
@@ -176,7 +176,7 @@ def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality of the whole ``documents`` table, learned from the labels of four fifths of it."""
     docs, labels = (spark.read.parquet(f"{base_dir}/{t}.parquet") for t in ("documents", "labels"))
-    model = fit_quality_model(training_texts(docs, labels, "quality", FIT_ROWS))
+    model = fit_quality_model(training_texts(docs, labels, "quality", FIT_ROWS, MOST_LABELS))
     return quality_scores(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
