@@ -216,12 +216,33 @@ def _hubs(links: DataFrame) -> DataFrame:
     return around.join(degree, "b").groupBy(F.col("a").alias("id")).agg(F.max_by("b", F.struct("degree", "b")).alias("hub"))
 
 
+def _representatives(members: DataFrame) -> DataFrame:
+    """A pair for each document with the representative that most of its regions share.
+
+    Documents that agree in the leading values of an order form a region, and its representative is the one whose
+    own regions hold the most documents: of copies edited in different places that is their original, which all
+    of them resemble more than each other. So a group of any density needs one comparison a document.
+    """
+    width = 2 * DEPTH
+    leads = F.array(*(F.xxhash64(F.lit(k), F.substring("signature", k * width + 1, 2 * LEAST_DEPTH)) for k in range(ORDERS)))
+    regions = members.select("id", F.explode(leads).alias("region"))
+    shared = regions.groupBy("region").agg(F.count("*").alias("n")).where("n > 1")
+    crowds = stored(regions.join(shared, "region"), "regions")
+    rank = crowds.groupBy("id").agg(F.sum("n").alias("rank"))
+    # Sent back by region as one row each, not as pairs of its documents.
+    chosen = crowds.join(rank, "id").groupBy("region").agg(F.max_by("id", F.struct("rank", "id")).alias("chosen"))
+    common = crowds.join(chosen, "region").where("id <> chosen").groupBy("id", "chosen").count()
+    best = common.groupBy("id").agg(F.max_by("chosen", F.struct("count", "chosen")).alias("chosen"))
+    return best.select(F.least("id", "chosen").alias("a"), F.greatest("id", "chosen").alias("b")).distinct()
+
+
 def _linked_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``id`` and ``component`` of all members that are linked to another.
 
-    Each round looks for pairs between the components found so far and confirms each document's most promising
-    ones; the next looks further and confirms more, until no pair is left that wasn't tried. So a dense group is
-    linked by few comparisons, and none is given up. Copies edited in different places can all match their
+    First each document is compared with the representative of its regions, which links most of a dense group. Then
+    a round looks for pairs between the components found so far and confirms each document's most promising ones. The
+    rounds after it look further and confirm all, until they find no new link. So a dense group is linked by few
+    comparisons, and none is given up. Copies edited in different places can all match their
     original and not each other: such a copy also tries the hubs of the copies that it meets. Overlap obeys the
     triangle inequality, so two that match the same original by a share s overlap by 2s - 1 or more.
     """
@@ -231,24 +252,23 @@ def _linked_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFra
         return int(values * (share - SLACK * (max(share, 0) * (1 - share) / values) ** 0.5))
 
     alike, related = least(percent / 100), least(max(2 * percent / 100 - 1, 0))
-    none = members.sparkSession.createDataFrame([], "a long, b long")
-    links, tried, groups, width = none, none, none.toDF("id", "component"), 2
+    tried = stored(_with_signatures(_representatives(members), members, alike).select("a", "b"), "representatives")
+    links = stored(_confirmed(tried, sets, percent), "set_links")
+    groups, width = connected_components(links), REACH // 4
     while True:
         known = members.join(groups, "id", "left").join(_hubs(links), "id", "left")
         known = known.select("id", "signature", F.coalesce("component", "id").alias("component"), F.coalesce("hub", "id").alias("hub"))
-        near = stored(forest_candidates(known, min(width, REACH), alike, related).join(tried, ["a", "b"], "left_anti"), "near_pairs")
+        near = stored(forest_candidates(known, width, alike, related).join(tried, ["a", "b"], "left_anti"), "near_pairs")
         by_hub = _with_signatures(near.where("shared is null"), members, alike)
         likely = stored(near.where("shared is not null").unionByName(by_hub), "likely_pairs")
-        chosen = stored(_most_alike(likely, width), "chosen_pairs")
+        chosen = likely.select("a", "b") if width == REACH else stored(_most_alike(likely, width), "chosen_pairs")
         new = stored(_confirmed(chosen, sets, percent), "set_links")
         if not new.isEmpty():
-            tried, links = tried.unionByName(chosen), links.unionByName(new)
+            links = links.unionByName(new)
             groups = connected_components(groups.toDF("a", "b").unionByName(new))
-        elif width >= REACH and chosen.count() == likely.count():
+        elif width == REACH:
             return groups
-        else:
-            tried = tried.unionByName(chosen)
-        width *= 16
+        tried, width = tried.unionByName(chosen), REACH
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 85, words_per_shingle: int = 5) -> DataFrame:
