@@ -25,7 +25,9 @@ def training_texts(docs: DataFrame, labels: DataFrame, label: str, fit_rows: int
         .agg(F.max(label).cast("int").alias("label"))
     )
     if most_rows:
-        known = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows))
+        known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows).select("doc_id", F.lit(True).alias("fit"))
     known = known.join(chosen, "doc_id", "left") if fit_rows else known.withColumn("fit", F.lit(False))
+    if most_rows:
+        known = F.broadcast(known)
     return docs.select("doc_id", "text").join(known, "doc_id").select("text", "label", F.coalesce("fit", F.lit(False)).alias("fit"))

@@ -166,8 +166,8 @@ def _with_signatures(pairs: DataFrame, members: DataFrame, alike: int) -> DataFr
     )
 
 
-def _full_sets(docs: DataFrame, wanted: DataFrame, words_per_shingle: int) -> DataFrame:
-    """The whole shingle sets of the documents whose ``id`` is in ``wanted``."""
+def _full_sets(docs: DataFrame, pairs: DataFrame, words_per_shingle: int) -> DataFrame:
+    """The whole shingle sets of the documents in ``pairs``; texts of all others are read but not moved."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,11 +178,13 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, words_per_shingle: int) -> Da
                 )
 
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    return texts.join(wanted.select("id"), "id", "left_semi").mapInArrow(run, "id long, shingles binary")
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared_documents")
+    return stored(texts.join(wanted, "id", "left_semi").mapInArrow(run, "id long, shingles binary"), "shingle_sets")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int, words_per_shingle: int) -> DataFrame:
     """Pairs whose full shingle sets share at least ``percent`` of their union."""
+    sets = _full_sets(docs, pairs, words_per_shingle)
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -236,7 +238,7 @@ def _representatives(members: DataFrame) -> DataFrame:
     return best.select(F.least("id", "chosen").alias("a"), F.greatest("id", "chosen").alias("b")).distinct()
 
 
-def _linked_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _linked_groups(members: DataFrame, docs: DataFrame, percent: int, words_per_shingle: int) -> DataFrame:
     """``id`` and ``component`` of all members that are linked to another.
 
     First each document is compared with the representative of its regions, which links most of a dense group. Then
@@ -253,7 +255,7 @@ def _linked_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFra
 
     alike, related = least(percent / 100), least(max(2 * percent / 100 - 1, 0))
     tried = stored(_with_signatures(_representatives(members), members, alike).select("a", "b"), "representatives")
-    links = stored(_confirmed(tried, sets, percent), "set_links")
+    links = stored(_confirmed(tried, docs, percent, words_per_shingle), "set_links")
     groups, width = connected_components(links), REACH // 4
     while True:
         known = members.join(groups, "id", "left").join(_hubs(links), "id", "left")
@@ -262,7 +264,7 @@ def _linked_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFra
         by_hub = _with_signatures(near.where("shared is null"), members, alike)
         likely = stored(near.where("shared is not null").unionByName(by_hub), "likely_pairs")
         chosen = likely.select("a", "b") if width == REACH else stored(_most_alike(likely, width), "chosen_pairs")
-        new = stored(_confirmed(chosen, sets, percent), "set_links")
+        new = stored(_confirmed(chosen, docs, percent, words_per_shingle), "set_links")
         if not new.isEmpty():
             links = links.unionByName(new)
             groups = connected_components(groups.toDF("a", "b").unionByName(new))
@@ -286,7 +288,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, words_per_shingle:
         signed.where("n_shingles > 0").groupBy("set_key", "signature").agg(F.min("doc_id").alias("id")), "set_classes"
     )
     members = stored(crowded(classes.select("id", "signature")), "set_members")
-    groups = _linked_groups(members, stored(_full_sets(docs, members, words_per_shingle), "shingle_sets"), percent)
+    groups = _linked_groups(members, docs, percent, words_per_shingle)
     found = classes.join(groups, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
     return (
         signed.join(found, "set_key", "left")
