@@ -158,6 +158,38 @@ def test_benchmark_passages_with_all_edits_in_one_place(spark):
     assert {i: (r.item_id, r.edits) for i, r in got.items()} == dict(enumerate(edits))
 
 
+def _fewest_edits(item: list[str], text: list[str]) -> int:
+    """Fewest edits that turn ``item`` into any part of ``text``, by the whole table of distances."""
+    row = [0] * (len(text) + 1)
+    for i, word in enumerate(item, 1):
+        new = [i]
+        for j, other in enumerate(text, 1):
+            new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (word != other)))
+        row = new
+    return min(row)
+
+
+def test_benchmark_passages_match_all_edit_distances(spark):
+    # Made-up passages over few words, quoted with words changed, left out and put in at random, some too often.
+    rng = np.random.default_rng(11)
+
+    def drawn(n):
+        return [f"v{k}" for k in rng.zipf(1.3, n) % 3000]
+
+    items = [drawn(int(n)) for n in rng.integers(5, 60, 60)]
+    texts = []
+    for i in range(240):
+        quoted = list(items[i % 60])
+        for place in sorted(rng.choice(len(quoted), int(len(quoted) * rng.choice([0.1, 0.2, 0.3])), replace=False), reverse=True):
+            quoted[place : place + int(rng.integers(2))] = drawn(int(rng.integers(2)))
+        texts.append(drawn(int(rng.integers(40))) + quoted + drawn(int(rng.integers(40))))
+    want = {(i, k): e for i, t in enumerate(texts) for k, x in enumerate(items) if (e := _fewest_edits(x, t)) <= len(x) // 5}
+    tables = [spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], f"{key} long, text string") for rows, key in ((texts, "doc_id"), (items, "item_id"))]
+    got = {(r.doc_id, r.item_id): r.edits for r in benchmark_leaks.benchmark_passages(*tables).collect()}
+    # Random walks may miss a pair now and then, but never report a wrong one.
+    assert got.items() <= want.items() and len(got) >= 0.98 * len(want) and len(want) > 120
+
+
 def test_shortest_benchmark_passages_with_any_word_changed(spark):
     item = "who wrote the first novel".split()
     texts = [" ".join(["so", *item[:i], "other", *item[i + 1 :], "then"]) for i in range(5)] + ["so who wrote other other novel then"]
@@ -176,6 +208,13 @@ def test_archives_round_trip_across_splits(spark, tmp_path):
     assert all(bytes(got[i].payload) == (p or b"") for i, p in enumerate(payloads) if i != 5)
 
 
+def test_ranges_of_archives_are_read_by_tasks_of_their_own(spark, tmp_path):
+    payloads = [(i, f"http://x/{i}", os.urandom(900)) for i in range(40)]
+    warc.write_archives(spark.createDataFrame(payloads, "id long, url string, payload binary").coalesce(1), f"file://{tmp_path}", "2024-01-01T00:00:00Z")
+    read = warc.read_archives(spark, f"file://{tmp_path}", split_bytes=2000)
+    assert read.count() == 40 and read.select(F.spark_partition_id()).distinct().count() > 10
+
+
 def test_shards_hold_every_row_once(docs, no_docs):
     got = shards.shuffled_shards(docs, "doc_id", "text", 3).collect()
     assert sorted(r.doc_id for r in got) == list(range(len(TEXTS))) and {r.doc_id: r.text for r in got} == dict(enumerate(TEXTS))
