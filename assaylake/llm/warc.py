@@ -16,6 +16,8 @@ from assaylake.llm.storage import stored
 
 #: Bytes of an archive that one task reads.
 SPLIT_BYTES = 16 << 20
+#: Tasks that read archives at most; beyond it each reads several ranges.
+MOST_READERS = 20_000
 #: First bytes of every gzip member that is deflated.
 _MAGIC = b"\x1f\x8b\x08"
 _STEP = 64 << 10
@@ -81,13 +83,13 @@ class _Range:
     def __init__(self, source: pa.NativeFile, start: int, end: int) -> None:
         self.source, self.start = source, start
         source.seek(start)
-        self.data = source.read(end - start)
+        self.data = bytearray(source.read(end - start))
 
     def piece(self, at: int) -> bytes:
         """Up to _STEP bytes from a place in the file; empty at its end."""
         if at - self.start + _STEP > len(self.data):
             self.data += self.source.read(4 * _STEP)
-        return self.data[at - self.start : at - self.start + _STEP]
+        return bytes(self.data[at - self.start : at - self.start + _STEP])
 
     def magic(self, at: int, end: int) -> int:
         """The next place before ``end`` that looks like the start of a gzip member, or -1."""
@@ -182,7 +184,8 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES
                 if rows:
                     yield batch_of(rows)
 
-    return ranges.repartition(F.col("path"), F.col("start")).mapInArrow(
+    # Adaptive execution would merge these small rows into one task, but leaves a number of tasks that is asked for.
+    return ranges.repartition(min(max(ranges.count(), 1), MOST_READERS)).mapInArrow(
         run,
         "file string, position long, type string, record_id string, url string, payload_digest string, refers_to string, http_length long, payload binary",
     )
