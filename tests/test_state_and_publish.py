@@ -316,3 +316,38 @@ def test_publishing_again_replaces_the_dataset_and_keeps_other_releases(spark, t
         publish.publish_partitioned({"t": rows(n).withColumn("release", F.lit(release))}, str(tmp_path / "tables"))
     counts = {r["release"]: r["count"] for r in publish.read_published(spark, str(tmp_path / "tables"), "t").groupBy("release").count().collect()}
     assert counts == {"r1": 3, "r2": 4}
+
+
+def test_an_unfinished_publication_changes_nothing_for_readers(spark, tmp_path, monkeypatch):
+    out = str(tmp_path)
+    first = spark.createDataFrame([("01", 1), ("02", 2), (None, 3)], "release string, v int")
+    publish.publish_partitioned({"t": first}, out)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(publish, "write_text", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            publish.publish_partitioned({"t": first.withColumn("v", F.lit(9))}, out)
+
+    def held():
+        return sorted((r.release, r.v) for r in publish.read_published(spark, out, "t").collect())
+
+    assert held() == [("01", 1), ("02", 2), ("unknown", 3)]
+    publish.publish_partitioned({"t": spark.createDataFrame([("02", 7, "x")], "release string, v int, more string")}, out)
+    assert held() == [("01", 1), ("02", 7), ("unknown", 3)]
+    assert publish.read_published(spark, out, "t", "01").first().more is None
+    publish.publish_partitioned({"none": first.where("false")}, out)
+    assert publish.read_published(spark, out, "none").count() == 0 and len(held()) == 3
+
+
+def test_rows_that_break_their_contract_are_published_apart(spark, tmp_path):
+    contract = contracts.Contract("t", "1", (("id", "bigint"), ("v", "int")), key=("id",), required=("id",), checks=(contracts.at_least("v", 0),))
+    data = spark.createDataFrame([(1, 5), (2, -1), (None, 3), (4, None)], "id bigint, v int")
+    publish.publish_checked({"t": (data, contract)}, str(tmp_path), None)
+    assert {r.id for r in publish.read_published(spark, str(tmp_path), "t").collect()} == {1, 4}
+    assert {r.id for r in publish.read_published(spark, str(tmp_path), "t_rejects", "unknown").collect()} == {2, None}
+
+
+def test_entities_are_published_whole_under_the_latest_release(spark, odd_dir):
+    rows = {r.table: r.rows for r in publish.publish_entity_datasets(spark, odd_dir).collect()}
+    curated = {"assay": curate.curate_assays, "molecule": curate.curate_molecules, "target": curate.curate_targets, "document": curate.curate_documents}
+    for name, job in curated.items():
+        assert rows.get(name, 0) + rows.get(f"{name}_rejects", 0) == job(spark, odd_dir).count() > 0
