@@ -280,20 +280,20 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, words_per_shingle:
     per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id of its group) and
     ``kept`` (whether it is that id). Words are runs of non-space characters, A-Z lower-cased; a text
     with fewer words than a shingle is one shingle. A null, empty or blank text has no shingles and
-    stands alone. Equal sets count once in the search, however many documents hold them. An empty
+    stands alone, and so does one without an id. Equal sets count once in the search, however many documents hold them. An empty
     table gives an empty result.
     """
     signed = stored(shingle_signatures(docs, words_per_shingle), "signatures")
     classes = stored(
-        signed.where("n_shingles > 0").groupBy("set_key", "signature").agg(F.min("doc_id").alias("id")), "set_classes"
+        signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_key", "signature").agg(F.min("doc_id").alias("id")), "set_classes"
     )
     members = stored(crowded(classes.select("id", "signature")), "set_members")
     groups = _linked_groups(members, docs, percent, words_per_shingle)
     found = classes.join(groups, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
     return (
         signed.join(found, "set_key", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
-        .withColumn("kept", F.col("doc_id") == F.col("component_id"))
+        .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
+        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
 
 
