@@ -16,16 +16,16 @@ from assaylake.llm.storage import stored
 from assaylake.llm.toxicity import MOST_LABELS, fit_toxicity_model, toxicity_scores
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with these ids, and all columns."""
-    return docs.join(ids, "doc_id", "left_semi").select(docs.columns)
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """All columns of the documents that have none of these ids; those without an id stay."""
+    return docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that score as toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = fit_toxicity_model(docs, stored(training_texts(docs, labels, "toxic", most_rows=MOST_LABELS), "labelled_texts"))
-    return _only(docs, toxicity_scores(docs, model).where("score < 0.5").select("doc_id"))
+    return _without(docs, toxicity_scores(docs, model).where("score >= 0.5"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,13 +36,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return _only(docs, near_duplicate_groups(docs, percent=80).where("kept").select("doc_id"))
+    return _without(docs, near_duplicate_groups(docs, percent=80).where("not kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold a passage of the benchmark."""
     leaks = benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, leaks)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
