@@ -45,7 +45,8 @@ def land_activity_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     cols = [KEY, "load_meta_id", "page_no", "item_pos", "fetched_at", "standard_value", "data_validity_comment"]
     landed = KeyedTable(spark, work_path(spark, "landed_activities"), KEY)
-    landed.merge(current_with_versions(activities(spark, base_dir), cols))
+    acts = activities(spark, base_dir)
+    landed.merge(current_with_versions(acts, cols), expected=acts.count())
     return landed.read().select(*cols, "versions")
 
 
@@ -222,7 +223,7 @@ def upsert_loads(incoming: DataFrame, table: KeyedTable) -> int:
     A stored row is replaced when the incoming one's (fetched_at, load_meta_id, page_no, item_pos) is greater
     or equal. As the newest version wins in any order, all new loads are merged at once.
     """
-    return table.merge(incoming, newest_first(incoming, table.key), F.col("load_meta_id"))
+    return table.merge(incoming, newest_first(incoming, table.key), F.col("load_meta_id"), expected=incoming.count())
 
 
 def upsert_activity_versions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,9 +15,19 @@ from assaylake.operators.versions import first_per_key
 ROWS_PER_BUCKET, LEAST_BUCKETS = 1_000_000, 8
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, target = _fs(spark, path)
+    return fs.exists(target)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    fs, target = _fs(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(target) if f.isDirectory()]
 
 
 @dataclass(frozen=True)
@@ -84,37 +94,59 @@ class KeyedTable:
         folders = [r.folder for r in commits.select("folder").collect()]
         return self.spark.read.schema("source STRING").parquet(*[f"{self.path}/sources/{f}" for f in folders])
 
-    def merge(self, rows: DataFrame, newest: Sequence[Column] = (), source: Column | None = None) -> int:
+    def merge(
+        self, rows: DataFrame, newest: Sequence[Column] = (), source: Column | str | None = None, expected: int | None = None
+    ) -> int:
         """Put ``rows`` into the table and return how many buckets were rewritten.
 
         Per key the first row by ``newest`` stays, among stored and incoming ones; in a tie, an incoming one.
-        ``source`` names each row's origin, and rows of an origin that was merged before are left out.
+        ``source`` names each row's origin, or the one origin of all; rows of an origin that was merged before
+        are left out.
+
+        The first merge computes ``rows`` once if ``expected`` says about how many there are. Otherwise they are
+        kept while they are counted and their buckets looked up.
         """
-        columns = rows.columns
-        rows = rows.withColumn("_source", (source if source is not None else F.lit(uuid.uuid4().hex)).cast("string"))
         commits, done = self._commits(), self.sources()
-        if done is not None and source is not None:
-            rows = rows.join(done.withColumnRenamed("source", "_source"), "_source", "left_anti")
-        buckets = self.buckets or LEAST_BUCKETS
-        if commits is not None:
-            buckets = commits.first().buckets
-        elif self.buckets is None:
-            buckets = max(buckets, -(-rows.count() // ROWS_PER_BUCKET))
-        rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(self.key), F.lit(buckets)).cast("int"))
-        changed = sorted(r[0] for r in rows.select("_bucket").distinct().collect())
-        if not changed:
-            return 0
-        merged = rows.drop("_source").withColumn("_new", F.lit(1))
-        files = self._files(commits) if commits is not None else {}
-        if stored := [files[b] for b in changed if b in files]:
-            old = self.spark.read.parquet(*stored).select(columns)
-            merged = merged.unionByName(old.withColumns({"_bucket": F.pmod(F.xxhash64(self.key), F.lit(buckets)).cast("int"), "_new": F.lit(0)}))
+        if isinstance(source, Column):
+            origins = rows.select(source.cast("string").alias("source")).distinct()
+            if done is not None:
+                rows = rows.withColumn("_source", source.cast("string")).join(done.withColumnRenamed("source", "_source"), "_source", "left_anti").drop("_source")
+                origins = origins.join(done, "source", "left_anti")
+        else:
+            if done is not None and source is not None and not done.filter(F.col("source") == source).isEmpty():
+                return 0
+            origins = self.spark.createDataFrame([(source or uuid.uuid4().hex,)], "source STRING").coalesce(1)
+        if commits is None and (self.buckets or expected is not None):
+            return self._write(rows, newest, origins, self.buckets or self._bucket_count(expected))
+        kept = rows.persist()
+        try:
+            if commits is None:
+                return self._write(kept, newest, origins, self._bucket_count(kept.count()))
+            return self._write(kept, newest, origins, commits.first().buckets, self._files(commits))
+        finally:
+            kept.unpersist()
+
+    @staticmethod
+    def _bucket_count(rows: int) -> int:
+        return max(LEAST_BUCKETS, -(-rows // ROWS_PER_BUCKET))
+
+    def _write(self, rows: DataFrame, newest: Sequence[Column], origins: DataFrame, buckets: int, files: Mapping[int, str] | None = None) -> int:
+        """Write new files for the buckets of ``rows``, with what ``files`` holds of them so far, and commit them."""
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(buckets)).cast("int")
+        merged = rows.withColumns({"_bucket": bucket, "_new": F.lit(1)})
+        if files:
+            changed = [r[0] for r in merged.select("_bucket").distinct().collect()]
+            if stored := [files[b] for b in changed if b in files]:
+                old = self.spark.read.parquet(*stored).select(rows.columns)
+                merged = merged.unionByName(old.withColumns({"_bucket": bucket, "_new": F.lit(0)}))
         # A bucket meets in one task, which then writes it as one file.
-        merged = first_per_key(merged.repartition(min(len(changed), 100_000), "_bucket"), ["_bucket", self.key], [*newest, F.col("_new").desc()])
+        merged = first_per_key(merged.repartition(min(buckets, 100_000), "_bucket"), ["_bucket", self.key], [*newest, F.col("_new").desc()])
         folder = uuid.uuid4().hex
         merged.drop("_new").write.partitionBy("_bucket").parquet(f"{self.path}/rows/{folder}")
-        rows.select(F.col("_source").alias("source")).distinct().write.parquet(f"{self.path}/sources/{folder}")
-        version = self.version() + 1
-        commit = self.spark.createDataFrame([(version, folder, buckets, changed)], "version INT, folder STRING, buckets INT, changed ARRAY<INT>")
+        changed = sorted(int(name.split("=")[1]) for name in folder_names(self.spark, f"{self.path}/rows/{folder}") if "=" in name)
+        if not changed:
+            return 0
+        origins.write.parquet(f"{self.path}/sources/{folder}")
+        commit = self.spark.createDataFrame([(self.version() + 1, folder, buckets, changed)], "version INT, folder STRING, buckets INT, changed ARRAY<INT>")
         commit.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
         return len(changed)

@@ -351,3 +351,16 @@ def test_entities_are_published_whole_under_the_latest_release(spark, odd_dir):
     curated = {"assay": curate.curate_assays, "molecule": curate.curate_molecules, "target": curate.curate_targets, "document": curate.curate_documents}
     for name, job in curated.items():
         assert rows.get(name, 0) + rows.get(f"{name}_rejects", 0) == job(spark, odd_dir).count() > 0
+
+
+def test_first_merge_computes_its_rows_once(spark, tmp_out):
+    computed = spark.sparkContext.accumulator(0)
+
+    def seen(k):
+        computed.add(1)
+        return k
+
+    rows = spark.range(50).select(F.udf(seen, "long")("id").alias("k"))
+    table = KeyedTable(spark, tmp_out, "k")
+    table.merge(rows, expected=50)
+    assert computed.value == 50 and table.read().count() == 50
