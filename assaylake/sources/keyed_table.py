@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from assaylake.operators.versions import first_per_key
 
 #: A new table gets one bucket for about so many rows of its first merge, but no fewer than LEAST_BUCKETS.
-ROWS_PER_BUCKET, LEAST_BUCKETS = 1_000_000, 8
+#: One task reads and writes a whole bucket.
+ROWS_PER_BUCKET, LEAST_BUCKETS = 100_000, 8
 
 
 def _fs(spark: SparkSession, path: str):
@@ -139,8 +140,8 @@ class KeyedTable:
             if stored := [files[b] for b in changed if b in files]:
                 old = self.spark.read.parquet(*stored).select(rows.columns)
                 merged = merged.unionByName(old.withColumns({"_bucket": bucket, "_new": F.lit(0)}))
-        # A bucket meets in one task, which then writes it as one file.
-        merged = first_per_key(merged.repartition(min(buckets, 100_000), "_bucket"), ["_bucket", self.key], [*newest, F.col("_new").desc()])
+        # Each bucket has a task of its own, which writes it as one file.
+        merged = first_per_key(merged.repartitionById(buckets, "_bucket"), ["_bucket", self.key], [*newest, F.col("_new").desc()])
         folder = uuid.uuid4().hex
         merged.drop("_new").write.partitionBy("_bucket").parquet(f"{self.path}/rows/{folder}")
         changed = sorted(int(name.split("=")[1]) for name in folder_names(self.spark, f"{self.path}/rows/{folder}") if "=" in name)

@@ -364,3 +364,12 @@ def test_first_merge_computes_its_rows_once(spark, tmp_out):
     table = KeyedTable(spark, tmp_out, "k")
     table.merge(rows, expected=50)
     assert computed.value == 50 and table.read().count() == 50
+
+
+def test_each_bucket_is_written_by_a_task_of_its_own(spark, tmp_out, monkeypatch):
+    monkeypatch.setattr("assaylake.sources.keyed_table.ROWS_PER_BUCKET", 100)
+    KeyedTable(spark, tmp_out, "k").merge(spark.range(4000).selectExpr("id AS k"))
+    written = [(r.task, r.bucket) for r in spark.read.parquet(f"{tmp_out}/rows/*").select(
+        F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).alias("task"), F.regexp_extract(F.input_file_name(), r"_bucket=(\d+)", 1).alias("bucket")
+    ).distinct().collect()]
+    assert len({t for t, _ in written}) == len({b for _, b in written}) == len(written) == 40
