@@ -18,16 +18,17 @@ from assaylake.sources.keyed_table import KeyedTable
 from assaylake.sources.tables import SCHEMAS, read_table
 
 
-def landed_stream(spark: SparkSession, base_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def landed_stream(spark: SparkSession, base_dir: str, table: str, bytes_per_batch: int | None = None) -> DataFrame:
     """New files of one landed table, as a stream with the declared schema.
 
     The table is a folder of part files, a single file, or several of either that start with its name.
+    All files that have landed by the start make one batch, as each batch rewrites the parts of the output
+    table that it changes. ``bytes_per_batch`` parts them into several, so that a restart repeats less.
     """
-    return (
-        spark.readStream.schema(SCHEMAS[table])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{base_dir.rstrip('/')}/{table}*.parquet")
-    )
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if bytes_per_batch is not None:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(f"{base_dir.rstrip('/')}/{table}*.parquet")
 
 
 def run_to_end(query) -> None:
@@ -56,12 +57,13 @@ def start_activity_slice(spark: SparkSession, base_dir: str, out_dir: str, vocab
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         # Versions are settled within the batch on the raw rows first, with the same tie-break as
         # the batch job, then across batches by the state merge.
-        narrow = batch.select(*dict.fromkeys(["activity_id", *VERSION_ORDER, *SLICE_INPUTS]))
-        cleaned = clean_slice(current_versions(narrow), vocabulary, carry=carry)
-        state.merge(cleaned, [F.col(c).desc() for c in VERSION_ORDER], F.lit(f"batch {batch_id}"))
+        cleaned = clean_slice(current_versions(batch), vocabulary, carry=carry)
+        state.merge(cleaned, [F.col(c).desc() for c in VERSION_ORDER], f"batch {batch_id}", expected=batch.count())
 
+    # Columns are chosen before the stream is cut into batches: a batch is read with all columns that it has.
     return (
         landed_stream(spark, base_dir, "activity_raw")
+        .select(*dict.fromkeys(["activity_id", *VERSION_ORDER, *SLICE_INPUTS]))
         .writeStream.foreachBatch(merge_batch)
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
         .trigger(availableNow=True)

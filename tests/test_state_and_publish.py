@@ -373,3 +373,12 @@ def test_each_bucket_is_written_by_a_task_of_its_own(spark, tmp_out, monkeypatch
         F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).alias("task"), F.regexp_extract(F.input_file_name(), r"_bucket=(\d+)", 1).alias("bucket")
     ).distinct().collect()]
     assert len({t for t, _ in written}) == len({b for _, b in written}) == len(written) == 40
+
+
+def test_slice_takes_all_landed_files_in_one_merge(spark, small_dir, tmp_out):
+    activity.activities(spark, small_dir).repartition(3).write.parquet(f"{tmp_out}/in/activity_raw.parquet")
+    vocab = spark.read.schema(SCHEMAS["vocabulary"]).parquet(f"{small_dir}/vocabulary.parquet")
+    streaming.run_to_end(streaming.start_activity_slice(spark, f"{tmp_out}/in", f"{tmp_out}/out", vocab))
+    assert streaming.activity_state(spark, f"{tmp_out}/out").version() == 1
+    got = spark_rows(streaming.read_activity_slice(spark, f"{tmp_out}/out"))
+    assert diff(got, spark_rows(activity.activity_measurement_slice(spark, small_dir))) is None
