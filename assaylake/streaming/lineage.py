@@ -48,7 +48,7 @@ def start_load_lineage(spark: SparkSession, base_dir: str, out_dir: str):
     table = lineage_table(spark, f"{out_dir}/lineage")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.merge(with_status(batch), source=F.lit(f"batch {batch_id}"))
+        table.merge(with_status(batch), source=f"batch {batch_id}")
 
     return (
         running_rollup(landed_stream(spark, base_dir, "load_page"))

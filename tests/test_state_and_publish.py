@@ -382,3 +382,12 @@ def test_slice_takes_all_landed_files_in_one_merge(spark, small_dir, tmp_out):
     assert streaming.activity_state(spark, f"{tmp_out}/out").version() == 1
     got = spark_rows(streaming.read_activity_slice(spark, f"{tmp_out}/out"))
     assert diff(got, spark_rows(activity.activity_measurement_slice(spark, small_dir))) is None
+
+
+def test_lineage_takes_all_landed_files_in_one_merge(spark, small_dir, tmp_out):
+    lineage.pages(spark, small_dir).repartition(3).write.parquet(f"{tmp_out}/in/load_page.parquet")
+    streaming.run_to_end(streaming_lineage.start_load_lineage(spark, f"{tmp_out}/in", f"{tmp_out}/out"))
+    table = lineage.lineage_table(spark, f"{tmp_out}/out/lineage")
+    assert table.version() == 1
+    want = streaming_lineage.with_status(streaming_lineage.running_rollup(lineage.pages(spark, small_dir)))
+    assert diff(spark_rows(table.read()), spark_rows(want)) is None
