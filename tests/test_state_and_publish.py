@@ -391,3 +391,10 @@ def test_lineage_takes_all_landed_files_in_one_merge(spark, small_dir, tmp_out):
     assert table.version() == 1
     want = streaming_lineage.with_status(streaming_lineage.running_rollup(lineage.pages(spark, small_dir)))
     assert diff(spark_rows(table.read()), spark_rows(want)) is None
+
+
+def test_quarantine_takes_all_landed_files_in_one_batch(spark, small_dir, tmp_out):
+    activity.activities(spark, small_dir).repartition(3).write.parquet(f"{tmp_out}/in/activity_raw.parquet")
+    streaming.run_to_end(streaming.start_reject_quarantine(spark, f"{tmp_out}/in", f"{tmp_out}/out"))
+    assert [f for f in os.listdir(f"{tmp_out}/out/_checkpoint/commits") if f.isdigit()] == ["0"]
+    assert streaming.parted_rows(spark, f"{tmp_out}/out", True).count() == activity.reject_incomplete_activities(spark, small_dir).count()
