@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from assaylake.functions.text import as_col, strip
 
@@ -31,6 +32,29 @@ def hash_fields(*cols: str | Column) -> Column:
     return F.sha2(F.concat_ws(FIELD_SEPARATOR, *[canonical_field(c) for c in cols]), 256)
 
 
+def _exact_texts(c: Column, kind: T.DataType) -> list[Column]:
+    """Texts that are equal for two values of one type only if these are equal in SQL."""
+    if isinstance(kind, T.StructType):
+        return [c.isNull().cast("string"), *[t for f in kind.fields for t in _exact_texts(c.getField(f.name), f.dataType)]]
+    if isinstance(kind, T.TimestampType):
+        return [F.unix_micros(c).cast("string")]
+    if isinstance(kind, T.DoubleType | T.FloatType):
+        return [F.when(c == 0, "0.0").otherwise(c.cast("string"))]  # also -0.0
+    if isinstance(kind, T.ArrayType | T.MapType):
+        raise TypeError(f"no exact text for {kind.simpleString()}")
+    return [c.cast("string")]
+
+
+def exact_digest(df: DataFrame) -> Column:
+    """SHA-256 (binary) of a row as it is, unlike ``hash_fields``: rows share it only if all columns are equal.
+
+    Each value is preceded by its length, so that neighbours can't run into each other; NULL is ``-``.
+    """
+    texts = [t for f in df.schema.fields for t in _exact_texts(F.col(f.name), f.dataType)]
+    marked = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.unhex(F.sha2(F.concat(*marked), 256))
+
+
 def uuid_namespace(name: str, version: str) -> str:
     """Namespace UUID for one pipeline name and version, as 32 hex digits."""
     return uuid.uuid5(uuid.NAMESPACE_URL, f"assaylake:{name}:{version}").hex

@@ -398,3 +398,23 @@ def test_quarantine_takes_all_landed_files_in_one_batch(spark, small_dir, tmp_ou
     streaming.run_to_end(streaming.start_reject_quarantine(spark, f"{tmp_out}/in", f"{tmp_out}/out"))
     assert [f for f in os.listdir(f"{tmp_out}/out/_checkpoint/commits") if f.isdigit()] == ["0"]
     assert streaming.parted_rows(spark, f"{tmp_out}/out", True).count() == activity.reject_incomplete_activities(spark, small_dir).count()
+
+
+def test_repeated_ids_are_compared_exactly_without_moving_whole_rows(spark):
+    at = dt.datetime(2025, 1, 1)
+    # Made-up rows: ids 1 to 5 each differ in one way only, ids 6 and 7 repeat a row, 8 is landed once.
+    rows = [
+        (1, "a", None, "x", 1.0, at, ("o", 1)), (1, "a", "x", None, 1.0, at, ("o", 1)),
+        (2, "a", "x", "y", 1.0, at, ("o", 1)), (2, "b", "x", "y", 1.0, at, ("o", 1)),
+        (3, "a", "x", "y", 1.0, at, ("o", 1)), (3, "a", "x", "y", 1.0, at + dt.timedelta(microseconds=1), ("o", 1)),
+        (4, "a", "x", "y", 1.0, at, None), (4, "a", "x", "y", 1.0, at, (None, None)),
+        (5, "a", "x1:y", "", 1.0, at, ("o", 1)), (5, "a", "x", "1:y", 1.0, at, ("o", 1)),
+        (6, None, None, "y", -0.0, at, ("o", None)), (6, None, None, "y", 0.0, at, ("o", None)),
+        (7, "a", "x", "y", float("nan"), at, None), (7, "a", "x", "y", float("nan"), at, None),
+        (8, "a", "x", "y", 1.0, at, None),
+    ]
+    df = spark.createDataFrame(rows, "activity_id long, load_meta_id string, s string, t string, d double, at timestamp, n struct<organism: string, tax_id: long>")
+    found = activity.duplicate_ids(df)
+    got = {r.activity_id: (r.n_rows, r.n_loads, r.identical) for r in found.collect()}
+    assert got == {1: (2, 1, False), 2: (2, 2, False), 3: (2, 1, False), 4: (2, 1, False), 5: (2, 1, False), 6: (2, 0, True), 7: (2, 1, True)}
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
