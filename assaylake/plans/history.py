@@ -20,7 +20,8 @@ def states(rows: DataFrame, key: str = "activity_id") -> DataFrame:
     state has no ``valid_to``. Spans of a record have neither gaps nor overlaps.
     """
     content = F.struct(*[c for c in rows.columns if c != key and c not in VERSION_ORDER])
-    fetched = first_per_key(rows, [key, "fetched_at"], newest_first(rows, key))
+    # All steps need a record's rows together: they are brought there once, by key.
+    fetched = first_per_key(rows.repartition(key), [key, "fetched_at"], newest_first(rows, key))
     in_time = Window.partitionBy(key).orderBy("fetched_at")
     new = F.lag("fetched_at").over(in_time).isNull() | ~F.lag(content).over(in_time).eqNullSafe(content)
     begun = fetched.withColumn("_new", new).filter("_new").drop("_new")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from assaylake.operators.indexing import dense_index
 from assaylake.operators.versions import current_versions
-from assaylake.plans import activity, assay, contracts, curate, extraction, lineage, publish
+from assaylake.plans import activity, assay, contracts, curate, extraction, history, lineage, publish
 from assaylake.sources.keyed_table import KeyedTable
 from assaylake.sources.tables import SCHEMAS
 from assaylake.streaming import activity as streaming
@@ -418,3 +418,8 @@ def test_repeated_ids_are_compared_exactly_without_moving_whole_rows(spark):
     got = {r.activity_id: (r.n_rows, r.n_loads, r.identical) for r in found.collect()}
     assert got == {1: (2, 1, False), 2: (2, 2, False), 3: (2, 1, False), 4: (2, 1, False), 5: (2, 1, False), 6: (2, 0, True), 7: (2, 1, True)}
     assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_history_moves_whole_rows_once(spark, small_dir):
+    plan = history.states(activity.activities(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
