@@ -25,6 +25,12 @@ def test_strip_removes_unicode_whitespace(spark):
     assert got == ["a b", "x", "y", "", None, ""]
 
 
+def test_collapse_takes_whitespace_and_nothing_else(spark):
+    others = [chr(c) for c in range(1, 0x3100) if chr(c) not in text.WHITESPACE_CHARS]
+    assert one_column(spark, [f"a{c}{c}b" for c in text.WHITESPACE_CHARS], text.collapse) == ["a b"] * len(text.WHITESPACE_CHARS)
+    assert one_column(spark, [f"a{c}{c}b" for c in others], text.collapse) == [f"a{c}{c}b" for c in others]
+
+
 def test_collapse_and_blank(spark):
     assert one_column(spark, ["a \t\n b", "  ", None], text.collapse) == ["a b", "", None]
     assert one_column(spark, ["  x ", "   ", None], text.stripped_or_null) == ["x", None, None]

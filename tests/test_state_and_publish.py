@@ -423,3 +423,9 @@ def test_repeated_ids_are_compared_exactly_without_moving_whole_rows(spark):
 def test_history_moves_whole_rows_once(spark, small_dir):
     plan = history.states(activity.activities(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_contract_checks_read_the_curated_data_from_a_table(spark, small_dir):
+    summary = {r.section: r.n for r in curate.failure_summary(spark, small_dir).collect()}
+    tables = spark.read.parquet(f"{spark.conf.get('spark.checkpoint.dir')}/assaylake/curated_activities/*")
+    assert tables.columns == curate.ACTIVITY.names and tables.count() > 0 and summary["total"] >= summary["affected_rows"]
