@@ -429,3 +429,10 @@ def test_contract_checks_read_the_curated_data_from_a_table(spark, small_dir):
     summary = {r.section: r.n for r in curate.failure_summary(spark, small_dir).collect()}
     tables = spark.read.parquet(f"{spark.conf.get('spark.checkpoint.dir')}/assaylake/curated_activities/*")
     assert tables.columns == curate.ACTIVITY.names and tables.count() > 0 and summary["total"] >= summary["affected_rows"]
+
+
+def test_csv_rows_are_sorted_by_value_not_by_text(spark, tmp_out):
+    publish.write_csv(spark.range(8, 12).repartition(3), f"{tmp_out}/csv", ["id"])
+    files = sorted(f for f in os.listdir(f"{tmp_out}/csv") if f.endswith(".csv"))
+    lines = [line for f in files for line in open(f"{tmp_out}/csv/{f}").read().splitlines() if line != '"id"']
+    assert lines == ['"8"', '"9"', '"10"', '"11"']
