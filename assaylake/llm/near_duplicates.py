@@ -22,6 +22,10 @@ LEAST_DEPTH = 4
 REACH = 32
 #: Standard deviations of the signature's estimate that a pair may lie below the threshold.
 SLACK = 4.5
+#: Parts of the hash range; a signature keeps four bits of a set's least hash in each.
+BINS = 512
+#: A signature: MinHash values, the bins (two a byte, zero if empty) and the number of shingles.
+SIGNATURE = np.dtype([("least", ">u2", ORDERS * DEPTH), ("bins", "u1", BINS // 2), ("size", "<u4")])
 
 _FACTORS = np.random.default_rng(20240101).integers(0, 1 << 63, ORDERS * DEPTH, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -35,11 +39,38 @@ def _shingle_sets(column: pa.Array, words_per_shingle: int) -> Iterator[tuple[in
 
 
 def _signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of two-byte MinHash values per set that isn't empty."""
-    values = np.concatenate(sets)
-    starts = np.cumsum([0, *(len(s) for s in sets[:-1])])
+    """The signature of each set; sets are sorted and not empty."""
+    values, sizes = np.concatenate(sets), np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
     least = np.stack([np.minimum.reduceat(values * factor, starts) for factor in _FACTORS], axis=1)
-    return (mixed(least) >> np.uint64(48)).astype(">u2")
+    at = np.repeat(np.arange(len(sets)) * BINS, sizes) + (values >> np.uint64(64 - BINS.bit_length() + 1)).astype(np.int64)
+    first = np.flatnonzero(np.diff(at, prepend=-1))
+    bins = np.zeros(len(sets) * BINS, np.uint8)
+    bins[at[first]] = (values[first] & np.uint64(0xFFFF)) % np.uint64(15) + np.uint64(1)
+    made = np.zeros(len(sets), SIGNATURE)
+    made["least"], made["size"] = mixed(least) >> np.uint64(48), sizes
+    made["bins"] = (bins[::2] << 4 | bins[1::2]).reshape(len(sets), -1)
+    return made
+
+
+def _read_signatures(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), SIGNATURE)
+
+
+def _may_link(left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the bins of each pair of signatures leave room for an overlap of ``percent``.
+
+    Every bin that differs stands for a shingle that only one of the sets has, and linked sets have few of these.
+    That bound is exact, and sharp for sets that fill few bins. Long sets fill all of them, and then the share of
+    bins that differ estimates the overlap.
+    """
+    share = percent / 100
+    differ, filled = (
+        ((bins & 0xF0) != 0).sum(1) + ((bins & 0x0F) != 0).sum(1) for bins in (left["bins"] ^ right["bins"], left["bins"] | right["bins"])
+    )
+    apart = (left["size"].astype(np.int64) + right["size"]) * (1 - share) / (1 + share)
+    likely = filled * (1 - share) + SLACK * np.sqrt(filled * share * (1 - share))
+    return differ <= np.minimum(apart, likely) + 1e-6
 
 
 def shingle_signatures(docs: DataFrame, words_per_shingle: int = 5) -> DataFrame:
@@ -91,18 +122,26 @@ def crowded(signatures: DataFrame) -> DataFrame:
     return signatures.join(ids, "id", "left_semi")
 
 
-def forest_candidates(members: DataFrame, reach: int, alike: int, related: int) -> DataFrame:
+def forest_candidates(members: DataFrame, reach: int, alike: int, related: int, percent: int) -> DataFrame:
     """Pairs ``a < b`` from different components that stand close together in one of the forest's sorted orders.
 
     ``members`` has ``id``, ``signature``, ``component`` and ``hub``. Order k sorts by the signature from its k-th
     part on, so documents that agree in one part are told apart by the next ones. A document meets ``reach`` rows
     before and after it, and as many with each run of one component reduced to its ends, so that a large group
     doesn't part others. Signatures are compared on the spot: ``shared`` counts the equal values of a pair with
-    ``alike`` or more. With ``related`` or more, each is also paired with the other's hub, and ``shared`` is null.
+    ``alike`` or more whose bins allow an overlap of ``percent``. With ``related`` or more, each is also paired with
+    the other's hub, and ``shared`` is null.
     """
-    width = 2 * DEPTH
+    width, whole = 2 * DEPTH, 2 * DEPTH * ORDERS
     turned = [
-        F.struct(F.lit(k).alias("tree"), F.concat(F.expr(f"substring(signature, {k * width + 1})"), F.substring("signature", 1, k * width)).alias("sign"))
+        F.struct(
+            F.lit(k).alias("tree"),
+            F.concat(
+                F.substring("signature", k * width + 1, whole - k * width),
+                F.substring("signature", 1, k * width),
+                F.expr(f"substring(signature, {whole + 1})"),
+            ).alias("sign"),
+        )
         for k in range(ORDERS)
     ]
     rows = members.select("id", "component", "hub", F.explode(F.array(*turned)).alias("at")).select("at.tree", "at.sign", "id", "component", "hub")
@@ -110,11 +149,12 @@ def forest_candidates(members: DataFrame, reach: int, alike: int, related: int)
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Columns of `at`: tree, id, component, hub.
-        at, sign = np.zeros((0, 4), np.int64), np.zeros((0, ORDERS * DEPTH), np.uint16)
+        at, sign = np.zeros((0, 4), np.int64), np.zeros(0, SIGNATURE)
         for batch in batches:
             kept = len(at)
             at = np.concatenate([at, np.stack([batch.column(c).to_numpy() for c in ("tree", "id", "component", "hub")], 1)])
-            sign = np.concatenate([sign, np.frombuffer(b"".join(batch.column("sign").to_pylist()), np.uint16).reshape(-1, ORDERS * DEPTH)])
+            sign = np.concatenate([sign, _read_signatures(batch.column("sign"))])
+            least = sign["least"]
             differs = np.concatenate([[True], (at[1:, [0, 2]] != at[:-1, [0, 2]]).any(1), [True]])
             every, ends = np.arange(len(at)), np.flatnonzero(differs[:-1] | differs[1:])
             found = [np.zeros((0, 3), np.int64)]
@@ -123,13 +163,13 @@ def forest_candidates(members: DataFrame, reach: int, alike: int, related: int)
                     later, earlier = line[step:], line[:-step]
                     new = later >= kept
                     later, earlier = later[new], earlier[new]
-                    near = (at[later, 0] == at[earlier, 0]) & (sign[later, :LEAST_DEPTH] == sign[earlier, :LEAST_DEPTH]).all(1)
+                    near = (at[later, 0] == at[earlier, 0]) & (least[later, :LEAST_DEPTH] == least[earlier, :LEAST_DEPTH]).all(1)
                     if not near.any():
                         break
                     near &= at[later, 2] != at[earlier, 2]
                     later, earlier = later[near], earlier[near]
-                    shared = (sign[later] == sign[earlier]).sum(1)
-                    direct = shared >= alike
+                    shared = (least[later] == least[earlier]).sum(1)
+                    direct = (shared >= alike) & _may_link(sign[later], sign[earlier], percent)
                     found.append(np.stack([at[later, 1], at[earlier, 1], shared], 1)[direct])
                     for x, y in ((later, earlier), (earlier, later)):
                         by_hub = (shared >= related) & (at[y, 3] != at[y, 1])
@@ -146,17 +186,15 @@ def forest_candidates(members: DataFrame, reach: int, alike: int, related: int)
     return found.groupBy("a", "b").agg(F.max("shared").alias("shared"))
 
 
-def _with_signatures(pairs: DataFrame, members: DataFrame, alike: int) -> DataFrame:
-    """Pairs whose signatures have ``alike`` or more equal values, with their number as ``shared``."""
+def _with_signatures(pairs: DataFrame, members: DataFrame, alike: int, percent: int) -> DataFrame:
+    """Pairs whose signatures have ``alike`` or more equal values, their number as ``shared``, and bins that allow ``percent``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, ORDERS * DEPTH) for c in ("sign_a", "sign_b")
-            )
-            shared = (left == right).sum(1)
+            left, right = (_read_signatures(batch.column(c)) for c in ("sign_a", "sign_b"))
+            shared = (left["least"] == right["least"]).sum(1)
             full = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(shared, pa.int64())], names=["a", "b", "shared"])
-            yield full.filter(pa.array(shared >= alike))
+            yield full.filter(pa.array((shared >= alike) & _may_link(left, right, percent)))
 
     return (
         pairs.select("a", "b")
@@ -254,14 +292,14 @@ def _linked_groups(members: DataFrame, docs: DataFrame, percent: int, words_per_
         return int(values * (share - SLACK * (max(share, 0) * (1 - share) / values) ** 0.5))
 
     alike, related = least(percent / 100), least(max(2 * percent / 100 - 1, 0))
-    tried = stored(_with_signatures(_representatives(members), members, alike).select("a", "b"), "representatives")
+    tried = stored(_with_signatures(_representatives(members), members, alike, percent).select("a", "b"), "representatives")
     links = stored(_confirmed(tried, docs, percent, words_per_shingle), "set_links")
     groups, width = connected_components(links), REACH // 4
     while True:
         known = members.join(groups, "id", "left").join(_hubs(links), "id", "left")
         known = known.select("id", "signature", F.coalesce("component", "id").alias("component"), F.coalesce("hub", "id").alias("hub"))
-        near = stored(forest_candidates(known, width, alike, related).join(tried, ["a", "b"], "left_anti"), "near_pairs")
-        by_hub = _with_signatures(near.where("shared is null"), members, alike)
+        near = stored(forest_candidates(known, width, alike, related, percent).join(tried, ["a", "b"], "left_anti"), "near_pairs")
+        by_hub = _with_signatures(near.where("shared is null"), members, alike, percent)
         likely = stored(near.where("shared is not null").unionByName(by_hub), "likely_pairs")
         chosen = likely.select("a", "b") if width == REACH else stored(_most_alike(likely, width), "chosen_pairs")
         new = stored(_confirmed(chosen, docs, percent, words_per_shingle), "set_links")

@@ -63,6 +63,24 @@ def test_copies_edited_in_different_places_join_their_original(spark):
     assert {r.component_id for r in near_duplicates.near_duplicate_groups(df, 85).collect()} == {0}
 
 
+def test_signatures_tell_similar_sets_from_linked_ones():
+    # Made up: pairs of sets that share 86 percent of their union, which must stay, and pairs that share 75.
+    rng = np.random.default_rng(4)
+    for size, similar_kept in ((4, 1), (150, 0.05), (5000, 0.5)):
+        may_link = {}
+        for percent in (86, 75):
+            values = [np.unique(rng.integers(0, 1 << 64, size, np.uint64)) for _ in range(300)]
+            apart = size * (100 - percent) // 200
+            left, right = [], []
+            for v in values:
+                mixed = rng.permutation(v)
+                left.append(np.sort(mixed[apart:]))
+                right.append(np.sort(np.delete(mixed, np.arange(apart, 2 * apart))))
+            may_link[percent] = near_duplicates._may_link(near_duplicates._signatures(left), near_duplicates._signatures(right), 85)
+        assert may_link[86].all()
+        assert may_link[75].mean() <= similar_kept
+
+
 def test_embedding_links_match_all_pairs(spark):
     rng = np.random.default_rng(5)
     centre = rng.standard_normal((6, 16))
