@@ -165,6 +165,25 @@ def test_dedupe_items_ignores_result_flag(spark):
     ]
 
 
+def test_property_text_is_parsed_once_however_many_items_it_has(spark):
+    text = '[{"type": "A", "value": "1"}, {"type": "A", "value": "1", "result_flag": 1}, {"type": "B"}]'
+    df = spark.createDataFrame([(text,), (None,)], "p string")
+
+    def parsers(rows):
+        return rows._jdf.queryExecution().optimizedPlan().toString().lower().count("from_json")
+
+    distinct = js.with_distinct_items(df, "p", "items")
+    assert [[i.type for i in r["items"]] for r in distinct.collect()] == [["A", "B"], []]
+    assert 0 < parsers(distinct) == parsers(df.select("p", js.property_items("p").alias("items")))
+    assert parsers(distinct) < parsers(df.select("p", js.dedupe_items(js.property_items("p"))))
+
+
+def test_title_case_of_plain_and_other_texts(spark):
+    df = spark.createDataFrame([("homo  SAPIENS ",), ("o'neil-smith 2b",), ("éCOLE b",), ("",), ("a\n",), (None,)], "t string")
+    assert [r[0] for r in df.select(text.title_case("t")).collect()] == ["Homo  Sapiens ", "O'Neil-Smith 2B", "École B", "", "A\n", None]
+
+
+
 def test_canonical_json_sorts_keys_at_every_level(spark):
     texts = ['{"b": 1, "a": {"d": null, "c": [3, {"z": 1, "y": 2}]}}', "[1, 2]", "nope", "", None]
     got = one_column(spark, texts, js.canonical_json_object)
