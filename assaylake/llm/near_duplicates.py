@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ SLACK = 4.5
 BINS = 512
 #: A signature: MinHash values, the bins (two a byte, zero if empty) and the number of shingles.
 SIGNATURE = np.dtype([("least", ">u2", ORDERS * DEPTH), ("bins", "u1", BINS // 2), ("size", "<u4")])
+#: What a document keeps of its hub's signature: in which bins both are equal, and the hub's number of shingles.
+HUB_BINS = np.dtype([("same", "u1", BINS // 8), ("size", "<u4")])
 
 _FACTORS = np.random.default_rng(20240101).integers(0, 1 << 63, ORDERS * DEPTH, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -57,22 +60,42 @@ def _read_signatures(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), SIGNATURE)
 
 
-def _may_link(left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
-    """Whether the bins of each pair of signatures leave room for an overlap of ``percent``.
+def _allowed(differ: np.ndarray, filled: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets with ``sizes`` shingles together may overlap by ``percent`` if ``differ`` of ``filled`` bins differ.
 
     Every bin that differs stands for a shingle that only one of the sets has, and linked sets have few of these.
     That bound is exact, and sharp for sets that fill few bins. Long sets fill all of them, and then the share of
     bins that differ estimates the overlap.
     """
     share = percent / 100
-    differ, filled = (
-        ((bins & 0xF0) != 0).sum(1) + ((bins & 0x0F) != 0).sum(1) for bins in (left["bins"] ^ right["bins"], left["bins"] | right["bins"])
-    )
-    apart = (left["size"].astype(np.int64) + right["size"]) * (1 - share) / (1 + share)
+    apart = sizes * (1 - share) / (1 + share)
     likely = filled * (1 - share) + SLACK * np.sqrt(filled * share * (1 - share))
     return differ <= np.minimum(apart, likely) + 1e-6
 
 
+def _in_use(bins: np.ndarray) -> np.ndarray:
+    """For each row of packed bins, which of its BINS are not zero."""
+    return np.stack([(bins & 0xF0) != 0, (bins & 0x0F) != 0], 2).reshape(len(bins), BINS)
+
+
+def _may_link(left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the bins of each pair of signatures leave room for an overlap of ``percent``."""
+    differ, filled = (_in_use(bins).sum(1) for bins in (left["bins"] ^ right["bins"], left["bins"] | right["bins"]))
+    return _allowed(differ, filled, left["size"].astype(np.int64) + right["size"], percent)
+
+
+def _may_link_hub(sign: np.ndarray, met: np.ndarray, hub: np.ndarray, percent: int) -> np.ndarray:
+    """Whether documents may overlap by ``percent`` with the hubs of the documents they met.
+
+    Where the met document equals its hub, a bin that differs from the one differs from the other. The remaining bins
+    count as filled and equal, so no pair is ruled out that the hub's whole signature would allow.
+    """
+    same = np.unpackbits(hub["same"], axis=1).astype(bool)
+    differ = (_in_use(sign["bins"] ^ met["bins"]) & same).sum(1)
+    filled = (_in_use(sign["bins"] | met["bins"]) | ~same).sum(1)
+    return _allowed(differ, filled, sign["size"].astype(np.int64) + hub["size"], percent)
+
+
 def shingle_signatures(docs: DataFrame, words_per_shingle: int = 5) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``set_key`` and ``signature``, the last two null without words."""
 
@@ -125,12 +148,12 @@ def crowded(signatures: DataFrame) -> DataFrame:
 def forest_candidates(members: DataFrame, reach: int, alike: int, related: int, percent: int) -> DataFrame:
     """Pairs ``a < b`` from different components that stand close together in one of the forest's sorted orders.
 
-    ``members`` has ``id``, ``signature``, ``component`` and ``hub``. Order k sorts by the signature from its k-th
+    ``members`` has ``id``, ``signature``, ``component``, ``hub`` and ``hub_bins`` (null for its own hub). Order k sorts by the signature from its k-th
     part on, so documents that agree in one part are told apart by the next ones. A document meets ``reach`` rows
     before and after it, and as many with each run of one component reduced to its ends, so that a large group
     doesn't part others. Signatures are compared on the spot: ``shared`` counts the equal values of a pair with
     ``alike`` or more whose bins allow an overlap of ``percent``. With ``related`` or more, each is also paired with
-    the other's hub, and ``shared`` is null.
+    the other's hub if the bins known of it allow that overlap, and ``shared`` is null.
     """
     width, whole = 2 * DEPTH, 2 * DEPTH * ORDERS
     turned = [
@@ -144,16 +167,19 @@ def forest_candidates(members: DataFrame, reach: int, alike: int, related: int,
         )
         for k in range(ORDERS)
     ]
-    rows = members.select("id", "component", "hub", F.explode(F.array(*turned)).alias("at")).select("at.tree", "at.sign", "id", "component", "hub")
+    carried = ["id", "component", "hub", "hub_bins"]
+    rows = members.select(*carried, F.explode(F.array(*turned)).alias("at")).select("at.tree", "at.sign", *carried)
     keys = ["tree", "sign", "id"]
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Columns of `at`: tree, id, component, hub.
-        at, sign = np.zeros((0, 4), np.int64), np.zeros(0, SIGNATURE)
+        at, sign, hub = np.zeros((0, 4), np.int64), np.zeros(0, SIGNATURE), np.zeros(0, HUB_BINS)
         for batch in batches:
             kept = len(at)
             at = np.concatenate([at, np.stack([batch.column(c).to_numpy() for c in ("tree", "id", "component", "hub")], 1)])
             sign = np.concatenate([sign, _read_signatures(batch.column("sign"))])
+            known = b"".join(pc.fill_null(batch.column("hub_bins"), bytes(HUB_BINS.itemsize)).to_pylist())
+            hub = np.concatenate([hub, np.frombuffer(known, HUB_BINS)])
             least = sign["least"]
             differs = np.concatenate([[True], (at[1:, [0, 2]] != at[:-1, [0, 2]]).any(1), [True]])
             every, ends = np.arange(len(at)), np.flatnonzero(differs[:-1] | differs[1:])
@@ -173,14 +199,16 @@ def forest_candidates(members: DataFrame, reach: int, alike: int, related: int,
                     found.append(np.stack([at[later, 1], at[earlier, 1], shared], 1)[direct])
                     for x, y in ((later, earlier), (earlier, later)):
                         by_hub = (shared >= related) & (at[y, 3] != at[y, 1])
-                        found.append(np.stack([at[x, 1], at[y, 3], np.full(len(x), -1)], 1)[by_hub])
+                        x, y = x[by_hub], y[by_hub]
+                        allowed = _may_link_hub(sign[x], sign[y], hub[y], percent)
+                        found.append(np.stack([at[x, 1], at[y, 3], np.full(len(x), -1)], 1)[allowed])
             pairs = np.concatenate(found)
             pairs = np.unique(np.concatenate([np.sort(pairs[:, :2], axis=1), pairs[:, 2:]], 1), axis=0)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(pairs[:, 2], mask=pairs[:, 2] < 0)], names=["a", "b", "shared"]
             )
-            carried = np.union1d(every[-reach:], ends[-reach:])
-            at, sign = at[carried], sign[carried]
+            last = np.union1d(every[-reach:], ends[-reach:])
+            at, sign, hub = at[last], sign[last], hub[last]
 
     found = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(neighbours, "a long, b long, shared long")
     return found.groupBy("a", "b").agg(F.max("shared").alias("shared"))
@@ -256,6 +284,26 @@ def _hubs(links: DataFrame) -> DataFrame:
     return around.join(degree, "b").groupBy(F.col("a").alias("id")).agg(F.max_by("b", F.struct("degree", "b")).alias("hub"))
 
 
+def _with_hub_bins(hubs: DataFrame, members: DataFrame) -> DataFrame:
+    """``id``, ``hub`` and ``hub_bins`` of each document whose hub is another one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, other = (_read_signatures(batch.column(c)) for c in ("signature", "sign_hub"))
+            made = np.zeros(len(own), HUB_BINS)
+            made["same"], made["size"] = np.packbits(~_in_use(own["bins"] ^ other["bins"]), axis=1), other["size"]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("hub"), pa.array([m.tobytes() for m in made], pa.binary())], names=["id", "hub", "hub_bins"]
+            )
+
+    return (
+        hubs.where("id <> hub")
+        .join(members.select("id", "signature"), "id")
+        .join(members.select(F.col("id").alias("hub"), F.col("signature").alias("sign_hub")), "hub")
+        .mapInArrow(run, "id long, hub long, hub_bins binary")
+    )
+
+
 def _representatives(members: DataFrame) -> DataFrame:
     """A pair for each document with the representative that most of its regions share.
 
@@ -296,8 +344,8 @@ def _linked_groups(members: DataFrame, docs: DataFrame, percent: int, words_per_
     links = stored(_confirmed(tried, docs, percent, words_per_shingle), "set_links")
     groups, width = connected_components(links), REACH // 4
     while True:
-        known = members.join(groups, "id", "left").join(_hubs(links), "id", "left")
-        known = known.select("id", "signature", F.coalesce("component", "id").alias("component"), F.coalesce("hub", "id").alias("hub"))
+        known = members.join(groups, "id", "left").join(_with_hub_bins(_hubs(links), members), "id", "left")
+        known = known.select("id", "signature", F.coalesce("component", "id").alias("component"), F.coalesce("hub", "id").alias("hub"), "hub_bins")
         near = stored(forest_candidates(known, width, alike, related, percent).join(tried, ["a", "b"], "left_anti"), "near_pairs")
         by_hub = _with_signatures(near.where("shared is null"), members, alike, percent)
         likely = stored(near.where("shared is not null").unionByName(by_hub), "likely_pairs")

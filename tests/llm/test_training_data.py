@@ -63,6 +63,25 @@ def test_copies_edited_in_different_places_join_their_original(spark):
     assert {r.component_id for r in near_duplicates.near_duplicate_groups(df, 85).collect()} == {0}
 
 
+def test_only_documents_that_may_match_a_hub_are_paired_with_it(spark):
+    # Made up: copies of document 0 with 3 edits, 20 documents with 6 that match it by 86 percent, 60 with 14 that don't.
+    rng = np.random.default_rng(5)
+    edits = [0] + [3] * 200 + [6] * 20 + [14] * 60
+    texts = []
+    for i, n in enumerate(edits):
+        words = [f"term{k}" for k in range(400)]
+        for place in rng.choice(np.arange(1, 79), n, replace=False) * 5:
+            words[place] = f"edit{i}x{place}"
+        texts.append(" ".join(words))
+    signed = near_duplicates.shingle_signatures(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    members = signed.select(F.col("doc_id").alias("id"), "signature").localCheckpoint()
+    hubs = members.where("id <= 200").select("id", F.lit(0).cast("long").alias("hub"))
+    known = members.join(near_duplicates._with_hub_bins(hubs, members), "id", "left").withColumn("hub", F.coalesce("hub", "id"))
+    known = known.withColumn("component", F.col("hub"))
+    pairs = near_duplicates.forest_candidates(known, 32, 90, 66, 85).where("a = 0").collect()
+    assert {r.b for r in pairs} == {i for i, n in enumerate(edits) if n == 6}
+
+
 def test_signatures_tell_similar_sets_from_linked_ones():
     # Made up: pairs of sets that share 86 percent of their union, which must stay, and pairs that share 75.
     rng = np.random.default_rng(4)
