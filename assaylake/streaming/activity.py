@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from assaylake.operators.versions import VERSION_ORDER, current_versions
 from assaylake.plans.activity import ROW_KEY, SLICE_COLUMNS, SLICE_INPUTS, clean_slice, rejection_reason
 from assaylake.functions.text import normalize_id
-from assaylake.session import work_path
+from assaylake.session import session_with, work_path
 from assaylake.sources.keyed_table import KeyedTable
 from assaylake.sources.tables import SCHEMAS, read_table
 
@@ -96,9 +96,11 @@ def start_reject_quarantine(spark: SparkSession, base_dir: str, out_dir: str):
     """Part arriving rows into complete ones, which flow on to curation, and quarantined ones with the reason.
 
     Both are tables in the same output, ``quarantined=false`` and ``quarantined=true``; the file sink
-    commits each batch exactly once, recorded in its checkpoint.
+    commits each batch exactly once, recorded in its checkpoint. Each task keeps a file of both open, as it would
+    otherwise sort its whole rows by table first.
     """
-    judged = with_rejection(landed_stream(spark, base_dir, "activity_raw"))
+    session = session_with(spark, {"spark.sql.maxConcurrentOutputFileWriters": "2"})
+    judged = with_rejection(landed_stream(session, base_dir, "activity_raw"))
     return (
         judged.withColumn("quarantined", F.col("reason").isNotNull())
         .writeStream.format("parquet")

@@ -393,6 +393,17 @@ def test_lineage_takes_all_landed_files_in_one_merge(spark, small_dir, tmp_out):
     assert diff(spark_rows(table.read()), spark_rows(want)) is None
 
 
+def test_quarantine_writes_both_tables_without_sorting_rows(spark, tmp_out):
+    # Made up: one complete row and one without a molecule.
+    rows = [(1, "CHEMBL1", "CHEMBL2"), (2, "CHEMBL1", None)]
+    spark.createDataFrame(rows, "activity_id long, assay_chembl_id string, molecule_chembl_id string").write.parquet(f"{tmp_out}/in/activity_raw.parquet")
+    query = streaming.start_reject_quarantine(spark, f"{tmp_out}/in", f"{tmp_out}/out")
+    streaming.run_to_end(query)
+    writers = "spark.sql.maxConcurrentOutputFileWriters"
+    assert query._jsq.sparkSession().conf().get(writers) == "2" and spark.conf.get(writers) == "0"
+    assert [[r.activity_id for r in streaming.parted_rows(spark, f"{tmp_out}/out", q).collect()] for q in (False, True)] == [[1], [2]]
+
+
 def test_quarantine_takes_all_landed_files_in_one_batch(spark, small_dir, tmp_out):
     activity.activities(spark, small_dir).repartition(3).write.parquet(f"{tmp_out}/in/activity_raw.parquet")
     streaming.run_to_end(streaming.start_reject_quarantine(spark, f"{tmp_out}/in", f"{tmp_out}/out"))
