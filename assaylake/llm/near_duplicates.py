@@ -148,7 +148,8 @@ def crowded(signatures: DataFrame) -> DataFrame:
 def forest_candidates(members: DataFrame, reach: int, alike: int, related: int, percent: int) -> DataFrame:
     """Pairs ``a < b`` from different components that stand close together in one of the forest's sorted orders.
 
-    ``members`` has ``id``, ``signature``, ``component``, ``hub`` and ``hub_bins`` (null for its own hub). Order k sorts by the signature from its k-th
+    ``members`` has ``id``, ``signature``, ``component``, ``hub`` and ``hub_bins`` (null for its own hub), and may have
+    ``trees``, the only orders in which to look for its neighbours. Order k sorts by the signature from its k-th
     part on, so documents that agree in one part are told apart by the next ones. A document meets ``reach`` rows
     before and after it, and as many with each run of one component reduced to its ends, so that a large group
     doesn't part others. Signatures are compared on the spot: ``shared`` counts the equal values of a pair with
@@ -156,19 +157,14 @@ def forest_candidates(members: DataFrame, reach: int, alike: int, related: int,
     the other's hub if the bins known of it allow that overlap, and ``shared`` is null.
     """
     width, whole = 2 * DEPTH, 2 * DEPTH * ORDERS
-    turned = [
-        F.struct(
-            F.lit(k).alias("tree"),
-            F.concat(
-                F.substring("signature", k * width + 1, whole - k * width),
-                F.substring("signature", 1, k * width),
-                F.expr(f"substring(signature, {whole + 1})"),
-            ).alias("sign"),
-        )
-        for k in range(ORDERS)
-    ]
+    trees = F.col("trees") if "trees" in members.columns else F.sequence(F.lit(0), F.lit(ORDERS - 1))
     carried = ["id", "component", "hub", "hub_bins"]
-    rows = members.select(*carried, F.explode(F.array(*turned)).alias("at")).select("at.tree", "at.sign", *carried)
+    turned = F.concat(
+        F.expr(f"substring(signature, tree * {width} + 1, {whole} - tree * {width})"),
+        F.expr(f"substring(signature, 1, tree * {width})"),
+        F.expr(f"substring(signature, {whole + 1})"),
+    )
+    rows = members.select(*carried, "signature", F.explode(trees).alias("tree")).select("tree", turned.alias("sign"), *carried)
     keys = ["tree", "sign", "id"]
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,7 +177,8 @@ def forest_candidates(members: DataFrame, reach: int, alike: int, related: int,
             known = b"".join(pc.fill_null(batch.column("hub_bins"), bytes(HUB_BINS.itemsize)).to_pylist())
             hub = np.concatenate([hub, np.frombuffer(known, HUB_BINS)])
             least = sign["least"]
-            differs = np.concatenate([[True], (at[1:, [0, 2]] != at[:-1, [0, 2]]).any(1), [True]])
+            lead = least[:, :LEAST_DEPTH]
+            differs = np.concatenate([[True], (at[1:, [0, 2]] != at[:-1, [0, 2]]).any(1) | (lead[1:] != lead[:-1]).any(1), [True]])
             every, ends = np.arange(len(at)), np.flatnonzero(differs[:-1] | differs[1:])
             found = [np.zeros((0, 3), np.int64)]
             for line in (every, ends) if len(ends) < len(at) else (every,):
@@ -304,18 +301,45 @@ def _with_hub_bins(hubs: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _representatives(members: DataFrame) -> DataFrame:
-    """A pair for each document with the representative that most of its regions share.
+def _regions(members: DataFrame) -> DataFrame:
+    """``id``, ``tree``, ``region`` and its number of documents ``n``, for regions of more than one.
 
-    Documents that agree in the leading values of an order form a region, and its representative is the one whose
-    own regions hold the most documents: of copies edited in different places that is their original, which all
-    of them resemble more than each other. So a group of any density needs one comparison a document.
+    Documents that agree in the leading values of an order form a region. All candidate pairs lie within one.
     """
     width = 2 * DEPTH
-    leads = F.array(*(F.xxhash64(F.lit(k), F.substring("signature", k * width + 1, 2 * LEAST_DEPTH)) for k in range(ORDERS)))
-    regions = members.select("id", F.explode(leads).alias("region"))
-    shared = regions.groupBy("region").agg(F.count("*").alias("n")).where("n > 1")
-    crowds = stored(regions.join(shared, "region"), "regions")
+    leads = [
+        F.struct(F.lit(k).alias("tree"), F.xxhash64(F.lit(k), F.substring("signature", k * width + 1, 2 * LEAST_DEPTH)).alias("region"))
+        for k in range(ORDERS)
+    ]
+    regions = members.select("id", F.explode(F.array(*leads)).alias("at")).select("id", "at.*")
+    return regions.join(regions.groupBy("region").agg(F.count("*").alias("n")).where("n > 1"), "region")
+
+
+def _undecided(regions: DataFrame, groups: DataFrame, new: DataFrame | None = None) -> DataFrame:
+    """The rows of regions whose documents are not all in one component yet.
+
+    ``changed`` tells whether one of these components was made by the links ``new``. The others hold the same
+    candidates as before these links.
+    """
+    known = regions.select("id", "tree", "region").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    if new is None:
+        known = known.withColumn("changed", F.lit(True))
+    else:
+        made = groups.join(new.select(F.col("a").alias("id")), "id", "left_semi").select("component").distinct()
+        known = known.join(made.withColumn("changed", F.lit(True)), "component", "left")
+    mixed = known.groupBy("region").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"), F.coalesce(F.max("changed"), F.lit(False)).alias("changed")
+    )
+    return regions.select("id", "tree", "region").join(mixed.where("least < most").select("region", "changed"), "region")
+
+
+def _representatives(crowds: DataFrame) -> DataFrame:
+    """A pair for each document with the representative that most of its regions share.
+
+    A region's representative is the document whose own regions hold the most documents: of copies edited in
+    different places that is their original, which all of them resemble more than each other. So a group of any
+    density needs one comparison a document.
+    """
     rank = crowds.groupBy("id").agg(F.sum("n").alias("rank"))
     # Sent back by region as one row each, not as pairs of its documents.
     chosen = crowds.join(rank, "id").groupBy("region").agg(F.max_by("id", F.struct("rank", "id")).alias("chosen"))
@@ -329,7 +353,8 @@ def _linked_groups(members: DataFrame, docs: DataFrame, percent: int, words_per_
 
     First each document is compared with the representative of its regions, which links most of a dense group. Then
     a round looks for pairs between the components found so far and confirms each document's most promising ones. The
-    rounds after it look further and confirm all, until they find no new link. So a dense group is linked by few
+    rounds after it look further and confirm all, until they find no new link. Each round only looks where documents
+    of different components meet, and the last ones only where new links changed something. So a dense group is linked by few
     comparisons, and none is given up. Copies edited in different places can all match their
     original and not each other: such a copy also tries the hubs of the copies that it meets. Overlap obeys the
     triangle inequality, so two that match the same original by a share s overlap by 2s - 1 or more.
@@ -340,12 +365,18 @@ def _linked_groups(members: DataFrame, docs: DataFrame, percent: int, words_per_
         return int(values * (share - SLACK * (max(share, 0) * (1 - share) / values) ** 0.5))
 
     alike, related = least(percent / 100), least(max(2 * percent / 100 - 1, 0))
-    tried = stored(_with_signatures(_representatives(members), members, alike, percent).select("a", "b"), "representatives")
+    regions = stored(_regions(members), "regions")
+    tried = stored(_with_signatures(_representatives(regions), members, alike, percent).select("a", "b"), "representatives")
     links = stored(_confirmed(tried, docs, percent, words_per_shingle), "set_links")
-    groups, width = connected_components(links), REACH // 4
+    groups, width, latest = connected_components(links), REACH // 4, None
     while True:
-        known = members.join(groups, "id", "left").join(_with_hub_bins(_hubs(links), members), "id", "left")
-        known = known.select("id", "signature", F.coalesce("component", "id").alias("component"), F.coalesce("hub", "id").alias("hub"), "hub_bins")
+        regions = stored(_undecided(regions, groups, latest), "undecided_regions")
+        trees = stored(regions.where("changed").groupBy("id").agg(F.collect_set("tree").alias("trees")), "undecided")
+        if trees.isEmpty():
+            return groups
+        hubs = _with_hub_bins(_hubs(links).join(trees, "id", "left_semi"), members)
+        known = members.join(trees, "id").join(groups, "id", "left").join(hubs, "id", "left")
+        known = known.select("id", "signature", "trees", F.coalesce("component", "id").alias("component"), F.coalesce("hub", "id").alias("hub"), "hub_bins")
         near = stored(forest_candidates(known, width, alike, related, percent).join(tried, ["a", "b"], "left_anti"), "near_pairs")
         by_hub = _with_signatures(near.where("shared is null"), members, alike, percent)
         likely = stored(near.where("shared is not null").unionByName(by_hub), "likely_pairs")
@@ -356,6 +387,8 @@ def _linked_groups(members: DataFrame, docs: DataFrame, percent: int, words_per_
             groups = connected_components(groups.toDF("a", "b").unionByName(new))
         elif width == REACH:
             return groups
+        # After a round that went as far and confirmed all, only what its links changed can give new pairs.
+        latest = new if width == REACH else None
         tried, width = tried.unionByName(chosen), REACH
 
 

@@ -41,6 +41,24 @@ def test_components_of_a_chain_a_star_and_a_ring(spark):
     assert got == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 130)}, **{i: 200 for i in (200, 201, 202)}}
 
 
+def test_components_of_a_chain_that_no_single_task_holds(spark):
+    link = F.col("id") * 7 % 300
+    chain = spark.range(299).select(((F.col("id") + 1) * 7 % 300).alias("a"), link.alias("b")).repartition(4, "b")
+    got = connected_components(chain, chunk=100).agg(F.count("*"), F.countDistinct("id"), F.max("component")).first()
+    assert tuple(got) == (300, 300, 0)
+
+
+def test_only_regions_with_several_components_are_searched_again(spark):
+    # Region 1 is linked as a whole, 2 holds two components, 3 two others that the new link made or left alone.
+    rows = [(1, 0, 1), (2, 0, 1), (2, 1, 2), (5, 1, 2), (7, 2, 3), (9, 2, 3)]
+    regions = spark.createDataFrame(rows, "id long, tree int, region long")
+    groups = spark.createDataFrame([(1, 1), (2, 1), (7, 7), (8, 7)], "id long, component long")
+    new = spark.createDataFrame([(7, 8)], "a long, b long")
+    found = {(r.id, r.tree, r.changed) for r in near_duplicates._undecided(regions, groups, new).collect()}
+    assert found == {(2, 1, False), (5, 1, False), (7, 2, True), (9, 2, True)}
+    assert all(r.changed for r in near_duplicates._undecided(regions, groups).collect())
+
+
 def test_near_duplicates_match_full_set_overlap(docs, no_docs):
     got = by_id(near_duplicates.near_duplicate_groups(docs, 80))
     assert [got[i].component_id for i in range(len(TEXTS))] == [0, 1, 2, 3, 3, 5, 5, 5, 5, 9]
