@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from assaylake.operators import statistics, tables, versions
 from assaylake.plans import activity, extraction, target
+from assaylake.plans.enrichment import attach_compound_records
 
 
 def test_scan_pages_reads_entity_key_then_fallbacks(spark):
@@ -140,3 +141,25 @@ def test_texts_that_look_like_records_are_no_records(spark):
     page = json.dumps({"activities": [{"activity_id": 1}, '{"activity_id": 2}', 3, {"activity_id": 4}]})
     df = spark.createDataFrame([(page,)], "page string")
     assert [tuple(r) for r in tables.scan_pages(df, "activities", "activity_id bigint").collect()] == [(0, 1), (3, 4)]
+
+
+def test_compound_lookup_sorts_no_activities_and_keeps_each_row(spark, capsys):
+    records = spark.createDataFrame(
+        [(1, "CHEMBL1", "CHEMBL9", "key 1", "name 1", "1", "0"), (2, "CHEMBL1", "CHEMBL9", "key 2", "name 2", "0", "0"), (3, None, None, "key 3", "name 3", "0", "0")],
+        "record_id long, molecule_chembl_id string, document_chembl_id string, compound_key string, compound_name string, curated string, removed string",
+    )
+    current = spark.createDataFrame(
+        [(10, 2, "chembl1 ", "CHEMBL9"), (11, 3, "CHEMBL1", None), (12, 3, None, "CHEMBL8"), (13, None, None, None), (14, 0, "CHEMBL2", None)],
+        "activity_id long, record_id long, molecule_chembl_id string, document_chembl_id string",
+    )
+    found = attach_compound_records(current, records)
+    got = {r.activity_id: (r.compound_key, r.compound_name) for r in found.collect()}
+    assert got == {10: ("key 1", "name 1"), 11: ("key 3", "name 3"), 12: ("key 3", "name 3"), 13: (None, None), 14: (None, None)}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        attach_compound_records(current, records).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = capsys.readouterr().out
+    assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
